@@ -12,6 +12,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyvane.functions.udf import ship_by_value
+
+ship_by_value(__name__)
+
 
 def normal_name(name: str | None) -> str | None:
     """NFKC, then surrounding white space removed, then full case folding."""

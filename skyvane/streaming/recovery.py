@@ -1,0 +1,48 @@
+"""Resuming from an offset log, and replaying an archive as a growing topic.
+
+A Kafka-backed stream resumes by itself: started again on the same
+checkpoint, Spark re-runs a planned but uncommitted batch with its planned
+offsets and continues after it. An archive replayed through a file stream has
+no broker to ask, so the records are handed to the stream in the order the
+offset log implies: first what committed batches read, then the planned batch,
+then the rest. Each stage is one available-now run on the same checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyvane.operators.joins import join_small
+from skyvane.operators.offsets import resume_points
+
+#: Stages of a restart, in the order the stream sees them.
+COMMITTED, REPLAYED, REMAINING = 0, 1, 2
+
+
+def restart_stages(records: DataFrame, progress: DataFrame) -> DataFrame:
+    """Tag each record with the restart stage that reads it.
+
+    0: offsets below the partition's resume offset (read by committed
+    batches); 1: the planned but uncommitted batch's range; 2: everything
+    after. Partitions missing from the log start at their earliest offset, so
+    all their records are in stage 2. Every record lands in exactly one stage.
+    """
+    points = resume_points(progress).select("partition", "resume_offset", "pending_start", "pending_end")
+    tagged = join_small(records, points, "partition", "left")
+    o = F.col("offset")
+    stage = (
+        F.when(F.col("resume_offset").isNotNull() & (o < F.col("resume_offset")), F.lit(COMMITTED))
+        .when(
+            F.col("pending_start").isNotNull() & (o >= F.col("pending_start")) & (o < F.col("pending_end")),
+            F.lit(REPLAYED),
+        )
+        .otherwise(F.lit(REMAINING))
+    )
+    return tagged.withColumn("stage", stage).drop("resume_offset", "pending_start", "pending_end")
+
+
+def stage_files(records: DataFrame, folder: str, stage: int) -> None:
+    """Hand one stage of records to a file stream watching ``folder``."""
+    part = records.where(F.col("stage") == stage).drop("stage")
+    part.write.mode("append").parquet(folder)
