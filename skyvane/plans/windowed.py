@@ -19,7 +19,7 @@ from skyvane.operators.windows import (
     window_means,
     window_reading_counts,
 )
-from skyvane.plans.common import records, table, timed
+from skyvane.plans.common import READINGS_SQL, records, table, timed, windows_sql
 from skyvane.operators.readings import parse_records
 
 
@@ -156,3 +156,125 @@ def parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_records(records(spark, data_dir)).select(
         "partition", "offset", "timestamp", "device", "temp", "humd", "pres"
     )
+
+
+_MEANS = 'avg("temp") AS "temp", avg(humd) AS humd, avg(pres) AS pres'
+
+#: Reference SQL (DuckDB): per-device means over 10 s windows sliding 5 s.
+TELEMETRY_BATCH_MEANS_SQL = (
+    READINGS_SQL
+    + windows_sql(10, 5)
+    + f"""
+SELECT device, {_MEANS}, period_start, period_end
+FROM windowed GROUP BY device, period_start, period_end"""
+)
+
+#: Reference SQL (DuckDB): per-device means over tumbling 10 s windows.
+TUMBLING_WINDOW_MEANS_SQL = (
+    READINGS_SQL
+    + windows_sql(10, 10)
+    + f"""
+SELECT device, {_MEANS}, period_start, period_end
+FROM windowed GROUP BY device, period_start, period_end"""
+)
+
+#: Reference SQL (DuckDB): per-device means over 1 h windows sliding 30 min.
+HOURLY_SLIDING_MEANS_SQL = (
+    READINGS_SQL
+    + windows_sql(3600, 1800)
+    + f"""
+SELECT device, {_MEANS}, period_start, period_end
+FROM windowed GROUP BY device, period_start, period_end"""
+)
+
+#: Reference SQL (DuckDB): every (timed reading, window) pair.
+SLIDING_WINDOW_ASSIGN_SQL = (
+    READINGS_SQL
+    + windows_sql(10, 5)
+    + """
+SELECT "partition", "offset", event_time, device, period_start, period_end FROM windowed"""
+)
+
+#: Reference SQL (DuckDB): readings and non-null measure counts per window.
+WINDOW_READING_COUNTS_SQL = (
+    READINGS_SQL
+    + windows_sql(10, 5)
+    + """
+SELECT device, period_start, period_end, count(*) AS readings,
+       count("temp") AS temp_n, count(humd) AS humd_n, count(pres) AS pres_n
+FROM windowed GROUP BY device, period_start, period_end"""
+)
+
+#: Reference SQL (DuckDB): per-device means over all timed readings.
+DEVICE_MEASURE_MEANS_SQL = (
+    READINGS_SQL
+    + f"""
+SELECT device, count(*) AS readings, {_MEANS}
+FROM readings WHERE event_time IS NOT NULL GROUP BY device"""
+)
+
+#: Reference SQL (DuckDB): one reading per distinct value (smallest position).
+DROP_RESENT_READINGS_SQL = (
+    READINGS_SQL
+    + """
+SELECT "partition", "offset", append_time, event_time, device, "temp", humd, pres
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") AS rn
+    FROM readings WHERE event_time IS NOT NULL
+) WHERE rn = 1"""
+)
+
+#: Reference SQL (DuckDB): windowed means over distinct payloads.
+DEDUPED_WINDOW_MEANS_SQL = (
+    READINGS_SQL
+    + """, distinct_readings AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") AS rn
+        FROM readings WHERE event_time IS NOT NULL
+    ) WHERE rn = 1
+)"""
+    + windows_sql(10, 5, "distinct_readings")
+    + f"""
+SELECT device, {_MEANS}, period_start, period_end, count(*) AS readings
+FROM windowed GROUP BY device, period_start, period_end"""
+)
+
+#: Reference SQL (DuckDB): batch means with the stable window id.
+STABLE_WINDOW_IDS_SQL = (
+    READINGS_SQL
+    + windows_sql(10, 5)
+    + f""", means AS (
+    SELECT device, {_MEANS}, period_start, period_end
+    FROM windowed GROUP BY device, period_start, period_end
+), hashed AS (
+    SELECT *, md5(CAST(epoch_us(period_start) AS VARCHAR) || '|' || CAST(epoch_us(period_end) AS VARCHAR)
+                  || CASE WHEN device IS NULL THEN '' ELSE '|' || device END) AS h
+    FROM means
+)
+SELECT device, "temp", humd, pres, period_start, period_end,
+       substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-3' || substr(h, 14, 3) || '-8' || substr(h, 18, 3)
+       || '-' || substr(h, 21, 12) AS uuid
+FROM hashed"""
+)
+
+#: Reference SQL (DuckDB): parsed payload fields of every record.
+PARSE_PAYLOAD_SQL = (
+    READINGS_SQL
+    + """
+SELECT "partition", "offset", ts AS "timestamp", device, "temp", humd, pres FROM readings"""
+)
+
+#: Reference SQL (DuckDB): the stand-in readings' windowed means over events.
+EVENTS_WINDOW_MEANS_SQL = """
+WITH readings AS (
+    SELECT epoch_us(CAST(ts AS TIMESTAMP)) // 1000000 AS sec, event_type AS device,
+           round(value * 100) AS "temp",
+           TRY_CAST(json_extract_string(props, '$.k') AS DOUBLE) AS humd,
+           CAST(1000 + user_id % 50 AS DOUBLE) AS pres
+    FROM events WHERE ts IS NOT NULL
+), assigned AS (
+    SELECT *, sec - ((sec % 5) + 5) % 5 - 5 * i AS ws FROM readings, range(2) t(i)
+)
+SELECT device, avg("temp") AS "temp", avg(humd) AS humd, avg(pres) AS pres,
+       to_timestamp(ws) AS period_start, to_timestamp(ws + 10) AS period_end
+FROM assigned GROUP BY device, ws"""
