@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyvane.functions.names import normal_name_udf
 from skyvane.functions.payload import clamp_measure, decode_value
 from skyvane.operators.readings import classify_records, parse_records, quarantine
-from skyvane.plans.common import records
+from skyvane.plans.common import READINGS_SQL, records
 
 
 def decode_record_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,44 @@ def device_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     named = per_name.withColumn("norm", normal_name_udf("device"))
     forms = named.withColumn("forms", F.count(F.lit(1)).over(Window.partitionBy("norm")))
     return forms.where(F.col("forms") > 1).select("norm", "device", "records", "forms")
+
+
+#: Reference SQL (DuckDB): record values as UTF-8 text.
+DECODE_RECORD_VALUE_SQL = """
+SELECT "partition", "offset", CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS text
+FROM weather_records"""
+
+#: Reference SQL (DuckDB): payload seconds and event time of every record.
+PAYLOAD_EVENT_TIME_SQL = READINGS_SQL + """
+SELECT "partition", "offset", ts AS "timestamp", event_time FROM readings"""
+
+#: Reference SQL (DuckDB): readings that have an event time.
+DROP_UNTIMED_READINGS_SQL = READINGS_SQL + """
+SELECT "partition", "offset", event_time, device, "temp", humd, pres
+FROM readings WHERE event_time IS NOT NULL"""
+
+_REASON_SQL = """CASE WHEN event_time IS NOT NULL THEN 'ok'
+    WHEN value IS NULL THEN 'null_value'
+    WHEN octet_length(value) = 0 THEN 'empty_value'
+    WHEN txt IS NULL THEN 'bad_utf8'
+    WHEN j IS NULL THEN 'malformed'
+    WHEN ts IS NULL THEN 'no_time'
+    ELSE 'bad_time' END"""
+
+#: Reference SQL (DuckDB): records without event time and the first failing check.
+PAYLOAD_QUARANTINE_SQL = READINGS_SQL + f"""
+SELECT "partition", "offset", append_time, value, {_REASON_SQL} AS reason
+FROM readings WHERE event_time IS NULL"""
+
+#: Reference SQL (DuckDB): records per partition and reason.
+PARSE_ERROR_COUNTS_SQL = READINGS_SQL + f"""
+SELECT "partition", reason, count(*) AS records, min(append_time) AS first_append, max(append_time) AS last_append
+FROM (SELECT *, {_REASON_SQL} AS reason FROM readings)
+GROUP BY "partition", reason"""
+
+#: Reference SQL (DuckDB): humidity clamped to [0, 100].
+CLAMP_HUMIDITY_SQL = READINGS_SQL + """
+SELECT "partition", "offset", humd,
+       CASE WHEN humd IS NULL THEN NULL WHEN isnan(humd) OR humd < 0 THEN 0.0
+            WHEN humd > 100 THEN 100.0 ELSE humd END AS humd_clamped
+FROM readings"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvane.operators import sink_history as sh
-from skyvane.plans.common import WRITES, table
+from skyvane.plans.common import READINGS_SQL, WRITES, table, windows_sql
 from skyvane.plans.windowed import telemetry_batch_means
 from skyvane.session import new_work_dir
 from skyvane.sources.sinks import SummaryTable
@@ -72,3 +72,96 @@ def append_window_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     sink.append(history(spark, data_dir).select(*sh.HISTORY_COLUMNS))
     sink.append(sh.next_batch_rows(sink.read(spark), telemetry_batch_means(spark, data_dir)))
     return sink.read(spark).select(*sh.HISTORY_COLUMNS)
+
+
+_LATEST_SQL = """SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY device, period_start, period_end
+                                 ORDER BY written_at DESC, uuid DESC) AS rn
+    FROM window_writes) WHERE rn = 1"""
+
+#: Reference SQL (DuckDB): last write per device and window, with its versions.
+UPSERT_WINDOW_WRITES_SQL = """
+SELECT uuid, batch_id, device, "temp", humd, pres, period_start, period_end, written_at, versions FROM (
+    SELECT *, row_number() OVER (PARTITION BY device, period_start, period_end ORDER BY written_at DESC, uuid DESC) AS rn,
+           count(*) OVER (PARTITION BY device, period_start, period_end) AS versions
+    FROM window_writes) WHERE rn = 1"""
+
+#: Reference SQL (DuckDB): first write per batch and window.
+DEDUPE_SINK_HISTORY_SQL = """
+SELECT uuid, batch_id, device, "temp", humd, pres, period_start, period_end, written_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, device, period_start, period_end ORDER BY written_at, uuid) AS rn
+    FROM window_writes) WHERE rn = 1"""
+
+#: Reference SQL (DuckDB): growth of the write history per batch.
+SINK_GROWTH_PER_BATCH_SQL = """
+WITH per_key AS (
+    SELECT batch_id, device, period_start, period_end, count(*) AS n,
+           min(written_at) AS fw, max(written_at) AS lw
+    FROM window_writes GROUP BY ALL
+), firsts AS (
+    SELECT device, period_start, period_end, min(batch_id) AS fb FROM window_writes GROUP BY ALL
+)
+SELECT p.batch_id, sum(n) AS rows, count(*) AS windows, count(*) FILTER (WHERE p.batch_id = f.fb) AS new_windows,
+       min(fw) AS first_written, max(lw) AS last_written
+FROM per_key p JOIN firsts f
+  ON p.device IS NOT DISTINCT FROM f.device AND p.period_start = f.period_start AND p.period_end = f.period_end
+GROUP BY p.batch_id"""
+
+_COMPUTED_SQL = (
+    READINGS_SQL
+    + windows_sql(10, 5)
+    + """, computed AS (
+    SELECT device, avg("temp") AS "temp", avg(humd) AS humd, avg(pres) AS pres, period_start, period_end
+    FROM windowed GROUP BY device, period_start, period_end
+), stored AS ("""
+    + _LATEST_SQL
+    + """
+)"""
+)
+
+_SAME_KEY = """c.device IS NOT DISTINCT FROM s.device AND c.period_start = s.period_start
+    AND c.period_end = s.period_end"""
+
+#: Reference SQL (DuckDB): current view after merging computed means.
+MERGE_RESULTS_INTO_SINK_SQL = _COMPUTED_SQL + f"""
+SELECT CASE WHEN c.period_start IS NOT NULL THEN c.device ELSE s.device END AS device,
+       CASE WHEN c.period_start IS NOT NULL THEN c."temp" ELSE s."temp" END AS "temp",
+       CASE WHEN c.period_start IS NOT NULL THEN c.humd ELSE s.humd END AS humd,
+       CASE WHEN c.period_start IS NOT NULL THEN c.pres ELSE s.pres END AS pres,
+       coalesce(c.period_start, s.period_start) AS period_start,
+       coalesce(c.period_end, s.period_end) AS period_end,
+       CASE WHEN c.period_start IS NOT NULL AND s.period_start IS NOT NULL THEN 'both'
+            WHEN c.period_start IS NOT NULL THEN 'computed' ELSE 'stored' END AS origin
+FROM computed c FULL OUTER JOIN stored s ON {_SAME_KEY}"""
+
+_RANGE = """period_start >= TIMESTAMPTZ '2026-05-04 12:00:00+00' AND period_start < TIMESTAMPTZ '2026-05-05 12:00:00+00'"""
+
+#: Reference SQL (DuckDB): current view with the default range backfilled.
+BACKFILL_WINDOW_MEANS_SQL = _COMPUTED_SQL + f"""
+SELECT device, "temp", humd, pres, period_start, period_end, 'backfill' AS source FROM computed WHERE {_RANGE}
+UNION ALL
+SELECT device, "temp", humd, pres, period_start, period_end, 'sink' AS source FROM stored WHERE NOT ({_RANGE})"""
+
+
+def _agree_sql(m: str) -> str:
+    a, b = f's."{m}"', f'c."{m}"'
+    return (
+        f"coalesce(({a} IS NULL AND {b} IS NULL) OR (isnan({a}) AND isnan({b})) OR {a} = {b}"
+        f" OR abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b})), false)"
+    )
+
+
+#: Reference SQL (DuckDB): windows whose stored and recomputed means disagree.
+SINK_WINDOW_RECONCILE_SQL = _COMPUTED_SQL + f"""
+SELECT * FROM (
+    SELECT CASE WHEN c.period_start IS NOT NULL THEN c.device ELSE s.device END AS device,
+           coalesce(c.period_start, s.period_start) AS period_start,
+           coalesce(c.period_end, s.period_end) AS period_end,
+           s."temp" AS stored_temp, s.humd AS stored_humd, s.pres AS stored_pres,
+           c."temp" AS computed_temp, c.humd AS computed_humd, c.pres AS computed_pres,
+           CASE WHEN c.period_start IS NULL THEN 'stored_only'
+                WHEN s.period_start IS NULL THEN 'computed_only'
+                WHEN NOT ({_agree_sql('temp')} AND {_agree_sql('humd')} AND {_agree_sql('pres')}) THEN 'differs'
+           END AS status
+    FROM computed c FULL OUTER JOIN stored s ON {_SAME_KEY}
+) WHERE status IS NOT NULL"""

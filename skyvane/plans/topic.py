@@ -79,3 +79,51 @@ def clean_records(readings: DataFrame, topic: str = "weather-clean") -> DataFram
 def publish_clean_readings(spark: SparkSession, data_dir: str, target: str = "weather-clean") -> DataFrame:
     """Every timed reading re-published as a clean JSON record."""
     return clean_records(timed(spark, data_dir), target)
+
+
+#: Reference SQL (DuckDB): the archive as it is.
+READ_TOPIC_RECORDS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType", headers FROM weather_records"""
+
+#: Reference SQL (DuckDB): one row per topic position.
+DEDUPE_TOPIC_RECORDS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType", headers FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS rn FROM weather_records
+) WHERE rn = 1"""
+
+#: Reference SQL (DuckDB): micro-batches of a 10 s trigger per partition.
+TRIGGER_BATCHES_SQL = """
+SELECT epoch_us("timestamp") // 10000000 AS batch_id, "partition",
+       min("offset") AS start_offset, max("offset") + 1 AS end_offset, count(*) AS records
+FROM weather_records GROUP BY 1, 2"""
+
+#: Reference SQL (DuckDB): runs of absent offsets inside each partition.
+PARTITION_OFFSET_GAPS_SQL = """
+SELECT "partition", "offset" + 1 AS first_missing, next_offset AS next_present, next_offset - "offset" - 1 AS missing
+FROM (
+    SELECT "partition", "offset", lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS next_offset
+    FROM (SELECT DISTINCT "partition", "offset" FROM weather_records)
+) WHERE next_offset > "offset" + 1"""
+
+#: Reference SQL (DuckDB): resume point and backlog per partition.
+CONSUMER_BACKLOG_SQL = """
+WITH committed AS (
+    SELECT "partition", arg_max(end_offset, batch_id) AS resume_offset, max(batch_id) AS last_committed
+    FROM stream_progress WHERE committed_at IS NOT NULL GROUP BY "partition"
+), open_batches AS (
+    SELECT "partition", max(batch_id) AS open_batch FROM stream_progress WHERE committed_at IS NULL GROUP BY "partition"
+), parts AS (
+    SELECT "partition" FROM stream_progress UNION SELECT "partition" FROM weather_records
+), points AS (
+    SELECT p."partition", c.resume_offset,
+           CASE WHEN o.open_batch IS NOT NULL AND (c.last_committed IS NULL OR o.open_batch > c.last_committed)
+                THEN o.open_batch END AS pending_batch
+    FROM parts p LEFT JOIN committed c USING ("partition") LEFT JOIN open_batches o USING ("partition")
+)
+SELECT p."partition", p.resume_offset, p.pending_batch,
+       (SELECT max(w."offset") + 1 FROM weather_records w WHERE w."partition" = p."partition") AS end_of_log,
+       (SELECT count(*) FROM weather_records w WHERE w."partition" = p."partition"
+          AND (p.resume_offset IS NULL OR w."offset" >= p.resume_offset)) AS pending_records,
+       (SELECT min(w."timestamp") FROM weather_records w WHERE w."partition" = p."partition"
+          AND (p.resume_offset IS NULL OR w."offset" >= p.resume_offset)) AS oldest_pending
+FROM points p"""
