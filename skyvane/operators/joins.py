@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def materialize_small(df: DataFrame) -> DataFrame:
-    """Compute a small derived table once and cut its lineage.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute a derived table once and cut its lineage.
 
     A reliable checkpoint writes it to the shared checkpoint folder, so a lost
-    executor does not force recomputing it from the whole input.
+    executor does not force recomputing it from the whole input, and later
+    branches of a plan read it instead of recomputing it.
     """
     from skyvane.session import checkpoint_root
 
@@ -28,6 +29,11 @@ def materialize_small(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once (see ``cut_lineage``)."""
+    return cut_lineage(df)
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,

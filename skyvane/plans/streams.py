@@ -50,8 +50,13 @@ def telemetry_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_stream_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot stream into a Parquet folder partitioned by batch id."""
+    """The snapshot stream into a Parquet folder partitioned by batch id.
+
+    Snapshots are labelled with the 10 s trigger interval of the latest
+    record they include, so the last one carries the archive's last batch.
+    """
     settings = snapshot_settings(spark, archive_path(data_dir), "snapshot-file-sink")
+    settings.snapshot_ids = "trigger"
     run_to_end(spark, settings)
     return last_snapshot(spark, settings.sink, with_batch_id=True)
 

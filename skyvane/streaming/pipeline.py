@@ -22,11 +22,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql import functions as F
+
+from skyvane.operators.offsets import trigger_batch_id
 from skyvane.operators.readings import timed_readings
 from skyvane.operators.windows import summary_columns, window_means
 from skyvane.sources.sinks import SummaryTable
 from skyvane.sources.topic import KafkaSource, stream_table_file
-from skyvane.streaming.writers import BatchWrite, WriteLog, guarded, snapshot_writer, upsert_writer
+from skyvane.streaming.writers import (
+    TRIGGER_COLUMN,
+    BatchWrite,
+    WriteLog,
+    guarded,
+    snapshot_writer,
+    upsert_writer,
+)
 
 
 @dataclass(frozen=True)
@@ -58,7 +68,7 @@ class ArchiveSource:
 
 @dataclass
 class StreamSettings:
-    """Everything a telemetry stream needs; the reference job's settings as arguments.
+    """Everything a telemetry stream needs, as plain arguments.
 
     ``trigger`` takes ``DataStreamWriter.trigger`` keywords: a processing-time
     interval (10 s locally, 60 s on a cluster) or ``availableNow`` for a
@@ -77,10 +87,24 @@ class StreamSettings:
     write_log: WriteLog = field(default_factory=WriteLog)
     #: A batch write to use instead of the preset's writer for ``sink``.
     write: BatchWrite | None = None
+    #: Label snapshots by Spark's micro-batch id ('epoch') or, when replaying an
+    #: archive, by the trigger interval of the latest record seen ('trigger').
+    snapshot_ids: str = "epoch"
+    trigger_interval_seconds: int = 10
 
 
 def summary_stream(records: DataFrame, settings: StreamSettings) -> DataFrame:
-    """Records to per-device window means, with the event-time watermark."""
+    """Records to per-device window means, with the event-time watermark.
+
+    With trigger-labelled snapshots each window also carries ``_trigger``, the
+    latest trigger interval among its records.
+    """
+    if settings.snapshot_ids == "trigger":
+        readings = timed_readings(records, keep=("partition", "offset", "append_time"))
+        extra = [F.max(trigger_batch_id("append_time", settings.trigger_interval_seconds)).alias(TRIGGER_COLUMN)]
+        watermarked = readings.withWatermark("event_time", settings.watermark)
+        means = window_means(watermarked, settings.size, settings.slide, extra_aggs=extra)
+        return summary_columns(means, TRIGGER_COLUMN)
     readings = timed_readings(records).withWatermark("event_time", settings.watermark)
     return summary_columns(window_means(readings, settings.size, settings.slide))
 

@@ -156,3 +156,15 @@ def test_restart_stages_cover_every_record_once(spark, data_root, scale):
     assert stages.count() == recs.count()
     counts = {r.stage: r["count"] for r in stages.groupBy("stage").count().collect()}
     assert counts.get(0, 0) > 0 and counts.get(2, 0) > 0
+
+
+def test_file_sink_snapshot_is_labelled_with_the_last_trigger_batch(spark, data_root):
+    from skyvane.plans.streams import snapshot_stream_file_sink
+    from skyvane.plans.topic import trigger_batches
+    from skyvane.plans.windowed import telemetry_batch_means
+
+    folder = f"{data_root}/sf0.001"
+    out = snapshot_stream_file_sink(spark, folder)
+    last = trigger_batches(spark, folder).agg(F.max("batch_id")).collect()[0][0]
+    assert {r.batch_id for r in out.select("batch_id").distinct().collect()} == {last}
+    assert_same_rows(out.drop("batch_id", "uuid").collect(), telemetry_batch_means(spark, folder).collect())
