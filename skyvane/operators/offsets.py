@@ -119,3 +119,16 @@ def backlog(records: DataFrame, progress: DataFrame) -> DataFrame:
         F.coalesce("pending_records", F.lit(0)).alias("pending_records"),
         "oldest_pending",
     )
+
+
+def records_after_resume(records: DataFrame, progress: DataFrame) -> DataFrame:
+    """Records a consumer reads when it starts at the offset log's resume points.
+
+    Each partition starts at the end offset of its last committed batch; one
+    without a committed batch, or missing from the log, starts at its earliest
+    record. Offsets that no longer exist are skipped without error.
+    """
+    points = resume_points(progress).select("partition", "resume_offset")
+    tagged = join_small(records, points, "partition", "left")
+    keep = F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
+    return tagged.where(keep).select(*records.columns)

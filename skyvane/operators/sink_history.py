@@ -54,31 +54,30 @@ def first_write_per_batch(history: DataFrame) -> DataFrame:
 
 
 def growth_per_batch(history: DataFrame) -> DataFrame:
-    """Rows, distinct windows, new windows and write times per batch."""
-    per_key_batch = history.groupBy("batch_id", *WINDOW_KEY).agg(
-        F.count(F.lit(1)).alias("n"),
+    """Rows, distinct windows, new windows and write times per batch.
+
+    Every count is a map-side combined aggregation: a window rewritten in every
+    batch never gathers its history in one task. The per-batch pieces are
+    joined on batch id, one row per batch on each side.
+    """
+    per_batch = history.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.min("written_at").alias("first_written"),
         F.max("written_at").alias("last_written"),
     )
-    with_first = per_key_batch.withColumn(
-        "is_new",
-        F.col("batch_id") == F.min("batch_id").over(_window_by(WINDOW_KEY)),
+    windows = (
+        history.select("batch_id", *WINDOW_KEY).distinct().groupBy("batch_id").agg(F.count(F.lit(1)).alias("windows"))
     )
-    return with_first.groupBy("batch_id").agg(
-        F.sum("n").alias("rows"),
-        F.count(F.lit(1)).alias("windows"),
-        F.count(F.when(F.col("is_new"), 1)).alias("new_windows"),
-        F.min("first_written").alias("first_written"),
-        F.max("last_written").alias("last_written"),
+    first_seen = history.groupBy(*WINDOW_KEY).agg(F.min("batch_id").alias("batch_id"))
+    new = first_seen.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_windows"))
+    out = per_batch.join(windows, "batch_id").join(new, "batch_id", "left")
+    return out.select(
+        "batch_id", "rows", "windows",
+        F.coalesce("new_windows", F.lit(0)).alias("new_windows"),
+        "first_written", "last_written",
     )
 
 
-def _window_by(cols: Sequence[str]):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*cols)
-
-
 def stored_and_computed(history: DataFrame, computed: DataFrame) -> DataFrame:
     """Per window key: the stored view's means and the computed means.
 

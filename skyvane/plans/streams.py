@@ -15,8 +15,8 @@ from skyvane.operators.readings import classify_records
 from skyvane.plans.common import PROGRESS, RECORDS, records, table
 from skyvane.schemas import MEASURES, RECORD_SCHEMA, SUMMARY_COLUMNS
 from skyvane.session import new_work_dir
-from skyvane.sources.sinks import SummaryTable
-from skyvane.streaming.pipeline import SNAPSHOT, ArchiveSource, StreamSettings, run_to_end
+from skyvane.sources.sinks import SummaryTable, keyed_view
+from skyvane.streaming.pipeline import BOUNDED, SNAPSHOT, ArchiveSource, StreamSettings, run_to_end
 from skyvane.streaming.recovery import COMMITTED, REMAINING, REPLAYED, restart_stages, stage_files
 
 
@@ -128,3 +128,21 @@ def topic_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         ingest_archive(spark, archive, f"{work}/readings", f"{work}/quarantine")
     return spark.read.parquet(f"{work}/readings")
+
+
+def telemetry_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job with the bounded preset: archive in, keyed summary table out.
+
+    One available-now run upserts each micro-batch's changed windows under
+    their stable ids; the keyed view of the sink is returned.
+    """
+    work = new_work_dir(spark, "pipeline")
+    sink = SummaryTable.parquet(f"{work}/sink", partition_by=("batch_id",))
+    settings = StreamSettings(
+        source=ArchiveSource(archive_path(data_dir)),
+        sink=sink,
+        preset=BOUNDED,
+        checkpoint=f"{work}/checkpoint",
+    )
+    run_to_end(spark, settings)
+    return keyed_view(sink.read(spark)).select(*SUMMARY_COLUMNS, "uuid")

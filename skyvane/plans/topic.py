@@ -13,7 +13,7 @@ from skyvane.operators.dedupe import dedupe_positions, drop_resent
 from skyvane.plans.common import PROGRESS, RECORDS, records, table, timed
 from skyvane.schemas import RECORD_SCHEMA
 from skyvane.session import new_work_dir
-from skyvane.sources.sinks import topic_records
+from skyvane.sources.sinks import publish, topic_records
 from skyvane.sources.topic import from_offsets, stream_table_file
 
 
@@ -127,3 +127,26 @@ SELECT p."partition", p.resume_offset, p.pending_batch,
        (SELECT min(w."timestamp") FROM weather_records w WHERE w."partition" = p."partition"
           AND (p.resume_offset IS NULL OR w."offset" >= p.resume_offset)) AS oldest_pending
 FROM points p"""
+
+
+def records_after_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records from each partition's committed position in the offset log onwards."""
+    return offsets.records_after_resume(records(spark, data_dir), table(spark, data_dir, PROGRESS))
+
+
+def publish_to_archive(spark: SparkSession, data_dir: str, target: str = "weather-clean") -> DataFrame:
+    """Publish clean records to an archive folder with the record columns and read them back."""
+    out = new_work_dir(spark, "publish")
+    publish(clean_records(timed(spark, data_dir), target), path=out)
+    return spark.read.parquet(out)
+
+
+#: Reference SQL (DuckDB): records at or after each partition's committed offset.
+RECORDS_AFTER_COMMITTED_OFFSETS_SQL = """
+WITH points AS (
+    SELECT "partition", arg_max(end_offset, batch_id) AS resume_offset
+    FROM stream_progress WHERE committed_at IS NOT NULL GROUP BY "partition"
+)
+SELECT w.key, w.value, w.topic, w."partition", w."offset", w."timestamp", w."timestampType", w.headers
+FROM weather_records w LEFT JOIN points p USING ("partition")
+WHERE p.resume_offset IS NULL OR w."offset" >= p.resume_offset"""

@@ -128,3 +128,11 @@ def test_simulated_topic_feed_records(spark, data_root):
     assert parsed.where(F.col("topic") != "weather").count() == 0
     steps = parsed.groupBy("device").agg((F.max("timestamp") - F.min("timestamp")).alias("span")).collect()
     assert all(math.isclose(r.span, 0.5 * 49) for r in steps)
+
+
+def test_publish_to_archive_round_trip(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    stored = topic.publish_to_archive(spark, folder)
+    direct = topic.publish_clean_readings(spark, folder)
+    assert stored.columns == ["key", "value", "topic", "headers"]
+    assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
