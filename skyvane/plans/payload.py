@@ -9,6 +9,8 @@ from skyvane.functions.names import normal_name_udf
 from skyvane.functions.payload import clamp_measure, decode_value
 from skyvane.operators.readings import classify_records, parse_records, quarantine
 from skyvane.plans.common import READINGS_SQL, records
+from skyvane.session import new_work_dir
+from skyvane.sources.sinks import write_side_table
 
 
 def decode_record_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +32,14 @@ def drop_untimed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records without an event time, with raw value and first failing check."""
-    return quarantine(records(spark, data_dir))
+    """Records without an event time, with raw value and first failing check.
+
+    They are written to their own quarantine table (a fresh Parquet folder
+    here, partitioned by reason), which is read back.
+    """
+    path = new_work_dir(spark, "quarantine")
+    write_side_table(quarantine(records(spark, data_dir)), path, ("reason",))
+    return spark.read.parquet(path).select("partition", "offset", "append_time", "value", "reason")
 
 
 def parse_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:

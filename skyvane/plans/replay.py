@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyvane.functions.ids import stable_window_id
 from skyvane.operators.replay import Replay
 from skyvane.plans.common import READINGS_SQL, records, windows_sql
+from skyvane.session import new_work_dir
+from skyvane.sources.sinks import SummaryTable, upsert_windows, write_side_table
 
 
 def replay(spark: SparkSession, data_dir: str, delay_seconds: int = 10) -> Replay:
@@ -23,13 +25,30 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_reading_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reading-window pairs an update-mode run drops behind the watermark."""
-    return replay(spark, data_dir).late_rows()
+    """Reading-window pairs an update-mode run drops behind the watermark.
+
+    They are written to a late-data table (a fresh Parquet folder here, with
+    the batch id as a column: one folder per trigger batch would make
+    thousands of small files), which is read back.
+    """
+    path = new_work_dir(spark, "late-data")
+    late = replay(spark, data_dir).late_rows()
+    write_side_table(late, path)
+    return spark.read.parquet(path).select(*late.columns)
 
 
 def update_mode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, each window that gained a counted reading, with its means so far."""
-    return replay(spark, data_dir).update_changes()
+    """Per batch, each window that gained a counted reading, with its means so far.
+
+    Each batch's rows are upserted under their stable window id into a keyed
+    summary table (a fresh Parquet table here, with the batch id as a column;
+    ``keyed_view`` of it is the current row per window); the written rows are
+    read back.
+    """
+    changes = replay(spark, data_dir).update_changes().withColumn("uuid", stable_window_id())
+    sink = SummaryTable.parquet(new_work_dir(spark, "update-mode"))
+    upsert_windows(sink, changes)
+    return sink.read(spark).select("device", "temp", "humd", "pres", "period_start", "period_end", "batch_id")
 
 
 def append_mode_final_windows(spark: SparkSession, data_dir: str) -> DataFrame:

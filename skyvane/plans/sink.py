@@ -11,7 +11,9 @@ from skyvane.operators import sink_history as sh
 from skyvane.plans.common import READINGS_SQL, WRITES, table, windows_sql
 from skyvane.plans.windowed import telemetry_batch_means
 from skyvane.session import new_work_dir
-from skyvane.sources.sinks import SummaryTable
+from skyvane.functions.ids import stable_window_id
+from skyvane.operators.joins import cut_lineage
+from skyvane.sources.sinks import SummaryTable, keyed_view, upsert_windows
 
 #: Default backfill range: the middle day of the archive span.
 BACKFILL_FROM = datetime(2026, 5, 4, 12, 0, 0, tzinfo=timezone.utc)
@@ -38,8 +40,18 @@ def sink_growth_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_results_into_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current view after merging freshly computed means into the stored view."""
-    return sh.merge_computed(history(spark, data_dir), telemetry_batch_means(spark, data_dir))
+    """Merge freshly computed means into the stored view and upsert the result.
+
+    The merged rows are written as upserts under their stable window id to a
+    keyed summary table (a fresh Parquet table here); its keyed view is read
+    back.
+    """
+    merged = sh.merge_computed(history(spark, data_dir), telemetry_batch_means(spark, data_dir))
+    sink = SummaryTable.parquet(new_work_dir(spark, "merged-view"), partition_by=("batch_id",))
+    upsert_windows(sink, merged.withColumn("uuid", stable_window_id()), batch_id=0)
+    return keyed_view(sink.read(spark)).select(
+        "device", "temp", "humd", "pres", "period_start", "period_end", "origin"
+    )
 
 
 def backfill_window_means(
@@ -48,13 +60,24 @@ def backfill_window_means(
     start: datetime = BACKFILL_FROM,
     end: datetime = BACKFILL_TO,
 ) -> DataFrame:
-    """Current view with windows starting in [start, end) recomputed from the archive."""
-    return sh.backfill_range(
-        history(spark, data_dir),
+    """Current view with windows starting in [start, end) recomputed from the archive.
+
+    The recomputed rows are also appended to a copy of the summary table under
+    new version-1 ids as one new batch; rows outside the range are untouched.
+    """
+    hist = history(spark, data_dir)
+    view = sh.backfill_range(
+        hist,
         telemetry_batch_means(spark, data_dir),
         F.lit(start).cast("timestamp"),
         F.lit(end).cast("timestamp"),
     )
+    view = cut_lineage(view)
+    table_copy = SummaryTable.parquet(new_work_dir(spark, "backfill"))
+    table_copy.append(hist.select(*sh.HISTORY_COLUMNS))
+    fresh = view.where(F.col("source") == "backfill").drop("source")
+    table_copy.append(sh.next_batch_rows(table_copy.read(spark), fresh))
+    return view
 
 
 def sink_window_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

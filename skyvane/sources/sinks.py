@@ -131,3 +131,25 @@ def publish(records: DataFrame, bootstrap_servers: str | None = None, path: str
         records.write.mode("append").parquet(path)
     else:
         raise ValueError("give bootstrap_servers or path")
+
+
+def upsert_windows(sink: SummaryTable, rows: DataFrame, batch_id: int | None = None) -> None:
+    """Upsert window rows under their stable id (``uuid``).
+
+    Cassandra replaces rows with equal keys. A Parquet table stores the write
+    under ``batch_id`` (replacing that batch on a rerun); ``keyed_view`` reads
+    the current row per id.
+    """
+    if sink.format != "parquet":
+        sink.append(rows)
+        return
+    tagged = rows if batch_id is None else rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    sink.replace_partitions(tagged)
+
+
+def write_side_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Append rows to a side table (quarantine, late data) in a Parquet folder."""
+    w = df.write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
