@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvane.functions.ids import stable_window_id, time_uuid
+from skyvane.operators.coverage import reporting_gaps, window_completeness
 from skyvane.operators.dedupe import drop_resent
 from skyvane.operators.windows import (
     assign_windows,
@@ -278,3 +279,33 @@ WITH readings AS (
 SELECT device, avg("temp") AS "temp", avg(humd) AS humd, avg(pres) AS pres,
        to_timestamp(ws) AS period_start, to_timestamp(ws + 10) AS period_end
 FROM assigned GROUP BY device, ws"""
+
+
+def device_reporting_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = 60) -> DataFrame:
+    """Offline periods per device: more than ``min_gap_seconds`` without a timed reading."""
+    return reporting_gaps(timed(spark, data_dir), min_gap_seconds)
+
+
+def window_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per device and sliding window against the 20 a 0.5 s cadence gives."""
+    return window_completeness(timed(spark, data_dir))
+
+
+#: Reference SQL (DuckDB): reporting gaps longer than 60 s per device.
+DEVICE_REPORTING_GAPS_SQL = READINGS_SQL + """
+SELECT device, to_timestamp(s) AS last_seen, to_timestamp(next_s) AS next_seen, next_s - s AS gap_seconds
+FROM (
+    SELECT device, s, lead(s) OVER (PARTITION BY device ORDER BY s) AS next_s
+    FROM (SELECT DISTINCT device, epoch_us(event_time) // 1000000 AS s FROM readings
+          WHERE event_time IS NOT NULL AND device IS NOT NULL)
+) WHERE next_s - s > 60"""
+
+#: Reference SQL (DuckDB): readings per window against 20 expected.
+WINDOW_COMPLETENESS_SQL = (
+    READINGS_SQL
+    + windows_sql(10, 5)
+    + """
+SELECT device, period_start, period_end, count(*) AS readings, CAST(20 AS BIGINT) AS expected,
+       count(*) / 20.0 AS completeness
+FROM windowed GROUP BY device, period_start, period_end"""
+)

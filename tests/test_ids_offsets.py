@@ -73,3 +73,16 @@ def test_resume_points(spark):
     progress = spark.createDataFrame(rows, "batch_id long, topic string, partition int, start_offset long, end_offset long, planned_at timestamp, committed_at timestamp")
     got = {r.partition: (r.resume_offset, r.pending_batch, r.pending_start, r.pending_end) for r in resume_points(progress).collect()}
     assert got == {0: (20, 2, 20, 25), 1: (None, 0, 0, 5)}
+
+
+def test_reporting_gaps_cross_day_blocks(spark):
+    from skyvane.operators.coverage import reporting_gaps
+
+    seconds = [0, 10, 100, 101, 250, 260, 900, 901, 5000]
+    rows = [(d, dt.datetime(2026, 5, 4) + dt.timedelta(seconds=s)) for d in ("a", "b") for s in seconds]
+    rows += [(None, dt.datetime(2026, 5, 4)), ("a", None)]
+    df = spark.createDataFrame(rows, "device string, event_time timestamp")
+    got = sorted((r.device, r.gap_seconds) for r in reporting_gaps(df, min_gap_seconds=60, block_seconds=64).collect())
+    present = sorted(set(seconds))
+    expected = sorted((d, b - a) for d in ("a", "b") for a, b in zip(present, present[1:]) if b - a > 60)
+    assert got == expected
