@@ -12,8 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest small side that is broadcast, in rows.
+#: Largest small side that is broadcast, in rows and in estimated bytes.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+_WIDTHS = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4}
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Rough width of a row: 8 bytes per fixed field, 32 per variable one."""
+    total = 0
+    for f in df.schema.fields:
+        name = f.dataType.typeName()
+        total += _WIDTHS.get(name, 8 if name in ("long", "double", "timestamp", "timestamp_ntz", "decimal") else 32)
+    return max(total, 8)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -41,8 +53,10 @@ def join_small(
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only under ``max_rows``."""
+    """Join ``big`` with ``small``, broadcasting ``small`` only while its counted
+    rows and estimated bytes stay under the limits; a shuffle join otherwise."""
     small = materialize_small(small)
-    if small.count() <= max_rows:
+    rows = small.count()
+    if rows <= max_rows and rows * estimated_row_bytes(small) <= BROADCAST_BYTE_LIMIT:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -62,8 +62,9 @@ def backfill_window_means(
 ) -> DataFrame:
     """Current view with windows starting in [start, end) recomputed from the archive.
 
-    The recomputed rows are also appended to a copy of the summary table under
-    new version-1 ids as one new batch; rows outside the range are untouched.
+    The recomputed rows are also written as one new batch of the summary table
+    under new version-1 ids (to a fresh Parquet folder here, as the given table
+    is only read); rows outside the range are untouched.
     """
     hist = history(spark, data_dir)
     view = sh.backfill_range(
@@ -73,10 +74,9 @@ def backfill_window_means(
         F.lit(end).cast("timestamp"),
     )
     view = cut_lineage(view)
-    table_copy = SummaryTable.parquet(new_work_dir(spark, "backfill"))
-    table_copy.append(hist.select(*sh.HISTORY_COLUMNS))
+    new_batch = SummaryTable.parquet(new_work_dir(spark, "backfill"))
     fresh = view.where(F.col("source") == "backfill").drop("source")
-    table_copy.append(sh.next_batch_rows(table_copy.read(spark), fresh))
+    new_batch.append(sh.next_batch_rows(hist, fresh))
     return view
 
 
@@ -86,15 +86,16 @@ def sink_window_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_window_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append one batch of window means to a copy of the summary table and read it back.
+    """The summary table after appending one batch of window means.
 
-    The copy lives in a fresh folder under the checkpoint directory; the
-    append goes through the same summary-table writer a Parquet sink uses.
+    The new batch goes through the summary-table writer into a fresh Parquet
+    folder under the checkpoint directory (the given table is only read);
+    the result is the stored history followed by the rows read back.
     """
+    hist = history(spark, data_dir).select(*sh.HISTORY_COLUMNS)
     sink = SummaryTable.parquet(new_work_dir(spark, "summary-append"))
-    sink.append(history(spark, data_dir).select(*sh.HISTORY_COLUMNS))
-    sink.append(sh.next_batch_rows(sink.read(spark), telemetry_batch_means(spark, data_dir)))
-    return sink.read(spark).select(*sh.HISTORY_COLUMNS)
+    sink.append(sh.next_batch_rows(hist, telemetry_batch_means(spark, data_dir)))
+    return hist.unionByName(sink.read(spark).select(*sh.HISTORY_COLUMNS))
 
 
 _LATEST_SQL = """SELECT * EXCLUDE (rn) FROM (

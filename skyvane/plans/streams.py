@@ -84,7 +84,6 @@ def restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "restart")
     feed = f"{work}/feed"
     stages = restart_stages(records(spark, data_dir), table(spark, data_dir, PROGRESS))
-    stages = stages.checkpoint(eager=True)
     settings = StreamSettings(
         source=ArchiveSource(feed),
         sink=SummaryTable.parquet(f"{work}/sink", partition_by=("batch_id",)),
