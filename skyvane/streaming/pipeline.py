@@ -50,6 +50,8 @@ class Preset:
     checkpoint_required: bool
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SNAPSHOT = Preset("snapshot", "complete", "time", "log", False)
 BOUNDED = Preset("bounded", "update", "stable", "raise", True)
 PRESETS = {p.name: p for p in (SNAPSHOT, BOUNDED)}
@@ -91,6 +93,11 @@ class StreamSettings:
     #: archive, by the trigger interval of the latest record seen ('trigger').
     snapshot_ids: str = "epoch"
     trigger_interval_seconds: int = 10
+    #: Shuffle partitions of the stateful aggregation. A checkpoint fixes the
+    #: number at the first start, so size it for the largest expected state.
+    shuffle_partitions: int | None = None
+    #: 'rocksdb' keeps aggregation state off the JVM heap (large state).
+    state_store: str | None = None
 
 
 def summary_stream(records: DataFrame, settings: StreamSettings) -> DataFrame:
@@ -118,6 +125,10 @@ def start_telemetry_stream(spark: SparkSession, settings: StreamSettings) -> Str
     preset = settings.preset
     if preset.checkpoint_required and not settings.checkpoint:
         raise ValueError(f"the {preset.name} preset needs a checkpoint location")
+    if settings.shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(settings.shuffle_partitions))
+    if settings.state_store == "rocksdb":
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     summary = summary_stream(settings.source.read_stream(spark), settings)
     if settings.write is not None:
         base = settings.write

@@ -168,3 +168,21 @@ def test_file_sink_snapshot_is_labelled_with_the_last_trigger_batch(spark, data_
     last = trigger_batches(spark, folder).agg(F.max("batch_id")).collect()[0][0]
     assert {r.batch_id for r in out.select("batch_id").distinct().collect()} == {last}
     assert_same_rows(out.drop("batch_id", "uuid").collect(), telemetry_batch_means(spark, folder).collect())
+
+
+def test_bounded_stream_on_rocksdb_state(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    write_batches(feed, BATCHES)
+    sink = SummaryTable.parquet(os.path.join(scratch, "sink"), partition_by=("batch_id",))
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    try:
+        settings = StreamSettings(
+            ArchiveSource(feed), sink, BOUNDED, os.path.join(scratch, "cp"), state_store="rocksdb", shuffle_partitions=3
+        )
+        run_to_end(spark, settings)
+    finally:
+        spark.conf.set(key, before)
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    stored = keyed_view(sink.read(spark)).select("device", "temp", "humd", "pres", "period_start", "period_end")
+    assert_same_rows(stored.collect(), batch_means(spark, feed).collect())
