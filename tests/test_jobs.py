@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyvane.functions.payload import parse_json
 from skyvane.plans import payload, sink, streams, topic, windowed
+from skyvane.plans import profiles as profile_jobs
 from skyvane.plans.common import records
 
 
@@ -136,3 +137,50 @@ def test_publish_to_archive_round_trip(spark, data_root):
     direct = topic.publish_clean_readings(spark, folder)
     assert stored.columns == ["key", "value", "topic", "headers"]
     assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+
+
+def python_measures(folder):
+    """Brute-force timed readings with measures: device -> list of (temp, humd)."""
+    t = pq.read_table(f"{folder}/weather_records.parquet").to_pydict()
+    out = defaultdict(list)
+    for value in t["value"]:
+        try:
+            obj = json.loads(value.decode("utf-8")) if value else None
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(obj, dict):
+            continue
+        ts = obj.get("timestamp")
+        if not (isinstance(ts, (int, float)) and not isinstance(ts, bool) and -62135596800 <= ts <= 253402300799):
+            continue
+        d = obj.get("device")
+        if d is None or not isinstance(d, str):
+            continue
+
+        def num(x):
+            return float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
+
+        out[d].append((num(obj.get("temp")), num(obj.get("humd"))))
+    return out
+
+
+def test_device_profile_fit_matches_brute_force_on_real_devices(spark, data_root):
+    from test_profiles import brute_force_fit
+
+    folder = f"{data_root}/sf0.01"
+    measures = python_measures(folder)
+    got = {r.device: r for r in profile_jobs.device_profile_fit(spark, folder).collect()}
+    clamped = sorted(
+        measures,
+        key=lambda d: -sum(1 for _, h in measures[d] if h in (0.0, 100.0)),
+    )[:3]
+    for d in clamped:
+        hum = [h for _, h in measures[d] if h is not None and not math.isnan(h)]
+        temps = [t for t, _ in measures[d] if t is not None and not math.isnan(t)]
+        mu, sigma = brute_force_fit(hum)
+        r = got[d]
+        assert r.readings == len(measures[d])
+        assert r.humd_mean == pytest.approx(mu, rel=1e-4) and r.humd_sd == pytest.approx(sigma, rel=1e-4)
+        mean_t = sum(temps) / len(temps)
+        assert r.temp_mean == pytest.approx(mean_t, rel=1e-9)
+        assert r.temp_sd == pytest.approx(math.sqrt(sum((x - mean_t) ** 2 for x in temps) / len(temps)), rel=1e-7)
