@@ -49,3 +49,23 @@ def test_topic_records_have_a_null_key_and_one_json_header(spark):
     row = topic_records(df, topic="weather").collect()[0]
     assert row.key is None and row.topic == "weather"
     assert [(h.key, bytes(h.value)) for h in row.headers] == [("Content-Type", b"application/json")]
+
+
+def test_command_line_runs_the_stream(spark, scratch):
+    import os
+
+    from skyvane.cli import main, parse_args, settings_from
+    from streamfeed import write_batches
+
+    feed = os.path.join(scratch, "feed")
+    write_batches(feed, [[(1, 10), (6, 20)], [(60, 30)]])
+    sink = os.path.join(scratch, "sink")
+    argv = ["--archive", feed, "--sink-path", sink, "--preset", "snapshot", "--trigger", "available-now",
+            "--checkpoint", os.path.join(scratch, "cp")]
+    assert main(argv) == 0
+    assert spark.read.parquet(sink).count() == 5
+    kafka = settings_from(parse_args(["--kafka", "b:1", "--starting-offsets", '{"0": 5}', "--cassandra-host", "h",
+                                      "--cassandra-user", "u", "--cassandra-password-env", "NO_SUCH_VARIABLE"]))
+    assert kafka.source.options()["startingOffsets"] == '{"weather": {"0": 5}}'
+    assert kafka.sink.options["spark.cassandra.auth.username"] == "u"
+    assert "spark.cassandra.auth.password" not in kafka.sink.options
