@@ -46,6 +46,26 @@ def materialize_small(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
+class SmallTable:
+    """A derived table computed once (lineage cut) with its counted rows."""
+
+    def __init__(self, df: DataFrame):
+        self.df = materialize_small(df)
+        self.rows = self.df.count()
+
+    def broadcastable(self, max_rows: int = BROADCAST_ROW_LIMIT, columns=None) -> bool:
+        df = self.df if columns is None else self.df.select(*columns)
+        return self.rows <= max_rows and self.rows * estimated_row_bytes(df) <= BROADCAST_BYTE_LIMIT
+
+    def join_to(self, big: DataFrame, on, how: str = "inner", columns=None) -> DataFrame:
+        """Join ``big`` with (some ``columns`` of) this table, broadcasting it
+        only while its rows and estimated bytes stay under the limits."""
+        small = self.df if columns is None else self.df.select(*columns)
+        if self.broadcastable(columns=columns):
+            return big.join(F.broadcast(small), on, how)
+        return big.join(small, on, how)
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
@@ -55,8 +75,7 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only while its counted
     rows and estimated bytes stay under the limits; a shuffle join otherwise."""
-    small = materialize_small(small)
-    rows = small.count()
-    if rows <= max_rows and rows * estimated_row_bytes(small) <= BROADCAST_BYTE_LIMIT:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    table = SmallTable(small)
+    if table.broadcastable(max_rows):
+        return big.join(F.broadcast(table.df), on, how)
+    return big.join(table.df, on, how)
