@@ -186,3 +186,20 @@ def test_bounded_stream_on_rocksdb_state(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     stored = keyed_view(sink.read(spark)).select("device", "temp", "humd", "pres", "period_start", "period_end")
     assert_same_rows(stored.collect(), batch_means(spark, feed).collect())
+
+
+def test_dropped_by_watermark_counts_late_window_rows(spark, scratch):
+    from skyvane.streaming.pipeline import dropped_by_watermark
+
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        feed = os.path.join(scratch, "feed")
+        write_batches(feed, BATCHES)
+        sink = SummaryTable.parquet(os.path.join(scratch, "sink"), partition_by=("batch_id",))
+        settings = StreamSettings(
+            ArchiveSource(feed, max_files_per_trigger=1), sink, BOUNDED, os.path.join(scratch, "cp")
+        )
+        query = run_to_end(spark, settings)
+    finally:
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+    assert dropped_by_watermark(query) == 2
