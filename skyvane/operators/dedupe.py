@@ -26,10 +26,15 @@ def drop_resent(records: DataFrame) -> DataFrame:
     Among records with identical values, the one with the smallest partition,
     then offset, is kept. Values differing in any byte are different readings.
     Output: partition, offset, append_time, event_time, device and measures.
+
+    Rows are grouped by the SHA-256 digest and length of the value bytes, so
+    the shuffle carries a fixed 36-byte key instead of payloads that may run
+    to kilobytes; equal bytes always share a key.
     """
     parsed = parse_records(records, keep=("partition", "offset", "append_time", "value"))
     timed = parsed.where(F.col("event_time").isNotNull())
     first = F.min(
         F.struct("partition", "offset", "append_time", "event_time", "device", "temp", "humd", "pres")
     ).alias("r")
-    return timed.groupBy("value").agg(first).select("r.*")
+    key = [F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"), F.length("value").alias("_bytes")]
+    return timed.groupBy(*key).agg(first).select("r.*")
