@@ -24,34 +24,44 @@ def _block_of(order_col: str, block_size: int) -> Column:
 def running(
     df: DataFrame,
     order_col: str,
-    value_col: str,
-    out_col: str,
+    value_col: str | list[str],
+    out_col: str | list[str],
     how: str = "max",
     inclusive: bool = True,
     block_size: int = 8640,
 ) -> DataFrame:
-    """Add ``out_col``: the running ``how`` of ``value_col`` in ``order_col`` order.
+    """Add running ``how`` aggregates of value columns in ``order_col`` order.
 
-    ``inclusive`` includes the current row; otherwise only earlier rows count
-    (null when there are none). ``order_col`` is a whole number unique per row.
+    ``value_col`` and ``out_col`` may be lists of equal length: all columns are
+    scanned in the same pass. ``inclusive`` includes the current row;
+    otherwise only earlier rows count (null when there are none).
+    ``order_col`` is a whole number unique per row.
     """
+    values = [value_col] if isinstance(value_col, str) else list(value_col)
+    outs = [out_col] if isinstance(out_col, str) else list(out_col)
     agg = _AGGS[how]
     blocked = df.withColumn("_block", _block_of(order_col, block_size))
     frame_end = Window.currentRow if inclusive else -1
     within = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = blocked.withColumn("_local", agg(value_col).over(within))
-    totals = blocked.groupBy("_block").agg(agg(value_col).alias("_total"))
+    local = blocked.select("*", *[agg(v).over(within).alias(f"_local{i}") for i, v in enumerate(values)])
+    totals = blocked.groupBy("_block").agg(*[agg(v).alias(f"_total{i}") for i, v in enumerate(values)])
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.withColumn("_carry", agg("_total").over(before)).select("_block", "_carry")
+    carried = totals.select(
+        "_block", *[agg(f"_total{i}").over(before).alias(f"_carry{i}") for i in range(len(values))]
+    )
     joined = local.join(F.broadcast(carried), "_block", "left")
-    if how == "sum":
-        value = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-        if not inclusive:
-            value = F.when(F.col("_carry").isNull() & F.col("_local").isNull(), F.lit(None)).otherwise(value)
-    else:
-        pick = F.greatest if how == "max" else F.least
-        value = pick(F.col("_carry"), F.col("_local"))
-    return joined.withColumn(out_col, value).drop("_block", "_local", "_carry")
+    results = []
+    for i, out in enumerate(outs):
+        carry, part = F.col(f"_carry{i}"), F.col(f"_local{i}")
+        if how == "sum":
+            value = F.coalesce(carry, F.lit(0)) + F.coalesce(part, F.lit(0))
+            if not inclusive:
+                value = F.when(carry.isNull() & part.isNull(), F.lit(None)).otherwise(value)
+        else:
+            value = (F.greatest if how == "max" else F.least)(carry, part)
+        results.append(value.alias(out))
+    helpers = {"_block"} | {f"_{k}{i}" for k in ("local", "carry") for i in range(len(values))}
+    return joined.select(*[c for c in joined.columns if c not in helpers], *results)
 
 
 def first_marker_at_or_after(
