@@ -6,7 +6,6 @@ import datetime as dt
 import time
 import uuid
 
-from pyspark.sql import functions as F
 
 from skyvane.functions.ids import stable_window_id, time_uuid, uuid_time_micros
 from skyvane.operators.offsets import offset_gaps, resume_points, trigger_batch_id
