@@ -67,10 +67,14 @@ def _mills(a: float) -> float:
     return -a
 
 
-def _loglik(mu, sigma, n_e, mean_e, var_e, n_lo, n_hi, lo, hi):
+def _loglik(mu, tau, n_e, mean_e, var_e, n_lo, n_hi, lo, hi):
+    """Log-likelihood in (mu, tau = log sigma); -inf outside a sane range."""
+    if not (math.isfinite(mu) and -60.0 < tau < 60.0):
+        return -math.inf
+    sigma = math.exp(tau)
     ll = 0.0
     if n_e > 0:
-        ll += -n_e * math.log(sigma) - n_e * (var_e + (mean_e - mu) ** 2) / (2.0 * sigma * sigma)
+        ll += -n_e * tau - 0.5 * n_e * (var_e + (mean_e - mu) ** 2) * math.exp(-2.0 * tau)
     if n_lo > 0:
         ll += n_lo * _log_cdf((lo - mu) / sigma)
     if n_hi > 0:
@@ -102,13 +106,15 @@ def censored_normal_fit(n_e, mean_e, var_e, n_lo, n_hi, lo=HUMD_LO, hi=HUMD_HI):
 
     ``n_e`` exact values with mean ``mean_e`` and population variance
     ``var_e``; ``n_lo`` values at or below lo; ``n_hi`` at or above hi. Newton
-    steps in (mu, log sigma) with a finite-difference Hessian and step halving.
+    steps in (mu, log sigma) with a finite-difference Hessian, each step capped
+    (at most 1 in log sigma and 5 sigma in mu) and halved until the likelihood
+    does not fall.
     """
     mu = mean_e
-    tau = math.log(math.sqrt(var_e)) if var_e > 0 else 0.0
+    tau = 0.5 * math.log(var_e) if var_e > 0 else 0.0
     args = (n_e, mean_e, var_e, n_lo, n_hi, lo, hi)
-    ll = _loglik(mu, math.exp(tau), *args)
-    for _ in range(200):
+    ll = _loglik(mu, tau, *args)
+    for _ in range(500):
         g = _gradient(mu, tau, *args)
         eps = 1e-6
         h = np.empty((2, 2))
@@ -117,13 +123,15 @@ def censored_normal_fit(n_e, mean_e, var_e, n_lo, n_hi, lo=HUMD_LO, hi=HUMD_HI):
         try:
             step = -np.linalg.solve(h, g)
         except np.linalg.LinAlgError:
-            step = g * 1e-3
-        if step @ g <= 0:
+            step = g.copy()
+        if not np.all(np.isfinite(step)) or step @ g <= 0:
             step = g / (np.abs(g).max() + 1.0)
+        scale = max(abs(step[0]) / (5.0 * math.exp(tau)), abs(step[1]), 1.0)
+        step = step / scale
         t = 1.0
         while t > 1e-12:
             cand_mu, cand_tau = mu + t * step[0], tau + t * step[1]
-            cand = _loglik(cand_mu, math.exp(cand_tau), *args)
+            cand = _loglik(cand_mu, cand_tau, *args)
             if cand >= ll:
                 break
             t *= 0.5

@@ -13,28 +13,42 @@ from skyvane.operators.synthetic import producer_json, synthetic_readings
 from skyvane.functions.payload import parse_json
 
 
+def _log_cdf(z):
+    """log Phi(z) for an array, with the tail asymptote where erfc underflows."""
+    z = np.asarray(z, dtype=float)
+    out = np.empty_like(z)
+    tail = z < -30
+    mid = ~tail
+    out[mid] = np.log(0.5 * np.vectorize(math.erfc)(-z[mid] / math.sqrt(2)))
+    zt = z[tail]
+    out[tail] = -0.5 * zt * zt - np.log(-zt) - 0.5 * math.log(2 * math.pi)
+    return out
+
+
 def brute_force_fit(values, lo=0.0, hi=100.0):
-    """Censored-normal MLE by nested grid refinement over (mu, sigma)."""
+    """Censored-normal MLE by a wide grid over (mu, log sigma), then zooming in."""
     v = np.asarray(values, dtype=float)
     exact = v[(v != lo) & (v != hi)]
     n_lo, n_hi = int((v == lo).sum()), int((v == hi).sum())
-    from math import erfc, sqrt
 
-    def ll(mu, s):
-        out = -len(exact) * math.log(s) - ((exact - mu) ** 2).sum() / (2 * s * s)
+    def ll(mu, tau):
+        s = np.exp(tau)
+        out = -len(exact) * tau - ((exact[None, :] - mu[:, None]) ** 2).sum(axis=1) / (2 * s * s)
         if n_lo:
-            out += n_lo * math.log(0.5 * erfc(-((lo - mu) / s) / sqrt(2)))
+            out = out + n_lo * _log_cdf((lo - mu) / s)
         if n_hi:
-            out += n_hi * math.log(0.5 * erfc(-((mu - hi) / s) / sqrt(2)))
+            out = out + n_hi * _log_cdf((mu - hi) / s)
         return out
 
-    mu, s, span_mu, span_s = exact.mean(), exact.std(), 20.0, 10.0
-    for _ in range(40):
-        grid = [(ll(m, t), m, t) for m in np.linspace(mu - span_mu, mu + span_mu, 21)
-                for t in np.linspace(max(s - span_s, 1e-3), s + span_s, 21)]
-        _, mu, s = max(grid)
-        span_mu, span_s = span_mu / 3, span_s / 3
-    return mu, s
+    mu_c, tau_c, span_mu, span_tau = 50.0, math.log(30.0), 400.0, 6.0
+    for _ in range(60):
+        m, t = np.meshgrid(np.linspace(mu_c - span_mu, mu_c + span_mu, 41),
+                           np.linspace(tau_c - span_tau, tau_c + span_tau, 41))
+        m, t = m.ravel(), t.ravel()
+        best = int(np.argmax(ll(m, t)))
+        mu_c, tau_c = m[best], t[best]
+        span_mu, span_tau = span_mu / 2.5, span_tau / 2.5
+    return mu_c, math.exp(tau_c)
 
 
 def test_censored_fit_matches_brute_force():
@@ -128,3 +142,30 @@ def test_producer_json_writes_clamped_humidity_as_integers(spark, data_root):
     assert clamped > 0 and decimal_bounds == 0
     back = texts.select(parse_json("t").alias("p")).select("p.*")
     assert back.where(F.col("timestamp").isNull() | F.col("device").isNull()).count() == 0
+
+
+def test_censored_fit_with_few_exact_values_and_repeats():
+    # Two readings and three clamped at 100, each repeated ten times: the same
+    # maximum as without the repeats.
+    sd = math.sqrt(625.6305595472907)
+    values = [74.8077652070217 - sd, 74.8077652070217 + sd] * 10 + [100.0] * 30
+    exact = np.array(values[:20])
+    mu, sigma = censored_normal_fit(20, exact.mean(), exact.var(), 0, 30)
+    small = censored_normal_fit(2, exact.mean(), exact.var(), 0, 3)
+    bmu, bsigma = brute_force_fit(values)
+    assert mu == pytest.approx(bmu, rel=1e-4) and sigma == pytest.approx(bsigma, rel=1e-4)
+    assert mu == pytest.approx(small[0], rel=1e-9) and sigma == pytest.approx(small[1], rel=1e-9)
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_censored_fit_on_small_random_samples(seed):
+    rng = np.random.default_rng(seed)
+    n = int(rng.integers(3, 40))
+    values = np.clip(rng.normal(rng.uniform(-20, 120), rng.uniform(1, 60), n), 0, 100)
+    exact = values[(values > 0) & (values < 100)]
+    if len(np.unique(exact)) < 2:
+        return
+    mu, sigma = censored_normal_fit(len(exact), exact.mean(), exact.var(), int((values == 0).sum()), int((values == 100).sum()))
+    bmu, bsigma = brute_force_fit(values)
+    assert math.isfinite(mu) and sigma > 0
+    assert mu == pytest.approx(bmu, rel=1e-4, abs=1e-3) and sigma == pytest.approx(bsigma, rel=1e-4)
