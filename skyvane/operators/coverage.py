@@ -62,3 +62,28 @@ def window_completeness(
         F.lit(expected).cast("long").alias("expected"),
         (F.col("readings") / F.lit(float(expected))).alias("completeness"),
     )
+
+
+def late_bursts(readings: DataFrame, min_lag_seconds: int = 60, interval_seconds: int = 10) -> DataFrame:
+    """Readings delivered late in one go: per device, partition and trigger
+    batch, the timed readings appended at least ``min_lag_seconds`` after their
+    event time (devices that buffered offline and flushed).
+
+    ``readings`` needs partition, append_time, event_time and device. Output:
+    device, partition, batch_id, readings, first_event, last_event, min_lag,
+    max_lag (seconds).
+    """
+    from skyvane.operators.offsets import trigger_batch_id
+
+    lag = (F.unix_micros("append_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    late = readings.where(F.col("event_time").isNotNull()).withColumn("lag", lag).where(
+        F.col("lag") >= min_lag_seconds
+    )
+    batched = late.withColumn("batch_id", trigger_batch_id("append_time", interval_seconds))
+    return batched.groupBy("device", "partition", "batch_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+        F.min("lag").alias("min_lag"),
+        F.max("lag").alias("max_lag"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvane.functions.ids import stable_window_id, time_uuid
-from skyvane.operators.coverage import reporting_gaps, window_completeness
+from skyvane.operators.coverage import late_bursts, reporting_gaps, window_completeness
 from skyvane.operators.dedupe import drop_resent
 from skyvane.operators.windows import (
     assign_windows,
@@ -309,3 +309,18 @@ SELECT device, period_start, period_end, count(*) AS readings, CAST(20 AS BIGINT
        count(*) / 20.0 AS completeness
 FROM windowed GROUP BY device, period_start, period_end"""
 )
+
+
+def late_burst_report(spark: SparkSession, data_dir: str, min_lag_seconds: int = 60) -> DataFrame:
+    """Bursts of readings arriving a minute or more late, per device, partition and batch."""
+    return late_bursts(timed(spark, data_dir, keep=("partition", "append_time")), min_lag_seconds)
+
+
+#: Reference SQL (DuckDB): late bursts per device, partition and trigger batch.
+LATE_BURST_REPORT_SQL = READINGS_SQL + """
+SELECT device, "partition", epoch_us(append_time) // 10000000 AS batch_id, count(*) AS readings,
+       min(event_time) AS first_event, max(event_time) AS last_event, min(lag) AS min_lag, max(lag) AS max_lag
+FROM (SELECT *, (epoch_us(append_time) - epoch_us(event_time)) / 1000000.0 AS lag
+      FROM readings WHERE event_time IS NOT NULL)
+WHERE lag >= 60
+GROUP BY device, "partition", batch_id"""
