@@ -76,8 +76,13 @@ def clean_records(readings: DataFrame, topic: str = "weather-clean") -> DataFram
 
 
 def publish_clean_readings(spark: SparkSession, data_dir: str, target: str = "weather-clean") -> DataFrame:
-    """Every timed reading re-published as a clean JSON record."""
-    return clean_records(timed(spark, data_dir), target)
+    """Every timed reading re-published as a clean JSON record.
+
+    The records are written to an archive folder (a fresh one under the
+    checkpoint directory; ``sources.sinks.publish`` also takes a Kafka
+    cluster) and read back.
+    """
+    return publish_to_archive(spark, data_dir, target)
 
 
 #: Reference SQL (DuckDB): the archive as it is.

@@ -50,6 +50,10 @@ class Preset:
     checkpoint_required: bool
 
 
+#: Processing-time trigger of the job on one machine and on a cluster.
+LOCAL_TRIGGER = {"processingTime": "10 seconds"}
+CLUSTER_TRIGGER = {"processingTime": "60 seconds"}
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SNAPSHOT = Preset("snapshot", "complete", "time", "log", False)
@@ -81,7 +85,7 @@ class StreamSettings:
     sink: SummaryTable
     preset: Preset = BOUNDED
     checkpoint: str | None = None
-    trigger: dict = field(default_factory=lambda: {"processingTime": "10 seconds"})
+    trigger: dict = field(default_factory=lambda: dict(LOCAL_TRIGGER))
     watermark: str = "10 seconds"
     size: str = "10 seconds"
     slide: str = "5 seconds"
