@@ -8,12 +8,16 @@ blocks only over one summary row per device and day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyvane.operators.windows import window_reading_counts
 
 DAY_SECONDS = 86_400
+#: Readings stamped before this instant come from a device whose clock is unset.
+UNSET_CLOCK_BEFORE = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def reporting_gaps(readings: DataFrame, min_gap_seconds: int = 60, block_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -87,3 +91,22 @@ def late_bursts(readings: DataFrame, min_lag_seconds: int = 60, interval_seconds
         F.min("lag").alias("min_lag"),
         F.max("lag").alias("max_lag"),
     )
+
+
+def clock_report(readings: DataFrame, unset_before: dt.datetime = UNSET_CLOCK_BEFORE) -> DataFrame:
+    """Per device, signs of a wrong clock among its timed readings.
+
+    ``ahead``: readings whose event time is later than their append time, and
+    the largest such lead in seconds; ``unset``: readings stamped before
+    ``unset_before``, as a device with an unset clock reports near 1970.
+    ``readings`` needs device, append_time and event_time.
+    """
+    lead = (F.unix_micros("event_time") - F.unix_micros("append_time")) / F.lit(1_000_000.0)
+    bound = F.lit(unset_before).cast("timestamp")
+    timed = readings.where(F.col("event_time").isNotNull())
+    return timed.groupBy("device").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(lead > 0, 1)).alias("ahead"),
+        F.max(F.when(lead > 0, lead)).alias("max_ahead_seconds"),
+        F.count(F.when(F.col("event_time") < bound, 1)).alias("unset"),
+    )

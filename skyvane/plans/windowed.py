@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvane.functions.ids import stable_window_id, time_uuid
-from skyvane.operators.coverage import late_bursts, reporting_gaps, window_completeness
+from skyvane.operators.coverage import clock_report, late_bursts, reporting_gaps, window_completeness
 from skyvane.operators.dedupe import drop_resent
 from skyvane.operators.windows import (
     assign_windows,
@@ -324,3 +324,18 @@ FROM (SELECT *, (epoch_us(append_time) - epoch_us(event_time)) / 1000000.0 AS la
       FROM readings WHERE event_time IS NOT NULL)
 WHERE lag >= 60
 GROUP BY device, "partition", batch_id"""
+
+
+def device_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, readings stamped ahead of their arrival and readings with an unset clock."""
+    return clock_report(timed(spark, data_dir, keep=("append_time",)))
+
+
+#: Reference SQL (DuckDB): clock-ahead and unset-clock readings per device.
+DEVICE_CLOCK_REPORT_SQL = READINGS_SQL + """
+SELECT device, count(*) AS readings, count(*) FILTER (WHERE lead > 0) AS ahead,
+       max(lead) FILTER (WHERE lead > 0) AS max_ahead_seconds,
+       count(*) FILTER (WHERE event_time < TIMESTAMPTZ '2000-01-01 00:00:00+00') AS unset
+FROM (SELECT *, (epoch_us(event_time) - epoch_us(append_time)) / 1000000.0 AS lead
+      FROM readings WHERE event_time IS NOT NULL)
+GROUP BY device"""
