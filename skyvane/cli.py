@@ -20,6 +20,7 @@ import os
 from skyvane.session import build_session
 from skyvane.sources.sinks import CassandraAuth, SummaryTable
 from skyvane.sources.topic import KafkaSource
+from skyvane.streaming.late import LateDataTables, start_late_data_stream
 from skyvane.streaming.pipeline import PRESETS, ArchiveSource, StreamSettings, start_telemetry_stream
 
 
@@ -45,6 +46,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--checkpoint")
     p.add_argument("--shuffle-partitions", type=int)
     p.add_argument("--state-store", choices=["default", "rocksdb"], default="default")
+    p.add_argument("--late-path", help="also write readings dropped behind the watermark to this table")
     p.add_argument("--master")
     return p.parse_args(argv)
 
@@ -83,12 +85,32 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(argv)
     settings = settings_from(args)
     spark = build_session(args.master)
-    query = start_telemetry_stream(spark, settings)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise SystemExit(str(query.exception()))
+    queries = [start_telemetry_stream(spark, settings)]
+    if args.late_path:
+        if not args.checkpoint:
+            raise SystemExit("--late-path needs --checkpoint")
+        tables = LateDataTables(
+            args.late_path, f"{args.late_path.rstrip('/')}_marks", _seconds(args.watermark), args.window, args.slide
+        )
+        queries.append(
+            start_late_data_stream(
+                settings.source.read_stream(spark), tables, f"{args.checkpoint.rstrip('/')}_late", settings.trigger
+            )
+        )
+    for query in queries:
+        query.awaitTermination()
+    failed = [str(q.exception()) for q in queries if q.exception() is not None]
+    if failed:
+        raise SystemExit("; ".join(failed))
     return 0
 
 
+def _seconds(duration: str) -> int:
+    """Whole seconds of a duration such as '10 seconds' or '1 minute'."""
+    number, unit = duration.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600}[unit.rstrip("s")]
+    return int(float(number) * scale)
+
+
 if __name__ == "__main__":
     raise SystemExit(main())

@@ -60,10 +60,12 @@ def test_command_line_runs_the_stream(spark, scratch):
     feed = os.path.join(scratch, "feed")
     write_batches(feed, [[(1, 10), (6, 20)], [(60, 30)]])
     sink = os.path.join(scratch, "sink")
+    late = os.path.join(scratch, "late")
     argv = ["--archive", feed, "--sink-path", sink, "--preset", "snapshot", "--trigger", "available-now",
-            "--checkpoint", os.path.join(scratch, "cp")]
+            "--checkpoint", os.path.join(scratch, "cp"), "--late-path", late]
     assert main(argv) == 0
     assert spark.read.parquet(sink).count() == 5
+    assert spark.read.parquet(late + "_marks").count() >= 1
     kafka = settings_from(parse_args(["--kafka", "b:1", "--starting-offsets", '{"0": 5}', "--cassandra-host", "h",
                                       "--cassandra-user", "u", "--cassandra-password-env", "NO_SUCH_VARIABLE"]))
     assert kafka.source.options()["startingOffsets"] == '{"weather": {"0": 5}}'

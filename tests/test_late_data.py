@@ -96,3 +96,19 @@ def test_replay_model_matches_update_mode(spark, scratch):
     assert sizes == list(zip(STATE_ROWS["complete"], STATE_ROWS["update"]))
     late = model.late_rows().collect()
     assert len(late) == 2 and {r["offset"] for r in late} == {4}
+
+
+def test_live_late_data_side_output_matches_the_model(spark, scratch):
+    from skyvane.streaming.late import LateDataTables, start_late_data_stream
+
+    folder = os.path.join(scratch, "feed")
+    write_batches(folder, BATCHES)
+    tables = LateDataTables(os.path.join(scratch, "late"), os.path.join(scratch, "marks"))
+    q = start_late_data_stream(
+        stream_archive(spark, folder, max_files_per_trigger=1), tables,
+        os.path.join(scratch, "cp"), {"availableNow": True},
+    )
+    q.awaitTermination()
+    got = sorted((r["offset"], r.period_start, r.watermark) for r in tables.read_late(spark).collect())
+    model = sorted((r["offset"], r.period_start, r.watermark) for r in Replay(read_archive(spark, folder)).late_rows().collect())
+    assert got == model and len(got) == 2
