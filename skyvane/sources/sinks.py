@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,10 +91,11 @@ class SummaryTable:
         """True when a Parquet folder already holds data (always true otherwise)."""
         if self.format != "parquet":
             return True
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        try:
+            spark.read.parquet(self.path)
+        except AnalysisException:
+            return False
+        return True
 
 
 def keyed_view(history: DataFrame, key: str = "uuid", order: str = "batch_id") -> DataFrame:
