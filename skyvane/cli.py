@@ -25,6 +25,7 @@ from skyvane.streaming.pipeline import PRESETS, ArchiveSource, StreamSettings, s
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
+    """Parse the command-line settings of the telemetry stream."""
     p = argparse.ArgumentParser(prog="skyvane", description="Windowed means of device telemetry.")
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--kafka", help="bootstrap servers of the Kafka cluster")
@@ -52,6 +53,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
 
 
 def settings_from(args: argparse.Namespace) -> StreamSettings:
+    """Stream settings from parsed command-line arguments."""
     if args.kafka:
         start = args.starting_offsets
         offsets = {int(k): int(v) for k, v in json.loads(start).items()} if start.startswith("{") else start
@@ -82,6 +84,7 @@ def settings_from(args: argparse.Namespace) -> StreamSettings:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Start the telemetry stream (and the late-data side output) and wait for it."""
     args = parse_args(argv)
     settings = settings_from(args)
     spark = build_session(args.master)

@@ -26,4 +26,5 @@ def normal_name(name: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def normal_name_udf(names: pd.Series) -> pd.Series:
+    """Vectorised ``normal_name`` over a batch of names."""
     return names.map(normal_name, na_action="ignore")

@@ -54,6 +54,7 @@ class SmallTable:
         self.rows = self.df.count()
 
     def broadcastable(self, max_rows: int = BROADCAST_ROW_LIMIT, columns=None) -> bool:
+        """True while the table's rows and estimated bytes stay under the limits."""
         df = self.df if columns is None else self.df.select(*columns)
         return self.rows <= max_rows and self.rows * estimated_row_bytes(df) <= BROADCAST_BYTE_LIMIT
 

@@ -148,6 +148,7 @@ def censored_normal_fit(n_e, mean_e, var_e, n_lo, n_hi, lo=HUMD_LO, hi=HUMD_HI):
 def censored_fit_udf(
     n_e: pd.Series, mean_e: pd.Series, var_e: pd.Series, n_lo: pd.Series, n_hi: pd.Series, ok: pd.Series
 ) -> pd.DataFrame:
+    """Per device row: the censored-normal fit, or nulls when it is not defined."""
     means, sds = [], []
     for ne, me, ve, nl, nh, good in zip(n_e, mean_e, var_e, n_lo, n_hi, ok):
         if not good or pd.isna(good):

@@ -19,14 +19,17 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One Parquet table of a data folder."""
     return read_table(spark, data_dir, name)
 
 
 def all_readings(spark: SparkSession, data_dir: str, keep=("partition", "offset")) -> DataFrame:
+    """Every record of the archive as a reading, timed or not."""
     return readings(records(spark, data_dir), keep)
 
 
 def timed(spark: SparkSession, data_dir: str, keep=("partition", "offset")) -> DataFrame:
+    """The archive's readings that have an event time."""
     return timed_readings(records(spark, data_dir), keep)
 
 

@@ -16,6 +16,7 @@ from skyvane.sources.sinks import SummaryTable, upsert_windows, write_side_table
 
 
 def replay(spark: SparkSession, data_dir: str, delay_seconds: int = 10) -> Replay:
+    """The micro-batch replay model over the archive of a data folder."""
     return Replay(records(spark, data_dir), delay_seconds=delay_seconds)
 
 

@@ -21,6 +21,7 @@ BACKFILL_TO = datetime(2026, 5, 5, 12, 0, 0, tzinfo=timezone.utc)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary table's write history in a data folder."""
     return table(spark, data_dir, WRITES)
 
 

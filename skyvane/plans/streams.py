@@ -21,6 +21,7 @@ from skyvane.streaming.recovery import COMMITTED, REMAINING, REPLAYED, restart_s
 
 
 def archive_path(data_dir: str) -> str:
+    """Path of the topic archive in a data folder."""
     return f"{data_dir.rstrip('/')}/{RECORDS}.parquet"
 
 
@@ -33,6 +34,7 @@ def last_snapshot(spark: SparkSession, sink: SummaryTable, with_batch_id: bool =
 
 
 def snapshot_settings(spark: SparkSession, source_path: str, name: str) -> StreamSettings:
+    """Snapshot-preset settings with fresh sink and checkpoint folders."""
     work = new_work_dir(spark, name)
     return StreamSettings(
         source=ArchiveSource(source_path),

@@ -28,6 +28,7 @@ class CassandraAuth:
     consistency: str = "LOCAL_QUORUM"
 
     def session_conf(self) -> dict[str, str]:
+        """Connector settings for the session or the writer."""
         conf = {
             "spark.cassandra.connection.host": self.host,
             "spark.cassandra.connection.port": str(self.port),
@@ -55,6 +56,7 @@ class SummaryTable:
 
     @classmethod
     def cassandra(cls, keyspace: str, table: str, auth: CassandraAuth | None = None) -> "SummaryTable":
+        """A Cassandra table, with connection and authentication settings."""
         opts = {"keyspace": keyspace, "table": table}
         if auth is not None:
             opts.update(auth.session_conf())
@@ -62,6 +64,7 @@ class SummaryTable:
 
     @classmethod
     def parquet(cls, path: str, partition_by: tuple[str, ...] = ()) -> "SummaryTable":
+        """A Parquet folder, optionally partitioned."""
         return cls("parquet", {}, path, partition_by)
 
     def _writer(self, df: DataFrame, mode: str):
@@ -84,6 +87,7 @@ class SummaryTable:
         w.save(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The table's current content."""
         r = spark.read.format(self.format).options(**self.options)
         return r.load(self.path) if self.path else r.load()
 

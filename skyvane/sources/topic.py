@@ -87,17 +87,19 @@ class KafkaSource:
         return opts
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The topic as a stream."""
         return spark.readStream.format("kafka").options(**self.options()).load()
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The topic as a table (a bounded read)."""
         return spark.read.format("kafka").options(**self.options()).load()
 
 
 def starting_offsets_option(topic: str, start: str | Mapping[int, int]) -> str:
     """Kafka ``startingOffsets`` value: a keyword or the per-partition JSON map.
 
-    Partitions absent from a map start at the earliest offset (-2 in Kafka's
-    JSON form).
+    Spark's Kafka source needs a map to name every partition of the topic; in
+    it, -2 stands for the earliest offset and -1 for the latest.
     """
     if isinstance(start, str):
         return start

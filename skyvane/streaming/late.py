@@ -56,6 +56,7 @@ class LateDataTables:
             readings.unpersist()
 
     def read_late(self, spark: SparkSession) -> DataFrame:
+        """The late rows written so far."""
         return spark.read.parquet(self.late_path).withColumn("batch_id", F.col("batch_id").cast("long"))
 
 

@@ -69,6 +69,7 @@ class ArchiveSource:
     max_files_per_trigger: int | None = None
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The archive as a stream of topic records."""
         return stream_table_file(spark, self.path, max_files_per_trigger=self.max_files_per_trigger)
 
 
