@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyvane.functions.payload import encode_reading_json
 from skyvane.operators import offsets
 from skyvane.operators.dedupe import dedupe_positions, drop_resent
-from skyvane.plans.common import PROGRESS, RECORDS, records, table, timed
+from skyvane.plans.common import PROGRESS, READINGS_SQL, RECORDS, records, table, timed
 from skyvane.schemas import RECORD_SCHEMA
 from skyvane.session import new_work_dir
 from skyvane.sources.sinks import publish, topic_records
@@ -154,3 +154,15 @@ WITH points AS (
 SELECT w.key, w.value, w.topic, w."partition", w."offset", w."timestamp", w."timestampType", w.headers
 FROM weather_records w LEFT JOIN points p USING ("partition")
 WHERE p.resume_offset IS NULL OR w."offset" >= p.resume_offset"""
+
+
+#: Reference SQL (DuckDB): one reading per distinct value (smallest position).
+DROP_RESENT_READINGS_SQL = (
+    READINGS_SQL
+    + """
+SELECT "partition", "offset", append_time, event_time, device, "temp", humd, pres
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") AS rn
+    FROM readings WHERE event_time IS NOT NULL
+) WHERE rn = 1"""
+)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyvane.functions.payload import parse_json
-from skyvane.plans import payload, sink, streams, topic, windowed
+from skyvane.plans import coverage, payload, sink, streams, topic, windowed
 from skyvane.plans import profiles as profile_jobs
 from skyvane.plans.common import records
 
@@ -60,7 +60,7 @@ def test_approx_devices_per_window_within_five_percent(spark, data_root, scale):
         exact_n[start] += 1
         if device is not None:
             exact_dev[start].add(device)
-    got = windowed.approx_devices_per_window(spark, folder).select(
+    got = coverage.approx_devices_per_window(spark, folder).select(
         F.unix_seconds("period_start").alias("s"), "readings", "devices").collect()
     assert {r.s for r in got} == set(exact_n)
     for r in got:
@@ -75,7 +75,7 @@ def test_arrival_lag_quantiles_rank_error(spark, data_root, scale):
     for part, _, second, _, append in python_readings(folder):
         if second is not None:
             lags[part].append(append.timestamp() - second)
-    got = windowed.arrival_lag_quantiles(spark, folder).collect()
+    got = coverage.arrival_lag_quantiles(spark, folder).collect()
     assert {r.partition for r in got} == set(lags)
     for r in got:
         values = sorted(lags[r.partition])
