@@ -130,6 +130,8 @@ def start_telemetry_stream(spark: SparkSession, settings: StreamSettings) -> Str
     preset = settings.preset
     if preset.checkpoint_required and not settings.checkpoint:
         raise ValueError(f"the {preset.name} preset needs a checkpoint location")
+    if preset.on_write_error == "log" and preset.output_mode != "complete":
+        raise ValueError("skipping failed writes is only safe in complete mode, where the next batch rewrites all")
     if settings.shuffle_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(settings.shuffle_partitions))
     if settings.state_store == "rocksdb":

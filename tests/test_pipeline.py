@@ -203,3 +203,12 @@ def test_dropped_by_watermark_counts_late_window_rows(spark, scratch):
     finally:
         spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
     assert dropped_by_watermark(query) == 2
+
+
+def test_skipping_failed_writes_needs_complete_mode(spark, scratch):
+    from skyvane.streaming.pipeline import Preset
+
+    lossy = Preset("lossy", "update", "stable", "log", False)
+    settings = StreamSettings(ArchiveSource(scratch), SummaryTable.parquet(scratch), lossy, os.path.join(scratch, "cp"))
+    with pytest.raises(ValueError):
+        start_telemetry_stream(spark, settings)
