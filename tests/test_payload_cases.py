@@ -143,3 +143,14 @@ def test_every_record_is_timed_or_quarantined(spark, data_root, scale):
     recs = records(spark, f"{data_root}/{scale}")
     timed = parse_records(recs).where(F.col("event_time").isNotNull()).count()
     assert timed + quarantine(recs).count() == recs.count()
+
+
+def test_example_reading_and_its_windows(spark):
+    value = b'{"timestamp": 1728366343.6998773, "device": "boston", "temp": 49.17, "humd": 50.74, "pres": 1021.39}'
+    row = assign_windows(parse_records(records_of(spark, [value]))).orderBy("period_start").collect()
+    assert [r.event_time for r in row] == [dt.datetime(2024, 10, 8, 5, 45, 43)] * 2
+    assert [(r.period_start, r.period_end) for r in row] == [
+        (dt.datetime(2024, 10, 8, 5, 45, 35), dt.datetime(2024, 10, 8, 5, 45, 45)),
+        (dt.datetime(2024, 10, 8, 5, 45, 40), dt.datetime(2024, 10, 8, 5, 45, 50)),
+    ]
+    assert (row[0].device, row[0].temp, row[0].humd, row[0].pres) == ("boston", 49.17, 50.74, 1021.39)

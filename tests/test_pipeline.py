@@ -212,3 +212,33 @@ def test_skipping_failed_writes_needs_complete_mode(spark, scratch):
     settings = StreamSettings(ArchiveSource(scratch), SummaryTable.parquet(scratch), lossy, os.path.join(scratch, "cp"))
     with pytest.raises(ValueError):
         start_telemetry_stream(spark, settings)
+
+
+def test_stream_read_equals_table_read(spark, data_root):
+    from skyvane.plans.topic import read_topic_records
+
+    folder = f"{data_root}/odd"
+    streamed = read_topic_records(spark, folder, as_stream=True)
+    table = read_topic_records(spark, folder)
+    assert streamed.schema == table.schema
+    assert streamed.exceptAll(table).count() == 0 and table.exceptAll(streamed).count() == 0
+
+
+def test_every_snapshot_equals_the_means_so_far(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    write_batches(feed, BATCHES)
+    sink = SummaryTable.parquet(os.path.join(scratch, "sink"), partition_by=("batch_id",))
+    settings = StreamSettings(
+        ArchiveSource(feed, max_files_per_trigger=1), sink, SNAPSHOT, os.path.join(scratch, "cp")
+    )
+    run_to_end(spark, settings)
+    history = sink.read(spark)
+    files = sorted(os.listdir(feed))
+    assert sorted(r.batch_id for r in history.select("batch_id").distinct().collect()) == [0, 1, 2, 3]
+    for b in range(4):
+        so_far = os.path.join(scratch, f"upto{b}")
+        for name in files[: b + 1]:
+            spark.read.parquet(os.path.join(feed, name)).write.mode("append").parquet(so_far)
+        snapshot = history.where(F.col("batch_id") == b).select(
+            "device", "temp", "humd", "pres", "period_start", "period_end")
+        assert_same_rows(snapshot.collect(), batch_means(spark, so_far).collect())
