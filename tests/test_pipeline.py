@@ -242,3 +242,22 @@ def test_every_snapshot_equals_the_means_so_far(spark, scratch):
         snapshot = history.where(F.col("batch_id") == b).select(
             "device", "temp", "humd", "pres", "period_start", "period_end")
         assert_same_rows(snapshot.collect(), batch_means(spark, so_far).collect())
+
+
+def test_bounded_stream_survives_a_stop_and_restart(spark, scratch):
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        feed = os.path.join(scratch, "feed")
+        sink = SummaryTable.parquet(os.path.join(scratch, "sink"), partition_by=("batch_id",))
+        settings = StreamSettings(
+            ArchiveSource(feed, max_files_per_trigger=1), sink, BOUNDED, os.path.join(scratch, "cp")
+        )
+        write_batches(feed, BATCHES[:2])
+        run_to_end(spark, settings)
+        write_batches(feed, BATCHES[2:], start_batch=2)
+        run_to_end(spark, settings)
+    finally:
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+    stored = keyed_view(sink.read(spark)).select("device", "temp", "humd", "pres", "period_start", "period_end", "uuid")
+    model = Replay(read_archive(spark, feed)).bounded_means().withColumn("uuid", stable_window_id())
+    assert_same_rows(stored.collect(), model.collect())
