@@ -110,3 +110,31 @@ def clock_report(readings: DataFrame, unset_before: dt.datetime = UNSET_CLOCK_BE
         F.max(F.when(lead > 0, lead)).alias("max_ahead_seconds"),
         F.count(F.when(F.col("event_time") < bound, 1)).alias("unset"),
     )
+
+
+def resend_rate(readings: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Per device and epoch-aligned window: timed readings, distinct payloads
+    among them, the readings that repeat an earlier payload, and their share.
+
+    ``readings`` needs device, event_time and value. Distinct payloads are
+    counted exactly in two map-side combined aggregations over a 32-byte
+    digest of the value bytes.
+    """
+    digest = F.unhex(F.sha2(F.col("value"), 256))
+    timed = readings.where(F.col("event_time").isNotNull())
+    per_payload = timed.groupBy(
+        "device", F.window("event_time", size).alias("window"), digest.alias("_digest"), F.length("value").alias("_n")
+    ).agg(F.count(F.lit(1)).alias("copies"))
+    per_window = per_payload.groupBy("device", "window").agg(
+        F.sum("copies").alias("readings"), F.count(F.lit(1)).alias("distinct_payloads")
+    )
+    resent = F.col("readings") - F.col("distinct_payloads")
+    return per_window.select(
+        "device",
+        F.col("window.start").alias("period_start"),
+        F.col("window.end").alias("period_end"),
+        "readings",
+        "distinct_payloads",
+        resent.alias("resent"),
+        (resent / F.col("readings")).alias("resent_share"),
+    )

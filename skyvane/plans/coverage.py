@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyvane.operators.coverage import clock_report, late_bursts, reporting_gaps, window_completeness
+from skyvane.operators.coverage import clock_report, late_bursts, reporting_gaps, resend_rate, window_completeness
 from skyvane.plans.common import READINGS_SQL, timed, windows_sql
 
 
@@ -118,3 +118,19 @@ SELECT device, count(*) AS readings, count(*) FILTER (WHERE lead > 0) AS ahead,
 FROM (SELECT *, (epoch_us(event_time) - epoch_us(append_time)) / 1000000.0 AS lead
       FROM readings WHERE event_time IS NOT NULL)
 GROUP BY device"""
+
+
+def producer_resend_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and hour, how many timed readings repeat an earlier payload byte for byte."""
+    return resend_rate(timed(spark, data_dir, keep=("value",)))
+
+
+#: Reference SQL (DuckDB): readings, distinct payloads and resends per device and hour.
+PRODUCER_RESEND_RATE_SQL = READINGS_SQL + """
+SELECT device, to_timestamp(h * 3600) AS period_start, to_timestamp(h * 3600 + 3600) AS period_end,
+       count(*) AS readings, count(DISTINCT value) AS distinct_payloads,
+       count(*) - count(DISTINCT value) AS resent,
+       CAST(count(*) - count(DISTINCT value) AS DOUBLE) / count(*) AS resent_share
+FROM (SELECT *, (epoch_us(event_time) // 1000000 - (((epoch_us(event_time) // 1000000) % 3600) + 3600) % 3600) // 3600 AS h
+      FROM readings WHERE event_time IS NOT NULL)
+GROUP BY device, h"""
