@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvane.operators.coverage import clock_report, late_bursts, reporting_gaps, resend_rate, window_completeness
-from skyvane.plans.common import READINGS_SQL, timed, windows_sql
+from skyvane.operators.readings import timed_readings
+from skyvane.operators.windows import window_means
+from skyvane.plans.common import READINGS_SQL, RECORDS, timed, windows_sql
+from skyvane.schemas import MEASURES
+from skyvane.sources.topic import read_archive
+
+
+def archive_path(data_dir: str) -> str:
+    """Path of the topic archive in a data folder."""
+    return f"{data_dir.rstrip('/')}/{RECORDS}.parquet"
 
 
 def approx_devices_per_window(
@@ -134,3 +143,35 @@ SELECT device, to_timestamp(h * 3600) AS period_start, to_timestamp(h * 3600 + 3
 FROM (SELECT *, (epoch_us(event_time) // 1000000 - (((epoch_us(event_time) // 1000000) % 3600) + 3600) % 3600) // 3600 AS h
       FROM readings WHERE event_time IS NOT NULL)
 GROUP BY device, h"""
+
+
+def firmware_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding-window means per device and firmware version (the records' fw header).
+
+    Records without an fw header form their own group (null firmware), so a
+    firmware release that shifts readings shows up next to older units.
+    """
+    fw = F.filter("headers", lambda h: h["key"] == "fw")
+    firmware = F.when(F.size(fw) > 0, fw[0]["value"].cast("string"))
+    records = read_archive(spark, archive_path(data_dir)).withColumn("firmware", firmware)
+    readings = timed_readings(records, keep=("firmware",))
+    means = window_means(readings, keys=("device", "firmware"))
+    return means.select("device", "firmware", *MEASURES, "period_start", "period_end")
+
+
+#: Reference SQL (DuckDB): window means per device and firmware version.
+FIRMWARE_WINDOW_MEANS_SQL = (
+    READINGS_SQL.replace(
+        'SELECT "partition", "offset", "timestamp" AS append_time, value,',
+        'SELECT "partition", "offset", "timestamp" AS append_time, value, '
+        "CASE WHEN len(list_filter(headers, lambda h: h.key = 'fw')) > 0 "
+        "THEN decode(list_filter(headers, lambda h: h.key = 'fw')[1].value) END AS firmware,",
+    ).replace(
+        'SELECT "partition", "offset", append_time, value, txt, j,',
+        'SELECT "partition", "offset", append_time, value, txt, j, firmware,',
+    )
+    + windows_sql(10, 5)
+    + """
+SELECT device, firmware, avg("temp") AS "temp", avg(humd) AS humd, avg(pres) AS pres, period_start, period_end
+FROM windowed GROUP BY device, firmware, period_start, period_end"""
+)
