@@ -71,3 +71,23 @@ def test_command_line_runs_the_stream(spark, scratch):
     assert kafka.source.options()["startingOffsets"] == '{"weather": {"0": 5}}'
     assert kafka.sink.options["spark.cassandra.auth.username"] == "u"
     assert "spark.cassandra.auth.password" not in kafka.sink.options
+
+
+def test_keyed_upserts_replace_rows_and_replays_change_nothing(spark, scratch):
+    import datetime as dt
+    import os
+
+    from skyvane.functions.ids import stable_window_id
+    from skyvane.sources.sinks import keyed_view, upsert_windows
+
+    t0, t1 = dt.datetime(2026, 5, 4, 0, 0, 0), dt.datetime(2026, 5, 4, 0, 0, 10)
+    schema = "device string, temp double, humd double, pres double, period_start timestamp, period_end timestamp"
+    first = spark.createDataFrame([("a", 1.0, 2.0, 3.0, t0, t1), (None, 5.0, None, 7.0, t0, t1)], schema)
+    later = spark.createDataFrame([("a", 9.0, 2.0, 3.0, t0, t1)], schema)
+    sink = SummaryTable.parquet(os.path.join(scratch, "keyed"), partition_by=("batch_id",))
+    upsert_windows(sink, first.withColumn("uuid", stable_window_id()), batch_id=0)
+    upsert_windows(sink, first.withColumn("uuid", stable_window_id()), batch_id=0)
+    assert sink.read(spark).count() == 2
+    upsert_windows(sink, later.withColumn("uuid", stable_window_id()), batch_id=1)
+    view = {r.device: r.temp for r in keyed_view(sink.read(spark)).collect()}
+    assert view == {"a": 9.0, None: 5.0}
