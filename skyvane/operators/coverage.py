@@ -138,3 +138,35 @@ def resend_rate(readings: DataFrame, size: str = "1 hour") -> DataFrame:
         resent.alias("resent"),
         (resent / F.col("readings")).alias("resent_share"),
     )
+
+
+def inventory(readings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per device seen in the readings or listed in the profiles: whether it has
+    a profile, its timed readings, first and last event and append times, and
+    the number of topic partitions its records came through.
+
+    ``readings`` needs device, partition, append_time and event_time; null
+    devices are left out. Profile devices without readings (retired units) get
+    zero readings and null times.
+    """
+    seen = (
+        readings.where(F.col("event_time").isNotNull() & F.col("device").isNotNull())
+        .groupBy("device")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+            F.min("append_time").alias("first_append"),
+            F.max("append_time").alias("last_append"),
+            F.count_distinct("partition").alias("partitions"),
+        )
+    )
+    listed = profiles.select("device", F.lit(True).alias("profiled")).distinct()
+    both = seen.join(listed, "device", "full")
+    return both.select(
+        "device",
+        F.coalesce("profiled", F.lit(False)).alias("profiled"),
+        F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
+        "first_event", "last_event", "first_append", "last_append",
+        F.coalesce("partitions", F.lit(0)).cast("long").alias("partitions"),
+    )

@@ -9,10 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyvane.operators.coverage import clock_report, late_bursts, reporting_gaps, resend_rate, window_completeness
+from skyvane.operators.coverage import (
+    clock_report,
+    inventory,
+    late_bursts,
+    reporting_gaps,
+    resend_rate,
+    window_completeness,
+)
 from skyvane.operators.readings import timed_readings
 from skyvane.operators.windows import window_means
-from skyvane.plans.common import READINGS_SQL, RECORDS, timed, windows_sql
+from skyvane.plans.common import PROFILES, READINGS_SQL, RECORDS, table, timed, windows_sql
 from skyvane.schemas import MEASURES
 from skyvane.sources.topic import read_archive
 
@@ -175,3 +182,22 @@ FIRMWARE_WINDOW_MEANS_SQL = (
 SELECT device, firmware, avg("temp") AS "temp", avg(humd) AS humd, avg(pres) AS pres, period_start, period_end
 FROM windowed GROUP BY device, firmware, period_start, period_end"""
 )
+
+
+def fleet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and retired units: per device, profile presence, readings and first/last times."""
+    readings = timed(spark, data_dir, keep=("partition", "append_time"))
+    return inventory(readings, table(spark, data_dir, PROFILES))
+
+
+#: Reference SQL (DuckDB): fleet inventory per device.
+FLEET_INVENTORY_SQL = READINGS_SQL + """, seen AS (
+    SELECT device, count(*) AS readings, min(event_time) AS first_event, max(event_time) AS last_event,
+           min(append_time) AS first_append, max(append_time) AS last_append,
+           count(DISTINCT "partition") AS partitions
+    FROM readings WHERE event_time IS NOT NULL AND device IS NOT NULL GROUP BY device
+), listed AS (SELECT DISTINCT device FROM device_profiles)
+SELECT coalesce(s.device, l.device) AS device, l.device IS NOT NULL AS profiled,
+       coalesce(s.readings, 0) AS readings, s.first_event, s.last_event, s.first_append, s.last_append,
+       coalesce(s.partitions, 0) AS partitions
+FROM seen s FULL OUTER JOIN listed l ON s.device = l.device"""
