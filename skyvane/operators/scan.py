@@ -92,3 +92,25 @@ def first_marker_at_or_after(
     carried = blocks.withColumn("_carry", F.first("_first", ignorenulls=True).over(later)).select("_block", "_carry")
     joined = local.where(F.col("_kind") == 0).join(F.broadcast(carried), "_block", "left")
     return joined.select(F.col("t").alias(time_col), F.coalesce("_local", "_carry").alias(out_col))
+
+
+def previous_value(
+    df: DataFrame, order_col: str, value_col: str, out_col: str, block_size: int = 8640
+) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the previous row in ``order_col`` order.
+
+    Inside a block the previous row comes from its window partition; the
+    first row of a block takes the last row of the nearest earlier block,
+    found over one summary row per block.
+    """
+    blocked = df.withColumn("_block", _block_of(order_col, block_size))
+    within = Window.partitionBy("_block").orderBy(order_col)
+    local = blocked.withColumn("_prev", F.lag(value_col).over(within)).withColumn(
+        "_first", F.row_number().over(within) == 1
+    )
+    lasts = blocked.groupBy("_block").agg(F.max_by(value_col, order_col).alias("_last"))
+    before = Window.orderBy("_block")
+    carried = lasts.select("_block", F.lag("_last").over(before).alias("_carry"))
+    joined = local.join(F.broadcast(carried), "_block", "left")
+    value = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    return joined.withColumn(out_col, value).drop("_block", "_prev", "_first", "_carry")

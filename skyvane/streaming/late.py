@@ -2,9 +2,11 @@
 
 Spark's aggregation drops rows behind the watermark without handing them
 out. This second query reads the same records and applies the same rule per
-micro-batch: the batch's watermark is the greatest event time of all earlier
-batches minus the delay, and a (reading, window) row whose window ends at or
-before it is late. The greatest event time of each batch is kept in a small
+micro-batch. A batch's watermark is the greatest event time of all earlier
+batches minus the delay; Spark's stateful operators judge late rows by the
+watermark of the previous micro-batch (``late_rule='previous'``, the
+default), and a (reading, window) row whose window ends at or before that
+cut is late. ``late_rule='batch'`` uses the batch's own watermark instead. The greatest event time of each batch is kept in a small
 marks table (one row per batch), so the rule survives restarts; both tables
 replace their batch's folder on a replay, so a replayed batch changes nothing.
 """
@@ -31,6 +33,7 @@ class LateDataTables:
     delay_seconds: int = 10
     size: str = "10 seconds"
     slide: str = "5 seconds"
+    late_rule: str = "previous"
 
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
         """Write the late window rows of one micro-batch of topic records."""
@@ -40,6 +43,9 @@ class LateDataTables:
             marks = SummaryTable.parquet(self.marks_path, partition_by=("batch_id",))
             if marks.exists(spark):
                 earlier = marks.read(spark).where(F.col("batch_id") < batch_id)
+                if self.late_rule == "previous":
+                    previous = earlier.agg(F.max("batch_id")).scalar()
+                    earlier = earlier.where(F.col("batch_id") < previous)
                 prior = earlier.agg(F.max("max_event_time")).scalar()
                 watermark = F.timestamp_micros(F.unix_micros(prior) - F.lit(self.delay_seconds * 1_000_000))
                 rows = assign_windows(readings, self.size, self.slide).withColumn("watermark", watermark)

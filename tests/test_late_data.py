@@ -110,5 +110,6 @@ def test_live_late_data_side_output_matches_the_model(spark, scratch):
     )
     q.awaitTermination()
     got = sorted((r["offset"], r.period_start, r.watermark) for r in tables.read_late(spark).collect())
-    model = sorted((r["offset"], r.period_start, r.watermark) for r in Replay(read_archive(spark, folder)).late_rows().collect())
+    replay_model = Replay(read_archive(spark, folder), late_rule="previous")
+    model = sorted((r["offset"], r.period_start, r.watermark) for r in replay_model.late_rows().collect())
     assert got == model and len(got) == 2

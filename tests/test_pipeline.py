@@ -261,3 +261,49 @@ def test_bounded_stream_survives_a_stop_and_restart(spark, scratch):
     stored = keyed_view(sink.read(spark)).select("device", "temp", "humd", "pres", "period_start", "period_end", "uuid")
     model = Replay(read_archive(spark, feed)).bounded_means().withColumn("uuid", stable_window_id())
     assert_same_rows(stored.collect(), model.collect())
+
+
+def test_bounded_stream_over_real_trigger_batches_equals_the_model(spark, data_root, scratch):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from skyvane.streaming.pipeline import dropped_by_watermark
+
+    archive = pq.read_table(os.path.join(data_root, "sf0.001", "weather_records.parquet"))
+    batch = pc.divide(pc.cast(archive["timestamp"], "int64"), 10_000_000)
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    for i, b in enumerate(sorted(set(batch.to_pylist()))):
+        path = os.path.join(feed, f"batch-{i:05d}.parquet")
+        pq.write_table(archive.filter(pc.equal(batch, b)), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        sink = SummaryTable.parquet(os.path.join(scratch, "sink"), partition_by=("batch_id",))
+        settings = StreamSettings(
+            ArchiveSource(feed, max_files_per_trigger=1), sink, BOUNDED, os.path.join(scratch, "cp")
+        )
+        query = run_to_end(spark, settings)
+    finally:
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+    # Spark's stateful operators filter late rows with the previous
+    # micro-batch's watermark; the model's 'previous' rule does the same.
+    model = Replay(read_archive(spark, feed), late_rule="previous")
+    stored = keyed_view(sink.read(spark)).select("device", "temp", "humd", "pres", "period_start", "period_end", "uuid")
+    assert_same_rows(stored.collect(), model.bounded_means().withColumn("uuid", stable_window_id()).collect())
+    assert dropped_by_watermark(query) == model.late_rows().count() > 0
+    strict = Replay(read_archive(spark, feed))
+    assert strict.late_rows().count() > model.late_rows().count()
+
+    from skyvane.sources.topic import stream_archive
+    from skyvane.streaming.late import LateDataTables, start_late_data_stream
+
+    tables = LateDataTables(os.path.join(scratch, "late"), os.path.join(scratch, "marks"))
+    side = start_late_data_stream(
+        stream_archive(spark, feed, max_files_per_trigger=1), tables, os.path.join(scratch, "cp-late"),
+        {"availableNow": True},
+    )
+    side.awaitTermination()
+    key = ("partition", "offset", "period_start")
+    live = sorted(tuple(r[k] for k in key) for r in tables.read_late(spark).collect())
+    assert live == sorted(tuple(r[k] for k in key) for r in model.late_rows().collect())

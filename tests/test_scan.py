@@ -48,3 +48,15 @@ def test_first_marker_at_or_after(spark):
     for p in points:
         later = [b for mt, b in marks if mt >= p]
         assert got[p] == (min(later) if later else None)
+
+
+def test_previous_value_matches_brute_force(spark):
+    from skyvane.operators.scan import previous_value
+
+    rnd = random.Random(3)
+    keys = sorted(rnd.sample(range(-100, 3000), 250))
+    rows = [(k, None if rnd.random() < 0.1 else rnd.randint(0, 99)) for k in keys]
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = {r.k: r.out for r in previous_value(df, "k", "v", "out", block_size=9).collect()}
+    for i, (k, _) in enumerate(rows):
+        assert got[k] == (rows[i - 1][1] if i else None), k
