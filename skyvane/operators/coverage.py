@@ -161,11 +161,16 @@ def inventory(readings: DataFrame, profiles: DataFrame) -> DataFrame:
             F.count_distinct("partition").alias("partitions"),
         )
     )
-    listed = profiles.select("device", F.lit(True).alias("profiled")).distinct()
-    both = seen.join(listed, "device", "full")
-    return both.select(
+    listed = profiles.select("device", F.lit(True).alias("profiled"))
+    # Both sides are tagged, unioned and grouped once per device: no join.
+    both = seen.withColumn("profiled", F.lit(False)).unionByName(listed, allowMissingColumns=True)
+    merged = both.groupBy("device").agg(
+        F.max("profiled").alias("profiled"),
+        *[F.max(c).alias(c) for c in ("readings", "first_event", "last_event", "first_append", "last_append", "partitions")],
+    )
+    return merged.select(
         "device",
-        F.coalesce("profiled", F.lit(False)).alias("profiled"),
+        "profiled",
         F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
         "first_event", "last_event", "first_append", "last_append",
         F.coalesce("partitions", F.lit(0)).cast("long").alias("partitions"),
