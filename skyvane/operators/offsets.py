@@ -110,7 +110,12 @@ def backlog(records: DataFrame, progress: DataFrame) -> DataFrame:
         F.count(F.when(pending, 1)).alias("pending_records"),
         F.min(F.when(pending, F.col("timestamp"))).alias("oldest_pending"),
     )
-    out = points.join(per_partition, "partition", "full")
+    # One row per partition on each side: tag, union and group once, no join.
+    both = points.select("partition", "resume_offset", "pending_batch").unionByName(
+        per_partition, allowMissingColumns=True
+    )
+    cols = ("resume_offset", "pending_batch", "end_of_log", "pending_records", "oldest_pending")
+    out = both.groupBy("partition").agg(*[F.max(c).alias(c) for c in cols])
     return out.select(
         "partition",
         "resume_offset",
