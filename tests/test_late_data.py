@@ -113,3 +113,12 @@ def test_live_late_data_side_output_matches_the_model(spark, scratch):
     replay_model = Replay(read_archive(spark, folder), late_rule="previous")
     model = sorted((r["offset"], r.period_start, r.watermark) for r in replay_model.late_rows().collect())
     assert got == model and len(got) == 2
+
+
+def test_delay_sweep_follows_the_late_rule(spark, scratch):
+    folder = os.path.join(scratch, "feed")
+    write_batches(folder, BATCHES)
+    for rule in ("batch", "previous"):
+        model = Replay(read_archive(spark, folder), late_rule=rule)
+        sweep = {r.delay_seconds: r.late_rows for r in model.delay_sweep(delays=(10,)).collect()}
+        assert sweep[10] == model.late_rows().count()
