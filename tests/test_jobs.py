@@ -184,3 +184,21 @@ def test_device_profile_fit_matches_brute_force_on_real_devices(spark, data_root
         mean_t = sum(temps) / len(temps)
         assert r.temp_mean == pytest.approx(mean_t, rel=1e-9)
         assert r.temp_sd == pytest.approx(math.sqrt(sum((x - mean_t) ** 2 for x in temps) / len(temps)), rel=1e-7)
+
+
+def test_ingest_over_a_grown_archive_adds_only_new_positions(spark, data_root, scratch):
+    import os
+
+    from skyvane.plans.streams import ingest_archive
+    from skyvane.sources.topic import read_archive
+
+    archive = read_archive(spark, f"{data_root}/odd/weather_records.parquet")
+    cut = archive.approxQuantile("offset", [0.5], 0.0)[0]
+    readings, quarantined = os.path.join(scratch, "readings"), os.path.join(scratch, "quarantine")
+    ingest_archive(spark, archive.where(F.col("offset") < cut), readings, quarantined)
+    ingest_archive(spark, archive, readings, quarantined)
+    landed = spark.read.parquet(readings).unionByName(
+        spark.read.parquet(quarantined).select("partition", "offset"), allowMissingColumns=True
+    )
+    positions = archive.select("partition", "offset").distinct().count()
+    assert landed.count() == positions == landed.select("partition", "offset").distinct().count()
