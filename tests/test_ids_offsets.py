@@ -85,3 +85,12 @@ def test_reporting_gaps_cross_day_blocks(spark):
     present = sorted(set(seconds))
     expected = sorted((d, b - a) for d in ("a", "b") for a, b in zip(present, present[1:]) if b - a > 60)
     assert got == expected
+
+
+def test_time_uuids_differ_across_runs(spark, data_root):
+    from skyvane.plans.windowed import time_uuid_ids
+
+    folder = f"{data_root}/sf0.001"
+    first = {r.uuid for r in time_uuid_ids(spark, folder).select("uuid").collect()}
+    second = {r.uuid for r in time_uuid_ids(spark, folder).select("uuid").collect()}
+    assert len(first) == len(second) > 0 and not first & second
