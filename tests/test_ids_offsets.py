@@ -94,3 +94,23 @@ def test_time_uuids_differ_across_runs(spark, data_root):
     first = {r.uuid for r in time_uuid_ids(spark, folder).select("uuid").collect()}
     second = {r.uuid for r in time_uuid_ids(spark, folder).select("uuid").collect()}
     assert len(first) == len(second) > 0 and not first & second
+
+
+def test_stable_ids_are_one_to_one_on_random_keys(spark):
+    import random
+
+    rnd = random.Random(9)
+    alphabet = ["a", "A", " ", "|", "é", "é", "0", "-"]
+    base = dt.datetime(2026, 5, 4)
+    keys = []
+    for _ in range(3000):
+        device = None if rnd.random() < 0.05 else "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 4)))
+        start = base + dt.timedelta(seconds=5 * rnd.randint(0, 40))
+        keys.append((device, start, start + dt.timedelta(seconds=10)))
+    df = spark.createDataFrame(keys, "device string, period_start timestamp, period_end timestamp")
+    rows = df.select("device", "period_start", stable_window_id().alias("u")).collect()
+    by_key, by_id = {}, {}
+    for r in rows:
+        by_key.setdefault((r.device, r.period_start), set()).add(r.u)
+        by_id.setdefault(r.u, set()).add((r.device, r.period_start))
+    assert all(len(v) == 1 for v in by_key.values()) and all(len(v) == 1 for v in by_id.values())
