@@ -169,3 +169,11 @@ def test_censored_fit_on_small_random_samples(seed):
     bmu, bsigma = brute_force_fit(values)
     assert math.isfinite(mu) and sigma > 0
     assert mu == pytest.approx(bmu, rel=1e-4, abs=1e-3) and sigma == pytest.approx(bsigma, rel=1e-4)
+
+
+def test_simulated_feed_records_do_not_depend_on_partitioning(spark, data_root):
+    profiles = spark.read.parquet(f"{data_root}/sf0.001/device_profiles.parquet")
+    one = producer_json(synthetic_readings(profiles, n=700, seed=4, partitions=1))
+    many = producer_json(synthetic_readings(profiles, n=700, seed=4, partitions=11))
+    assert one.count() == 700 * profiles.count()
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
