@@ -60,9 +60,13 @@ def _longest_agreement(doc: Column, item: Column, shift: Column) -> Column:
     )
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Leaked items by document text: ``text_key``, ``items`` (sorted ids) and
-    ``agreement`` (most words that agree in a stretch).
+    ``agreement`` (most words that agree in a stretch), after the ``keep``
+    columns of the documents if any are named (then a row for each distinct
+    combination).
 
     ``text_key`` is ``xxhash64`` of the text; equal texts leak alike, whatever
     their other columns hold. Items with fewer than eight words cannot be
@@ -79,29 +83,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
         "seeds",
     )
     small = broadcast_if_small(wanted, wanted.count(), 32)
-    seeds = docs.select(F.xxhash64(text).alias("text_key"), F.posexplode(_seeds(tokens(F.col(text)))).alias("at", "seed"))
+    seeds = docs.select(*keep, F.xxhash64(text).alias("text_key"), F.posexplode(_seeds(tokens(F.col(text)))).alias("at", "seed"))
     hits = (
         seeds.join(small, "seed")
-        .select("text_key", "item", (F.floor(F.col("at") / len(MASKS)) - F.col("item_at")).cast("int").alias("shift"))
+        .select(*keep, "text_key", "item", (F.floor(F.col("at") / len(MASKS)) - F.col("item_at")).cast("int").alias("shift"))
         .distinct()
     )
     hits = stored(hits, "hits")
-    lined = hits.join(broadcast_if_small(items, items.count(), 4096), "item")
+    lined = hits.select("text_key", "item", "shift").distinct().join(broadcast_if_small(items, items.count(), 4096), "item")
     keys = hits.select("text_key").distinct()
     texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("_text"))
     texts = texts.join(broadcast_if_small(keys, hits.count(), 16), "text_key", "left_semi").dropDuplicates(["text_key"])
     texts = texts.select("text_key", tokens(F.col("_text")).alias("doc_words"))
     agreed = lined.join(texts, "text_key").withColumn("agreement", _longest_agreement(F.col("doc_words"), F.col("item_words"), F.col("shift")))
     enough = F.when(F.size("item_words") < STRETCH, F.ceil(F.size("item_words") * 0.8)).otherwise(AGREE)
-    return (
+    leaks = (
         agreed.where(F.col("agreement") >= enough).groupBy("text_key")
         .agg(F.sort_array(F.collect_set("item")).alias("items"), F.max("agreement").alias("agreement"))
     )
+    return hits.select(*keep, "text_key").distinct().join(leaks, "text_key") if keep else leaks
 
 
 def leaking_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` that hold passages of ``benchmark``, with the items."""
-    docs = corpus_table(spark, folder, "documents")
-    leaks = stored(find_leaks(docs, corpus_table(spark, folder, "benchmark")), "leaks")
-    leaks = broadcast_if_small(leaks, leaks.count(), 128)
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key")).join(leaks, "text_key").select("doc_id", "items", "agreement")
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    leaks = find_leaks(docs, corpus_table(spark, folder, "benchmark"), keep=("doc_id",))
+    return leaks.select("doc_id", "items", "agreement")

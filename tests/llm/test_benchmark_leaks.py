@@ -39,3 +39,10 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_leaks(docs, spark.createDataFrame([(1, "a " * 30)], "item_id long, text string")).count() == 0
     assert find_leaks(spark.createDataFrame([(1, "a " * 30)], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_kept_columns_name_the_documents(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
+    docs = spark.createDataFrame([(1, text), (2, text), (2, text), (None, text), (3, "other words")], "doc_id long, text string")
+    out = find_leaks(docs, spark.createDataFrame([(7, text)], "item_id long, text string"), keep=("doc_id",))
+    assert sorted((r.doc_id or 0, r["items"]) for r in out.collect()) == [(0, [7]), (1, [7]), (2, [7])]
