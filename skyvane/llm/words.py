@@ -21,8 +21,9 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _rng = np.random.default_rng(20_260_504)
-#: A random odd value for each byte, equal for A-Z and a-z.
-_BYTE = (_rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[np.frombuffer(LOWER, np.uint8)]
+#: A random odd value for each byte; then with A-Z equal to a-z.
+EXACT = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE = EXACT[np.frombuffer(LOWER, np.uint8)]
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -81,11 +82,22 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit fingerprint of each word, the same wherever the word stands."""
+def range_hashes(data: np.ndarray, table: np.ndarray):
+    """A function that gives 64-bit fingerprints of byte ranges, the same
+    wherever equal ranges stand. ``table`` has an odd value for each byte."""
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * _powers_of(_BASE, len(data)), out=total[1:])
-    return mix((total[ends] - total[starts]) * _powers_of(_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(table[data] * _powers_of(_BASE, len(data)), out=total[1:])
+    back = _powers_of(_INVERSE, len(data) + 1)
+
+    def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+    return hashes
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit fingerprint of each word, upper and lower case alike."""
+    return range_hashes(data, _BYTE)(starts, ends)
 
 
 def shingles(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
