@@ -129,14 +129,14 @@ def window_classes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
         key = key * 512 + np.r_[text[k:], np.zeros(min(k, n), text.dtype)]
     depth = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.r_[0, key[order][1:] != key[order][:-1]])
         if depth > length:
             break
         key = rank * (n + 1) + np.r_[rank[depth:] + 1, np.zeros(min(depth, n), np.int64)]
         depth *= 2
-    transform = text[order - 1]
+    transform = text[order - 1].astype(np.int16)
     following = np.argsort(transform, kind="stable")  # row of the suffix one symbol shorter
     symbol = transform[following]
     split = np.r_[True, symbol[1:] != symbol[:-1]]
@@ -144,7 +144,7 @@ def window_classes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
     for _ in range(length - 1):
         if not len(joined):
             break
-        interval = np.cumsum(split)
+        interval = np.cumsum(split, dtype=np.int32)
         parts = interval[following[joined]] != interval[following[joined - 1]]
         split[joined[parts]] = True
         joined = joined[~parts]
