@@ -23,7 +23,7 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 _SHAPE_SCHEMA = T.StructType(
     [T.StructField(f.name, T.StringType()) for f in PAYLOAD_SCHEMA.fields]
-    + [T.StructField("_corrupt", T.StringType())]
+    + [T.StructField("_end", T.StringType())]
 )
 
 
@@ -40,17 +40,24 @@ def parse_json(text: Column | str, schema: T.StructType = PAYLOAD_SCHEMA) -> Col
     """Parse JSON text against a fixed schema; bad input gives nulls, never errors.
 
     A mistyped field (a quoted number, say) nulls only that field. Input that is
-    not one JSON object gives a struct of nulls, or null for empty text.
+    not exactly one JSON object gives null, text after the object included: the
+    text must be the first of two elements of an array with an end mark.
     """
-    return F.from_json(_col(text), schema, JSON_OPTIONS)
+    marked = T.StructType([*schema.fields, T.StructField("_end", T.IntegerType())])
+    both = F.from_json(_closed(text), T.ArrayType(marked), JSON_OPTIONS)
+    alone = (F.size(both) == 2) & (F.get(both, F.lit(1))["_end"] == 1)
+    return F.when(alone, F.get(both, F.lit(0)).dropFields("_end"))
+
+
+def _closed(text: Column | str) -> Column:
+    return F.concat(F.lit("["), _col(text), F.lit(',{"_end":1}]'))
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as a JSON object, whatever its field types."""
-    shape = F.from_json(
-        _col(text), _SHAPE_SCHEMA, {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt"}
-    )
-    return shape.isNotNull() & shape["_corrupt"].isNull()
+    both = F.from_json(_closed(text), T.ArrayType(_SHAPE_SCHEMA), JSON_OPTIONS)
+    alone = (F.size(both) == 2) & (F.get(both, F.lit(1))["_end"] == "1") & F.get(both, F.lit(0)).isNotNull()
+    return F.coalesce(alone, F.lit(False))
 
 
 def epoch_to_time(seconds: Column | str) -> Column:

@@ -143,7 +143,8 @@ def backfill_range(
 def _agree(a: Column, b: Column, rel: float) -> Column:
     both_null = a.isNull() & b.isNull()
     both_nan = F.isnan(a) & F.isnan(b)
-    close = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
+    finite = (F.abs(a) < float("inf")) & (F.abs(b) < float("inf"))
+    close = finite & (F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b)))
     return F.coalesce(both_null | both_nan | (a == b) | close, F.lit(False))
 
 

@@ -39,7 +39,8 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = new_work_dir(spark, "quarantine")
     write_side_table(quarantine(records(spark, data_dir)), path, ("reason",))
-    return spark.read.parquet(path).select("partition", "offset", "append_time", "value", "reason")
+    schema = "partition int, offset long, append_time timestamp, value binary, reason string"
+    return spark.read.schema(schema).parquet(path).select("partition", "offset", "append_time", "value", "reason")
 
 
 def parse_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:

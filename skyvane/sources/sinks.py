@@ -79,12 +79,19 @@ class SummaryTable:
         w.save(self.path) if self.path else w.save()
 
     def replace_partitions(self, df: DataFrame) -> None:
-        """Overwrite only the partitions present in ``df`` (replay-safe batches)."""
+        """Overwrite only the partitions present in ``df`` (replay-safe batches).
+
+        A Parquet table without partition columns is partitioned by
+        ``batch_id``; without that column there is nothing to replace by.
+        """
         if self.format != "parquet":
             self.append(df)
             return
-        w = self._writer(df, "overwrite").option("partitionOverwriteMode", "dynamic")
-        w.save(self.path)
+        keys = self.partition_by or tuple(c for c in ("batch_id",) if c in df.columns)
+        if not keys:
+            raise ValueError("replacing part of a Parquet table needs partition columns or a batch_id column")
+        w = df.write.format(self.format).options(**self.options).mode("overwrite").partitionBy(*keys)
+        w.option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current content."""
@@ -130,7 +137,6 @@ def publish(records: DataFrame, bootstrap_servers: str | None = None, path: str
         (
             records.write.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("includeHeaders", "true")
             .save()
         )
     elif path:

@@ -47,9 +47,16 @@ def stream_archive(
     return reader.parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, on whatever file system it lies."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.exists(at) and system.getFileStatus(at).isDirectory()
+
+
 def stream_table_file(spark: SparkSession, table_path: str, **kwargs) -> DataFrame:
     """Stream a single Parquet table file (or folder) of topic records."""
-    if table_path.endswith(".parquet") and not os.path.isdir(table_path):
+    if table_path.endswith(".parquet") and not is_folder(spark, table_path):
         folder, name = os.path.split(table_path.rstrip("/"))
         return stream_archive(spark, folder, glob=name, **kwargs)
     return stream_archive(spark, table_path, **kwargs)
@@ -77,6 +84,7 @@ class KafkaSource:
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.topic,
             "startingOffsets": starting_offsets_option(self.topic, self.starting_offsets),
+            "includeHeaders": "true",
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
         if self.min_partitions:

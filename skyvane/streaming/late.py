@@ -24,6 +24,12 @@ from skyvane.operators.windows import assign_windows
 from skyvane.sources.sinks import SummaryTable
 
 
+LATE_SCHEMA = (
+    "partition int, offset long, device string, event_time timestamp, period_start timestamp, "
+    "period_end timestamp, watermark timestamp, batch_id long"
+)
+
+
 @dataclass
 class LateDataTables:
     """Where late rows and the per-batch event-time marks are kept."""
@@ -63,7 +69,9 @@ class LateDataTables:
 
     def read_late(self, spark: SparkSession) -> DataFrame:
         """The late rows written so far."""
-        return spark.read.parquet(self.late_path).withColumn("batch_id", F.col("batch_id").cast("long"))
+        if not SummaryTable.parquet(self.late_path).exists(spark):
+            return spark.createDataFrame([], LATE_SCHEMA)
+        return spark.read.schema(LATE_SCHEMA).parquet(self.late_path)
 
 
 def start_late_data_stream(

@@ -17,6 +17,8 @@ The caller owns the session and waits on (or stops) the returned query.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,6 +123,19 @@ def summary_stream(records: DataFrame, settings: StreamSettings) -> DataFrame:
     return summary_columns(window_means(readings, settings.size, settings.slide))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for one step; a started query keeps them, the session does not."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def start_telemetry_stream(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
     """Start the configured telemetry stream and return the running query.
 
@@ -132,10 +147,6 @@ def start_telemetry_stream(spark: SparkSession, settings: StreamSettings) -> Str
         raise ValueError(f"the {preset.name} preset needs a checkpoint location")
     if preset.on_write_error == "log" and preset.output_mode != "complete":
         raise ValueError("skipping failed writes is only safe in complete mode, where the next batch rewrites all")
-    if settings.shuffle_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(settings.shuffle_partitions))
-    if settings.state_store == "rocksdb":
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     summary = summary_stream(settings.source.read_stream(spark), settings)
     if settings.write is not None:
         base = settings.write
@@ -149,7 +160,12 @@ def start_telemetry_stream(spark: SparkSession, settings: StreamSettings) -> Str
         writer = writer.option("checkpointLocation", settings.checkpoint)
     if settings.query_name:
         writer = writer.queryName(settings.query_name)
-    return writer.start()
+    wanted = {
+        "spark.sql.shuffle.partitions": str(settings.shuffle_partitions) if settings.shuffle_partitions else None,
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER if settings.state_store == "rocksdb" else None,
+    }
+    with session_settings(spark, {k: v for k, v in wanted.items() if v}):
+        return writer.start()
 
 
 def run_to_end(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:

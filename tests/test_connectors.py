@@ -18,6 +18,7 @@ def test_kafka_source_options():
         "subscribe": "weather",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "includeHeaders": "true",
         "minPartitions": "8",
         "maxOffsetsPerTrigger": "100000",
     }
