@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyvane.functions.ids import time_uuid
@@ -191,3 +191,38 @@ def next_batch_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
 def append_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The history after appending one batch; earlier rows are untouched."""
     return history.select(*HISTORY_COLUMNS).unionByName(next_batch_rows(history, batch))
+
+
+def settling_times(history: DataFrame, block_seconds: int = 86_400) -> DataFrame:
+    """Per window, how often its stored means changed and when they last did.
+
+    Writes are ordered by written_at, then uuid. A window may be rewritten in
+    every batch, so its writes are compared within blocks of a day, and then
+    each block's first write with the last one before it.
+    """
+    write = F.struct("written_at", "uuid", F.struct(*MEASURES).alias("means"))
+    block = F.floor(F.unix_seconds("written_at") / block_seconds)
+    writes = history.select(*WINDOW_KEY, block.alias("block"), write.alias("w"))
+    before = F.lag("w.means").over(Window.partitionBy(*WINDOW_KEY, "block").orderBy("w.written_at", "w.uuid"))
+    changed = before.isNotNull() & ~before.eqNullSafe(F.col("w.means"))
+    blocks = writes.withColumn("changed", changed).groupBy(*WINDOW_KEY, "block").agg(
+        F.count(F.lit(1)).alias("writes"),
+        F.count_if("changed").alias("revisions"),
+        F.max(F.when(F.col("changed"), F.col("w.written_at"))).alias("revised_at"),
+        F.min("w").alias("first"),
+        F.max("w").alias("last"),
+    )
+    earlier = F.lag("last.means").over(Window.partitionBy(*WINDOW_KEY).orderBy("block"))
+    blocks = blocks.withColumn("changed", earlier.isNotNull() & ~earlier.eqNullSafe(F.col("first.means")))
+    edge = F.when(F.col("changed"), F.col("first.written_at"))
+    out = blocks.groupBy(*WINDOW_KEY).agg(
+        F.sum("writes").alias("writes"),
+        (F.sum("revisions") + F.count_if("changed")).alias("revisions"),
+        F.min("first.written_at").alias("first_written_at"),
+        F.max(F.greatest("revised_at", edge)).alias("revised_at"),
+    )
+    settled = F.coalesce("revised_at", "first_written_at")
+    seconds = (F.unix_micros(settled) - F.unix_micros("period_end")) / 1_000_000
+    return out.select(
+        *WINDOW_KEY, "writes", "revisions", "first_written_at", settled.alias("settled_at"), seconds.alias("settle_seconds")
+    )
