@@ -8,6 +8,8 @@ so that a keyed store replaces a window's row instead of adding one.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ GREGORIAN_OFFSET_TICKS = 122192928000000000
 def time_uuid(at: Column | None = None) -> Column:
     """A version-1 UUID string whose time field is ``at`` (default: now).
 
-    The time fields come from ``at`` in 100 ns ticks; the clock sequence and
-    node come from the random tail of ``uuid()``, which keeps the RFC variant
-    bits. Rows stamped in the same instant differ in those 62 random bits.
+    The time fields come from ``at`` in 100 ns ticks. The 62 bits of clock
+    sequence and node number the rows of a write from a random start, so rows
+    stamped in the same instant never collide, however many there are.
     """
     ts = F.current_timestamp() if at is None else at
     ticks = F.unix_micros(ts) * F.lit(10) + F.lit(GREGORIAN_OFFSET_TICKS)
@@ -29,7 +31,9 @@ def time_uuid(at: Column | None = None) -> Column:
     mid = F.pmod(F.shiftright(ticks, 32), F.lit(1 << 16))
     high = F.pmod(F.shiftright(ticks, 48), F.lit(1 << 12))
     head = F.format_string("%08x-%04x-1%03x-", low, mid, high)
-    return F.concat(head, F.substring(F.expr("uuid()"), 20, 17))
+    row = F.pmod(F.monotonically_increasing_id() + F.lit(secrets.randbits(62)), F.lit(1 << 62))
+    sequence = F.shiftright(row, 48) + F.lit(0x8000)
+    return F.concat(head, F.format_string("%04x-%012x", sequence, F.pmod(row, F.lit(1 << 48))))
 
 
 def uuid_time_micros(uuid_col: Column) -> Column:

@@ -21,6 +21,14 @@ MAX_EPOCH_SECONDS = 253402300799
 #: as numbers, as the producer may write them.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
+#: Spark's reader takes these quoted words for numbers; in a payload they are text.
+_QUOTED_NUMBER = r'"(timestamp|temp|humd|pres)"\s*:\s*"[+-]?(?:NaN|INF|Infinity)"'
+
+#: A device given as a JSON number with a fraction or exponent, which the reader would print anew.
+_NUMBER_AS_DEVICE = (
+    r'"device"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=\s*[,}])'
+)
+
 _SHAPE_SCHEMA = T.StructType(
     [T.StructField(f.name, T.StringType()) for f in PAYLOAD_SCHEMA.fields]
     + [T.StructField("_end", T.StringType())]
@@ -49,6 +57,16 @@ def parse_json(text: Column | str, schema: T.StructType = PAYLOAD_SCHEMA) -> Col
     return F.when(alone, F.get(both, F.lit(0)).dropFields("_end"))
 
 
+def payload_text(text: Column | str) -> Column:
+    """Payload JSON in which the reader finds each field as the producer wrote it.
+
+    Quoted NaN and Infinity are no numbers, and a number as device name keeps
+    its digits (7.10 stays '7.10').
+    """
+    measures = F.regexp_replace(_col(text), _QUOTED_NUMBER, '"$1":null')
+    return F.regexp_replace(measures, _NUMBER_AS_DEVICE, '"device":"$1"')
+
+
 def _closed(text: Column | str) -> Column:
     return F.concat(F.lit("["), _col(text), F.lit(',{"_end":1}]'))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyvane.functions.payload import decode_value, epoch_to_time, is_json_object, parse_json
+from skyvane.functions.payload import decode_value, epoch_to_time, is_json_object, parse_json, payload_text
 from skyvane.schemas import MEASURES
 
 #: Quarantine reasons in the order they are checked.
@@ -37,7 +37,7 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "off
     """
     text = decode_value("value")
     renamed = records.withColumnRenamed("timestamp", "append_time")
-    parsed = renamed.select(*keep, parse_json(text).alias("data"))
+    parsed = renamed.select(*keep, parse_json(payload_text(text)).alias("data"))
     flat = flatten_payload(parsed, "data", keep)
     return flat.withColumn("event_time", epoch_to_time("timestamp"))
 

@@ -34,16 +34,12 @@ def timed(spark: SparkSession, data_dir: str, keep=("partition", "offset")) -> D
 
 
 def _number_sql(field: str) -> str:
-    """DuckDB: a payload field as Spark's JSON reader types it as a double."""
+    """DuckDB: a payload field as a double, null unless it is a JSON number."""
     path = f"'$.{field}'"
     return f"""CASE json_type(j, {path})
         WHEN 'DOUBLE' THEN CAST(json_extract(j, {path}) AS DOUBLE)
         WHEN 'BIGINT' THEN CAST(json_extract(j, {path}) AS DOUBLE)
         WHEN 'UBIGINT' THEN CAST(json_extract(j, {path}) AS DOUBLE)
-        WHEN 'VARCHAR' THEN CASE json_extract_string(j, {path})
-            WHEN 'NaN' THEN CAST('NaN' AS DOUBLE)
-            WHEN 'Infinity' THEN CAST('Infinity' AS DOUBLE)
-            WHEN '-Infinity' THEN CAST('-Infinity' AS DOUBLE) END
         END"""
 
 

@@ -3,15 +3,20 @@
 All payloads and rows are made up for these tests.
 """
 
+import datetime as dt
+import math
 import os
 
 from pyspark.sql import functions as F
 
 from skyvane.functions.payload import parse_json
+from skyvane.operators.readings import parse_records
 from skyvane.operators.sink_history import _agree
 from skyvane.plans.payload import payload_quarantine
+from skyvane.schemas import RECORD_SCHEMA
 from skyvane.sources.sinks import SummaryTable
 from skyvane.sources.topic import stream_table_file
+from skyvane.streaming.devices import read_status, start_status_stream
 from skyvane.streaming.late import LateDataTables
 
 
@@ -52,3 +57,32 @@ def test_empty_results_keep_their_columns(spark, data_root, scratch):
     records.limit(0).write.parquet(f"{scratch}/weather_records.parquet")
     assert payload_quarantine(spark, scratch).count() == 0
     assert LateDataTables(f"{scratch}/late", f"{scratch}/marks").read_late(spark).count() == 0
+
+
+def test_fields_are_read_as_the_producer_wrote_them(spark):
+    texts = [
+        '{"timestamp":1,"device":7.10,"temp":"NaN","humd":"-Infinity","pres":NaN}',
+        '{"timestamp":1,"device": 1e3 ,"temp":1}',
+        '{"timestamp":1,"device":"NaN","temp":2}',
+        '{"timestamp":1,"device":07.5,"temp":2}',
+    ]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "offset long, value binary")
+    parsed = parse_records(rows.withColumn("timestamp", F.current_timestamp()), keep=("offset",)).orderBy("offset").collect()
+    assert [r.device for r in parsed] == ["7.10", "1e3", "NaN", None]
+    assert [r.temp for r in parsed] == [None, 1.0, 2.0, None]
+    assert parsed[0].humd is None and math.isnan(parsed[0].pres)
+
+
+def test_status_stream_resumes_and_keeps_newer_values(spark, scratch):
+    def land(offset, seconds, temp, humd):
+        value = f'{{"timestamp":{seconds},"device":"d","temp":{temp},"humd":{humd}}}'.encode()
+        row = [(None, value, "weather", 0, offset, dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc), 0, None)]
+        spark.createDataFrame(row, RECORD_SCHEMA).write.mode("append").parquet(f"{scratch}/feed")
+
+    status = SummaryTable.parquet(f"{scratch}/status")
+    for reading in [(0, 100, 1.0, 5.0), (1, 200, 2.0, "NaN"), (2, 150, 9.0, 6.0)]:
+        land(*reading)
+        records = stream_table_file(spark, f"{scratch}/feed")
+        start_status_stream(records, status, f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
+    (row,) = read_status(spark, status).collect()
+    assert (row.last_event_time.timestamp() % 1000, row.temp, row.humd, row.pres) == (200, 2.0, 6.0, None)
