@@ -7,6 +7,8 @@ everything present and stops.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from skyvane.session import new_work_dir
 from skyvane.sources.sinks import SummaryTable, keyed_view
 from skyvane.streaming.pipeline import BOUNDED, SNAPSHOT, ArchiveSource, StreamSettings, run_to_end
 from skyvane.streaming.recovery import COMMITTED, REMAINING, REPLAYED, restart_stages, stage_files
+from skyvane.streaming.writers import BatchWrite, snapshot_writer
 
 
 def archive_path(data_dir: str) -> str:
@@ -75,6 +78,31 @@ def available_now_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_snapshot(spark, settings.sink)
 
 
+def snapshots_past_failures(
+    spark: SparkSession, data_dir: str, writer: Callable[[SummaryTable], BatchWrite] = snapshot_writer
+) -> DataFrame:
+    """The snapshot stream in two runs on one checkpoint, going on when a write fails.
+
+    The archive arrives in two halves by append time. A failed write is logged
+    and its batch skipped; the next snapshot carries every window and makes up
+    for it. Returns the last snapshot with the ids of the failed batches.
+    """
+    work = new_work_dir(spark, "past-failures")
+    archive = records(spark, data_dir)
+    middle = archive.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).scalar()
+    sink = SummaryTable.parquet(f"{work}/sink", partition_by=("batch_id",))
+    settings = StreamSettings(
+        source=ArchiveSource(f"{work}/feed"), sink=sink, preset=SNAPSHOT, checkpoint=f"{work}/checkpoint", write=writer(sink)
+    )
+    early = F.unix_micros("timestamp") < middle
+    for half in (archive.where(early), archive.where(~early)):
+        half.write.mode("append").parquet(f"{work}/feed")
+        run_to_end(spark, settings)
+    failed = [F.lit(int(b)).cast("long") for b, _ in settings.write_log.failed]
+    out = last_snapshot(spark, sink, with_batch_id=True)
+    return out.withColumn("failed_batches", F.array(*failed).cast("array<bigint>"))
+
+
 def restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the stopped run of the offset log and finish it.
 
