@@ -16,7 +16,7 @@ the tasks as one list of bounded length; the others are joined.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,8 +32,8 @@ from skyvane.llm.words import LOWER
 #: Words sent to every task; classes with one word; classes of other words.
 LISTED, SINGLE, SHARED = 200_000, 64, 64
 CONTEXT, DIMENSIONS = 5, 16
-#: Every so many words of a text is a training example; noise words for a batch.
-STRIDE, NOISE, BATCH = 8, 32, 1024
+#: Noise words for a batch, and words of a batch.
+NOISE, BATCH = 32, 1024
 RATE = 0.1
 #: No word holds white space, so this stands for the end of a text.
 END = b"\n"
@@ -211,6 +211,29 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(words, top["times"].to_numpy(), total or 0, distinct, masses)
 
 
+def learn_texts(model: LogBilinear, texts: Iterable[str | None], known: Vocabulary, shares: np.ndarray, rng: np.random.Generator) -> int:
+    """Learn every word of the texts from the words before it; how many there were."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    waiting = seen = 0
+
+    def learn() -> None:
+        around, classes = (np.concatenate(x) for x in zip(*held))
+        for a in range(0, len(classes), BATCH):
+            model.learn(around[a : a + BATCH], classes[a : a + BATCH], shares, rng, RATE)
+        held.clear()
+
+    for text in texts:
+        _, classes = known.look_up(text_words(text))
+        held.append((contexts(classes, np.array([len(classes)]), len(shares)), classes))
+        waiting, seen = waiting + len(classes), seen + len(classes)
+        if waiting >= BATCH:
+            learn()
+            waiting = 0
+    if held:
+        learn()
+    return seen
+
+
 def train(texts: DataFrame, known: Vocabulary) -> LogBilinear:
     """Average of the models that the tasks train on their texts."""
     shares = known.class_mass.copy()
@@ -219,24 +242,8 @@ def train(texts: DataFrame, known: Vocabulary) -> LogBilinear:
     begin = LogBilinear.start(shares)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, rng, seen = begin.filled(begin.flat()), np.random.default_rng(TaskContext.get().partitionId()), 0
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            for text in _texts(batch, 0):
-                _, classes = known.look_up(text_words(text))
-                first = int(rng.integers(min(STRIDE, len(classes))))
-                around = contexts(classes, np.array([len(classes)]), len(shares))
-                held.append((around[first::STRIDE], classes[first::STRIDE]))
-                if sum(len(c) for _, c in held[-50:]) >= BATCH or len(held) >= 50:
-                    around, classes = (np.concatenate(x) for x in zip(*held))
-                    held.clear()
-                    for a in range(0, len(classes), BATCH):
-                        model.learn(around[a : a + BATCH], classes[a : a + BATCH], shares, rng, RATE)
-                        seen += len(classes[a : a + BATCH])
-        if held:
-            around, classes = (np.concatenate(x) for x in zip(*held))
-            model.learn(around, classes, shares, rng, RATE)
-            seen += len(classes)
+        model, rng = begin.filled(begin.flat()), np.random.default_rng(TaskContext.get().partitionId())
+        seen = learn_texts(model, (x for batch in batches for x in _texts(batch, 0)), known, shares, rng)
         values = model.flat().astype(np.float64) * seen
         yield pa.record_batch([pa.array(np.arange(len(values) + 1)), pa.array(np.append(values, seen))], ["at", "value"])
 

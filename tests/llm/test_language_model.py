@@ -42,6 +42,17 @@ def test_class_probabilities_sum_to_one():
     assert np.isclose(np.exp(model.log_probabilities(around, np.arange(len(shares)))).sum(), 1, atol=1e-4)
 
 
+def test_every_word_is_learnt(monkeypatch):
+    learnt = []
+    monkeypatch.setattr(lm.LogBilinear, "learn", lambda self, around, classes, *_: learnt.extend(classes.tolist()))
+    k = lm.SINGLE + lm.SHARED
+    known = lm.Vocabulary([b"a", b"b", b"\n"], np.array([9, 9, 9]), 27, 3, np.ones(k))
+    texts = ["a b " * n for n in (0, 1, 700, 3, 2_000)] + [None]
+    seen = lm.learn_texts(lm.LogBilinear.start(np.full(k, 1 / k)), texts, known, np.full(k, 1 / k), np.random.default_rng(1))
+    assert seen == len(learnt) == sum(len(words(t)) for t in texts)
+    assert Counter(learnt) == {0: 2_704, 1: 2_704, 2: 6}
+
+
 def test_held_out_texts_are_likelier_than_under_the_base(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     out = lm.text_scores(spark, folder).where("held_out").toPandas()
