@@ -1,13 +1,17 @@
-"""Language-model scores from a log-bilinear model of word classes.
+"""Language-model scores from a log-bilinear model of words.
 
-The most frequent words are classes of their own; all others share a class with
-words that begin alike. The model predicts the next class from the classes of
-the words before: their vectors, weighted by position, add up to a query whose
-products with the class vectors, normalised over all classes, are the
-probabilities. It is trained in numpy by noise-contrastive estimation: every
-task runs over its own texts from common starting values, and the results are
-averaged. Within a class, a word has its smoothed share of the training counts,
-so the probabilities of all words, known or not, sum to one.
+Every word that occurs often enough in the training texts has its own vectors,
+so the vocabulary grows with the texts; rarer words share vectors with words that
+begin alike. The vectors of the words before, weighted by position, add up to a
+query. Its products with the vectors of the next words are their scores. Entries
+are dealt into groups by frequency, about as many as the square root of their
+number. Normalising over the groups, then within one group, gives exact
+probabilities without a sum over the whole vocabulary.
+
+The model is trained in numpy by noise-contrastive estimation: every task runs
+over its own texts from common starting values, and the results are averaged.
+Words that share vectors have their smoothed share of the training counts, so the
+probabilities of all words, known or not, sum to one.
 
 Counts cover all words of the training texts. The most frequent words travel to
 the tasks as one list of bounded length; the others are joined.
@@ -18,6 +22,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +34,14 @@ from skyvane.llm.quality_classifier import held_out_fold
 from skyvane.llm.tables import corpus_table, stored
 from skyvane.llm.words import LOWER
 
-#: Words sent to every task; classes with one word; classes of other words.
+#: Words sent to every task; words with own vectors at least; entries of other words.
 LISTED, SINGLE, SHARED = 200_000, 64, 64
+#: Training count from which every listed word has its own vectors.
+OFTEN = 100
 CONTEXT, DIMENSIONS = 5, 16
 #: Noise words for a batch, and words of a batch.
-NOISE, BATCH = 32, 1024
-RATE = 0.1
+NOISE, BATCH = 32, 2048
+RATE = 0.05
 #: No word holds white space, so this stands for the end of a text.
 END = b"\n"
 
@@ -51,122 +58,157 @@ def _texts(batch: pa.RecordBatch, column: int) -> Iterator[str | None]:
         yield x.as_py()
 
 
-def shared_class(word: bytes) -> int:
-    """The class of a word that has none of its own, from its first letters."""
-    return SINGLE + (31 * word[0] + word[1 if len(word) > 1 else 0]) % SHARED
+def beginning(word: bytes) -> int:
+    """Which of the shared entries a rare word has, from its first letters."""
+    return (31 * word[0] + word[1 if len(word) > 1 else 0]) % SHARED
+
+
+def group_of(entries: np.ndarray) -> np.ndarray:
+    """Groups of 1, 3, 5, ... entries, so that frequent ones have few neighbours."""
+    return np.sqrt(entries).astype(np.int32)
+
+
+def _add_rows(ids: np.ndarray, rows: np.ndarray, into: np.ndarray) -> None:
+    """Add each row to the one with its id."""
+    width = into.shape[1]
+    np.add.at(into.reshape(-1), (ids[:, None] * np.int64(width) + np.arange(width)).ravel(), rows.ravel())
+
+
+def line_of(texts: list[np.ndarray], start: int) -> np.ndarray:
+    """The entries of all texts in one line, with ``start`` before each text."""
+    return np.concatenate([x for text in texts for x in (np.full(CONTEXT, start, np.int32), text)])
 
 
-@dataclass
 class LogBilinear:
-    """Vectors of context classes and of predicted classes, position weights, biases."""
+    """Vectors of context words and of predicted entries and groups, with biases.
 
-    context: np.ndarray
-    target: np.ndarray
-    position: np.ndarray
-    bias: np.ndarray
+    Entries are in the order of their ``shares``, the most frequent first; the
+    context entry after the last stands for the start of a text.
+    """
 
-    def __post_init__(self):
+    def __init__(self, shares: np.ndarray, context: np.ndarray, target: np.ndarray, position: np.ndarray):
+        self.size, self.context, self.target, self.position = len(shares), context, target, position
+        groups = np.bincount(group_of(np.arange(self.size)), shares)
+        #: Entries and groups are told from noise alike, each among their own kind.
+        self.heads = [(first, np.cumsum(x), np.log(NOISE * x).astype(np.float32)) for first, x in ((0, shares), (self.size, groups))]
         #: Sums of squared slopes, by which later steps shrink.
-        self.past = [np.zeros_like(x) for x in self.parts()]
+        self.past = [np.full_like(x, 1e-6) for x in self.parts()]
+        self.slopes = [np.zeros_like(x) for x in self.parts()]
 
     @classmethod
     def start(cls, shares: np.ndarray) -> LogBilinear:
         rng, k = np.random.default_rng(3), len(shares)
+        groups = np.bincount(group_of(np.arange(k)), shares)
         draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        ones = np.full((CONTEXT, DIMENSIONS), 1 / CONTEXT**0.5, np.float32)
-        return cls(draw(k + 1, DIMENSIONS), draw(k, DIMENSIONS), ones, np.log(shares).astype(np.float32))
-
-    def queries(self, around: np.ndarray) -> np.ndarray:
-        q = self.context[around[:, 0]] * self.position[0]
-        for m in range(1, CONTEXT):
-            q += self.context[around[:, m]] * self.position[m]
-        return q
-
-    def log_probabilities(self, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Normalised natural log probability of each class after its context."""
-        out = np.empty(len(classes), np.float32)
-        for a in range(0, len(classes), 4096):
-            part = slice(a, a + 4096)
-            logits = self.queries(around[part]) @ self.target.T + self.bias
-            chosen = logits[np.arange(len(logits)), classes[part]]
-            top = logits.max(axis=1)
-            logits -= top[:, None]
-            out[part] = chosen - top - np.log(np.exp(logits, out=logits).sum(axis=1))
+        target = draw(k + len(groups), DIMENSIONS + 1)
+        target[:, -1] = np.log(np.append(shares, groups))
+        return cls(shares, draw(k + 1, DIMENSIONS), target, np.full((CONTEXT, DIMENSIONS), 1 / CONTEXT**0.5, np.float32))
+
+    def queries(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Context vectors of a line; which of its words after the first
+        ``CONTEXT`` are predicted; and their queries, with a one for the bias."""
+        vectors, n = self.context.take(line, axis=0), len(line) - CONTEXT
+        q = sum(vectors[CONTEXT - 1 - m :][:n] * self.position[m] for m in range(CONTEXT))
+        real = np.flatnonzero(line[CONTEXT:] != self.size)
+        return vectors, real, np.column_stack([q.take(real, axis=0), np.ones(len(real), np.float32)])
+
+    def log_probabilities(self, line: np.ndarray) -> np.ndarray:
+        """Normalised natural log probability of each predicted word of a line."""
+
+        def chosen(q: np.ndarray, among: np.ndarray, at: np.ndarray) -> np.ndarray:
+            out = np.empty(len(q), np.float32)
+            for a in range(0, len(q), 1024):
+                logits = q[a : a + 1024] @ among.T
+                logits -= logits.max(axis=1, keepdims=True)
+                own = logits[np.arange(len(logits)), at[a : a + 1024]]
+                out[a : a + 1024] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+            return out
+
+        _, real, q = self.queries(line)
+        entries = line[CONTEXT:][real]
+        groups = group_of(entries)
+        out = chosen(q, self.target[self.size :], groups)
+        order = np.argsort(groups, kind="stable")
+        ends = np.cumsum(np.bincount(groups))
+        for g in np.unique(groups[groups > 0]).tolist():
+            part, first = order[ends[g - 1] : ends[g]], g * g
+            out[part] += chosen(q[part], self.target[first : min(first + 2 * g + 1, self.size)], entries[part] - first)
         return out
 
-    def learn(self, around: np.ndarray, classes: np.ndarray, shares: np.ndarray, rng: np.random.Generator, rate: float) -> None:
-        """One noise-contrastive step on a batch; the batch shares its noise."""
-        noise = rng.choice(len(shares), NOISE, p=shares)
-        offset = np.log(NOISE * shares).astype(np.float32)
-        q = self.queries(around)
-        real = (q * self.target[classes]).sum(axis=1) + self.bias[classes] - offset[classes]
-        false = q @ self.target[noise].T + self.bias[noise] - offset[noise]
-        up = 1 / (1 + np.exp(np.clip(real, -30, 30)))
-        down = -1 / (1 + np.exp(np.clip(-false, -30, 30)))
-        dq = up[:, None] * self.target[classes] + down @ self.target[noise]
-        slopes = [np.zeros_like(x) for x in self.parts()]
-        context, target, position, bias = slopes
-        np.add.at(target, classes, up[:, None] * q)
-        np.add.at(target, noise, down.T @ q)
-        np.add.at(bias, classes, up)
-        np.add.at(bias, noise, down.sum(axis=0))
+    def learn(self, line: np.ndarray, rng: np.random.Generator, rate: float) -> None:
+        """One noise-contrastive step on a line; its words share their noise."""
+        vectors, real, q = self.queries(line)
+        if not len(real):
+            return
+        entries = line[CONTEXT:][real]
+        back, touched = np.zeros_like(q), []
+        for (first, sums, offset), at in zip(self.heads, (entries, group_of(entries))):
+            noise = np.searchsorted(sums, rng.random(NOISE)).clip(max=len(sums) - 1)
+            own, false = self.target.take(first + at, axis=0), self.target[first + noise]
+            up = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", q, own) - offset[at], -30, 30)))
+            down = offset[noise] - q @ false.T
+            np.exp(np.minimum(down, 30, out=down), out=down)
+            down += 1
+            np.divide(-1, down, out=down)
+            back += up[:, None] * own + down @ false
+            touched += [first + at, first + noise]
+            _add_rows(first + at, up[:, None] * q, self.slopes[1])
+            _add_rows(first + noise, down.T @ q, self.slopes[1])
+        n = len(line) - CONTEXT
+        dq, dv = np.zeros((n, DIMENSIONS), np.float32), np.zeros_like(vectors)
+        dq[real] = back[:, :-1]
         for m in range(CONTEXT):
-            np.add.at(context, around[:, m], dq * self.position[m])
-            position[m] = (dq * self.context[around[:, m]]).sum(axis=0)
-        for value, slope, past in zip(self.parts(), slopes, self.past):
-            slope /= len(classes)
-            past += slope * slope
-            value += rate * slope / np.sqrt(past + 1e-8)
+            behind = slice(CONTEXT - 1 - m, CONTEXT - 1 - m + n)
+            dv[behind] += dq * self.position[m]
+            self.slopes[2][m] = np.einsum("ij,ij->j", dq, vectors[behind])
+        _add_rows(line, dv, self.slopes[0])
+        places = [np.unique(line), np.unique(np.concatenate(touched)), np.arange(CONTEXT)]
+        for value, at, slopes, past in zip(self.parts(), places, self.slopes, self.past):
+            slope = slopes[at] / len(real)
+            slopes[at] = 0
+            past[at] += slope * slope
+            value[at] += rate * slope / np.sqrt(past[at])
 
     def parts(self) -> tuple[np.ndarray, ...]:
-        return self.context, self.target, self.position, self.bias
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in self.parts()])
-
-    def filled(self, values: np.ndarray) -> LogBilinear:
-        parts, at = [], 0
-        for x in self.parts():
-            parts.append(values[at : at + x.size].reshape(x.shape).astype(np.float32))
-            at += x.size
-        return LogBilinear(*parts)
-
-
-def contexts(classes: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
-    """Classes of the words before each word, nearest first; ``start`` before a text."""
-    at = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    out = np.full((len(classes), CONTEXT), start, np.int16)
-    for m in range(CONTEXT):
-        out[m + 1 :, m] = classes[: max(len(classes) - m - 1, 0)]
-        out[at <= m, m] = start
-    return out
+        return self.context, self.target, self.position
 
 
 @dataclass
 class Vocabulary:
-    """The listed words with their counts, and totals over all training words."""
+    """The listed words with their counts, and totals over all training words.
+
+    The first ``own`` words have an entry each; ``rare_mass`` has the smoothed
+    counts of the entries that the others share.
+    """
 
     words: list[bytes]
     counts: np.ndarray
     total: int
     distinct: int
-    class_mass: np.ndarray
+    own: int
+    rare_mass: np.ndarray
     index: dict[bytes, int] = field(default_factory=dict)
 
+    def __post_init__(self):
+        mass = np.append(self.counts[: self.own], self.rare_mass)
+        order = np.argsort(-mass, kind="stable")
+        self.shares = mass[order] / mass.sum()
+        #: The entry of each own word, then of each beginning.
+        self.entries = np.argsort(order).astype(np.int32)
+
     def __getstate__(self) -> dict:
         return self.__dict__ | {"index": {}}
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Index (-1 if not listed) and class of each word."""
+        """Index (-1 if not listed) and entry of each word."""
         if not self.index:
             self.index = {w: i for i, w in enumerate(self.words)}
-            self.classes = np.array([i if i < SINGLE else shared_class(w) for i, w in enumerate(self.words)] + [0], np.int16)
-        get = self.index.get
-        at = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
-        classes = self.classes[at]
-        for i in np.flatnonzero(at < 0).tolist():
-            classes[i] = shared_class(words[i])
-        return at, classes
+            self.listed = self.entries[[i if i < self.own else self.own + beginning(w) for i, w in enumerate(self.words)] + [0]]
+        at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        entries = self.listed[at]
+        rare = np.flatnonzero(at < 0)
+        entries[rare] = self.entries[[self.own + beginning(words[i]) for i in rare.tolist()]] if len(rare) else 0
+        return at, entries
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -192,41 +234,44 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     """Totals over all words, and the most frequent ones as a list."""
     total, distinct = counts.agg(F.sum("times"), F.count("*")).first()
     top = counts.orderBy(F.desc("times"), "word").limit(LISTED).toArrow()
-    words = top["word"].to_pylist()
-    single = {w for w in words[:SINGLE]}
+    words, times = top["word"].to_pylist(), top["times"].to_numpy()
+    own = max(min(SINGLE, len(words)), int((times >= OFTEN).sum()))
+    alone = set(words[:own])
 
     def mass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = np.zeros(SINGLE + SHARED)
+        out = np.zeros(SHARED)
         for batch in batches:
-            own = [(shared_class(w), n + 1) for w, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if w not in single]
-            if own:
-                kinds, n = np.array(own).T
+            rare = [(beginning(w), n + 1) for w, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if w not in alone]
+            if rare:
+                kinds, n = np.array(rare).T
                 out += np.bincount(kinds, n, len(out))
-        yield pa.record_batch([pa.array(np.arange(len(out))), pa.array(out)], ["class", "mass"])
+        yield pa.record_batch([pa.array(np.arange(len(out))), pa.array(out)], ["beginning", "mass"])
 
-    sums = counts.mapInArrow(mass, "class long, mass double").groupBy("class").agg(F.sum("mass").alias("mass")).collect()
-    masses = np.ones(SINGLE + SHARED)  # one more for words never seen
+    sums = counts.mapInArrow(mass, "beginning long, mass double").groupBy("beginning").agg(F.sum("mass").alias("mass")).collect()
+    masses = np.ones(SHARED)  # one more for words never seen
     for r in sums:
-        masses[r["class"]] += r.mass
-    return Vocabulary(words, top["times"].to_numpy(), total or 0, distinct, masses)
+        masses[r.beginning] += r.mass
+    return Vocabulary(words, times, total or 0, distinct, own, masses)
 
 
-def learn_texts(model: LogBilinear, texts: Iterable[str | None], known: Vocabulary, shares: np.ndarray, rng: np.random.Generator) -> int:
-    """Learn every word of the texts from the words before it; how many there were."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    waiting = seen = 0
+def learn_texts(model: LogBilinear, texts: Iterable[str | None], known: Vocabulary, rng: np.random.Generator) -> np.ndarray:
+    """Learn every word of the texts from the words before it; how often each
+    entry occurred."""
+    held: list[np.ndarray] = []
+    waiting, seen = 0, np.zeros(model.size, np.int64)
 
     def learn() -> None:
-        around, classes = (np.concatenate(x) for x in zip(*held))
-        for a in range(0, len(classes), BATCH):
-            model.learn(around[a : a + BATCH], classes[a : a + BATCH], shares, rng, RATE)
+        line = line_of(held, model.size)
+        for a in range(0, len(line) - CONTEXT, BATCH):
+            model.learn(line[a : a + BATCH + CONTEXT], rng, RATE)
+        for entries in held:
+            np.add.at(seen, entries, 1)
         held.clear()
 
     for text in texts:
-        _, classes = known.look_up(text_words(text))
-        held.append((contexts(classes, np.array([len(classes)]), len(shares)), classes))
-        waiting, seen = waiting + len(classes), seen + len(classes)
-        if waiting >= BATCH:
+        held.append(known.look_up(text_words(text))[1])
+        waiting += len(held[-1])
+        if waiting >= 8 * BATCH:
             learn()
             waiting = 0
     if held:
@@ -235,21 +280,32 @@ def learn_texts(model: LogBilinear, texts: Iterable[str | None], known: Vocabula
 
 
 def train(texts: DataFrame, known: Vocabulary) -> LogBilinear:
-    """Average of the models that the tasks train on their texts."""
-    shares = known.class_mass.copy()
-    shares[: min(SINGLE, len(known.counts))] += known.counts[:SINGLE]
-    shares /= shares.sum()
-    begin = LogBilinear.start(shares)
+    """Average of the models that the tasks train on their texts.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, rng = begin.filled(begin.flat()), np.random.default_rng(TaskContext.get().partitionId())
-        seen = learn_texts(model, (x for batch in batches for x in _texts(batch, 0)), known, shares, rng)
-        values = model.flat().astype(np.float64) * seen
-        yield pa.record_batch([pa.array(np.arange(len(values) + 1)), pa.array(np.append(values, seen))], ["at", "value"])
+    Each task counts for a word as much as the word occurs in its texts.
+    """
 
-    rows = texts.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
-    values = rows.sort_values("at")["value"].to_numpy() if len(rows) else np.zeros(1)
-    return begin.filled(values[:-1] / values[-1]) if values[-1] else begin
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LogBilinear.start(known.shares)
+        seen = learn_texts(model, (x for batch in batches for x in _texts(batch, 0)), known, np.random.default_rng(TaskContext.get().partitionId()))
+        for part, values in enumerate(model.parts()):
+            times = np.full(len(values), seen.sum())
+            times[: model.size if part < 2 else 0] = seen[: model.size if part < 2 else 0]
+            for at in np.array_split(np.flatnonzero(times), len(values) // 10_000 + 1):
+                rows = np.zeros((len(at), DIMENSIONS + 1))
+                rows[:, : values.shape[1]] = values[at] * times[at, None]
+                columns = [pa.array(np.full(len(at), part)), pa.array(at), pa.array(times[at]), *map(pa.array, rows.T.copy())]
+                yield pa.record_batch(columns, ["part", "at", "times", *names])
+
+    names = [f"v{i}" for i in range(DIMENSIONS + 1)]
+    rows = texts.mapInArrow(run, "part long, at long, times long, " + ", ".join(f"{n} double" for n in names))
+    table = rows.groupBy("part", "at").agg(*[F.sum(n).alias(n) for n in ("times", *names)]).toArrow()
+    part, at, times, *values = (table[n].to_numpy() for n in ("part", "at", "times", *names))
+    model = LogBilinear.start(known.shares)
+    for k, x in enumerate(model.parts()):
+        own = part == k
+        x[at[own]] = np.stack([v[own] / times[own] for v in values[: x.shape[1]]], axis=1)
+    return model
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -266,8 +322,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text:
     counts = count_words(training)
     known = vocabulary(counts)
     model = train(training, known)
-    within = -np.log10(known.class_mass)
-    within[:SINGLE] = 0.0
+    within = np.zeros(model.size)
+    within[known.entries[known.own :]] = -np.log10(known.rare_mass)
     listed = np.log10(np.append(known.counts, 0) + 1.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,12 +334,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text:
                 split = [text_words(x) for x in _texts(part, 1)]
                 sizes = np.array([len(x) for x in split])
                 words = [w for x in split for w in x]
-                at, classes = known.look_up(words)
-                logs = model.log_probabilities(contexts(classes, sizes, SINGLE + SHARED), classes) / np.log(10)
                 cuts = np.cumsum(sizes) - sizes
-                alone = (at >= 0) & (at < SINGLE)
+                at, entries = known.look_up(words)
+                logs = model.log_probabilities(line_of(np.split(entries, cuts[1:]), model.size)) / np.log(10)
+                alone = (at >= 0) & (at < known.own)
                 times = listed[at]
-                inner = np.where(alone, 0.0, times + within[classes])
+                inner = np.where(alone, 0.0, times + within[entries])
                 rare = at < 0
                 ends = np.concatenate(([0], np.cumsum(np.add.reduceat(rare.astype(np.int64), cuts)))).astype(np.int32)
                 yield pa.record_batch(

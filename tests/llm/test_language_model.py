@@ -35,22 +35,37 @@ def test_counts_and_base_scores(spark, monkeypatch):
     assert lm.score_texts(docs.limit(0), held_out_fold(7, 2)).count() == 0
 
 
-def test_class_probabilities_sum_to_one():
-    shares = np.full(lm.SINGLE + lm.SHARED, 1 / (lm.SINGLE + lm.SHARED))
-    model = lm.LogBilinear.start(shares)
-    around = np.tile(np.arange(lm.CONTEXT, dtype=np.int16), (len(shares), 1))
-    assert np.isclose(np.exp(model.log_probabilities(around, np.arange(len(shares)))).sum(), 1, atol=1e-4)
+def test_probabilities_sum_to_one():
+    for k in (lm.SINGLE + lm.SHARED, 1_000):
+        model = lm.LogBilinear.start(np.full(k, 1 / k))
+        line = np.concatenate([[*range(lm.CONTEXT), x] for x in range(k)]).astype(np.int32)
+        assert np.isclose(np.exp(model.log_probabilities(line)[:: lm.CONTEXT + 1]).sum(), 1, atol=1e-4)
 
 
 def test_every_word_is_learnt(monkeypatch):
     learnt = []
-    monkeypatch.setattr(lm.LogBilinear, "learn", lambda self, around, classes, *_: learnt.extend(classes.tolist()))
-    k = lm.SINGLE + lm.SHARED
-    known = lm.Vocabulary([b"a", b"b", b"\n"], np.array([9, 9, 9]), 27, 3, np.ones(k))
-    texts = ["a b " * n for n in (0, 1, 700, 3, 2_000)] + [None]
-    seen = lm.learn_texts(lm.LogBilinear.start(np.full(k, 1 / k)), texts, known, np.full(k, 1 / k), np.random.default_rng(1))
-    assert seen == len(learnt) == sum(len(words(t)) for t in texts)
-    assert Counter(learnt) == {0: 2_704, 1: 2_704, 2: 6}
+    monkeypatch.setattr(lm.LogBilinear, "learn", lambda self, line, *_: learnt.extend(x for x in line[lm.CONTEXT :].tolist() if x < self.size))
+    known = lm.Vocabulary([b"a", b"b", b"\n"], np.array([9, 8, 7]), 24, 3, 3, np.ones(lm.SHARED))
+    texts = ["a b " * n for n in (0, 1, 700, 3, 20_000)] + [None]
+    seen = lm.learn_texts(lm.LogBilinear.start(known.shares), texts, known, np.random.default_rng(1))
+    assert seen.sum() == len(learnt) == sum(len(words(t)) for t in texts)
+    assert Counter(learnt) == {0: 20_704, 1: 20_704, 2: 6}
+
+
+def test_context_tells_infrequent_words_apart(spark):
+    """Each of 100 words that begin alike follows a word of its own."""
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"left{k} right{k}" for k in rng.integers(100, 200, 100)) for _ in range(600)]
+    rows = [(i, t, False) for i, t in enumerate(texts)] + [(-1, "left150 right150 " * 20, True), (-2, "left150 right151 " * 20, True)]
+    out = lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean").repartition(2), lm.F.col("held"))
+    score = {r.doc_id: r.score for r in out.where("doc_id < 0").collect()}
+    assert score[-1] > score[-2] + 2
+
+
+def test_vocabulary_grows_with_the_texts(spark):
+    texts = spark.createDataFrame([(" ".join(f"w{k}" for k in range(n)),) for n in (300, 900) for _ in range(lm.OFTEN)], "text string")
+    sizes = [lm.vocabulary(lm.count_words(x)).own for x in (texts.where("length(text) < 2000"), texts)]
+    assert sizes == [301, 901]
 
 
 def test_held_out_texts_are_likelier_than_under_the_base(spark, data_root):
