@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from skyvane.llm.native_text import let, words
 from skyvane.llm.tables import broadcast_if_small, corpus_table, stored
 
-#: Window positions that count (1) or are ignored (0).
-MASKS = ("11101011", "11010111")
+#: Window positions that count (1) or are ignored (0). However the words that a
+#: leak may lack are spread, one of these windows avoids them.
+MASKS = ("111011", "1100001011", "11010011")
+#: Items with fewer words have to occur as a whole.
 SPAN = 8
 #: A leak has a stretch of so many aligned words of which so many agree.
 STRETCH, AGREE = 13, 10
@@ -27,16 +29,21 @@ def tokens(text: Column) -> Column:
     return words(F.lower(text), SEPARATOR)
 
 
-def _seeds(text_words: Column) -> Column:
-    """One hash for each mask and window, in the order of the windows."""
-    kept = [[k for k, x in enumerate(mask) if x == "1"] for mask in MASKS]
+def _seeds(text_words: Column, masks: list[str]) -> Column:
+    """One hash for each mask and window, in the order of the windows; null
+    where a window would reach beyond the text."""
+    kept = [[k for k, x in enumerate(mask) if x == "1"] for mask in masks]
 
     def hashed(w: Column) -> Column:
-        windows = F.sequence(F.lit(0), F.size(w) - SPAN)
+        windows = F.sequence(F.lit(0), F.size(w) - 1)
         seeds = F.transform(
-            windows, lambda i: F.array(*[F.xxhash64(F.lit(n), *[w[i + k] for k in at]) for n, at in enumerate(kept)])
+            windows,
+            lambda i: F.array(*[
+                F.when(i + len(mask) <= F.size(w), F.xxhash64(F.lit(n), *[F.get(w, i + k) for k in at]))
+                for n, (mask, at) in enumerate(zip(masks, kept))
+            ]),
         )
-        return F.when(F.size(w) >= SPAN, F.flatten(seeds))
+        return F.when(F.size(w) > 0, F.flatten(seeds))
 
     return let(text_words, hashed)
 
@@ -69,24 +76,30 @@ def find_leaks(
     combination).
 
     ``text_key`` is ``xxhash64`` of the text; equal texts leak alike, whatever
-    their other columns hold. Items with fewer than eight words cannot be
-    found; null and empty texts on either side match nothing. An item of 8 to
-    12 words leaks when at least four fifths of its words agree.
+    their other columns hold. An item with fewer than eight words leaks when all
+    of them occur in a row, one of 8 to 12 words when at least four fifths agree.
+    Null and empty texts on either side match nothing.
     """
     items = stored(
-        benchmark.select(F.col(item).alias("item"), tokens(F.col(item_text)).alias("item_words")).where(F.size("item_words") >= SPAN),
+        benchmark.select(F.col(item).alias("item"), tokens(F.col(item_text)).alias("item_words")).where(F.size("item_words") > 0),
         "benchmark",
     )
+    n_words = F.size("item_words")
+    short = sorted(r.n for r in items.where(n_words < SPAN).select(n_words.alias("n")).distinct().collect())
+    masks = [*MASKS, *("1" * n for n in short)]
+    which = F.col("at") % len(masks)
+    whole = F.array_position(F.array(*map(F.lit, [0, *short])), n_words) + len(MASKS) - 2
     wanted = stored(
-        items.select("item", F.posexplode(_seeds(F.col("item_words"))).alias("at", "seed"))
-        .select("item", "seed", F.floor(F.col("at") / len(MASKS)).cast("int").alias("item_at")),
+        items.select("item", "item_words", F.posexplode(_seeds(F.col("item_words"), masks)).alias("at", "seed"))
+        .where(F.col("seed").isNotNull() & F.when(n_words < SPAN, which == whole).otherwise(which < len(MASKS)))
+        .select("item", "seed", F.floor(F.col("at") / len(masks)).cast("int").alias("item_at")),
         "seeds",
     )
     small = broadcast_if_small(wanted, wanted.count(), 32)
-    seeds = docs.select(*keep, F.xxhash64(text).alias("text_key"), F.posexplode(_seeds(tokens(F.col(text)))).alias("at", "seed"))
+    seeds = docs.select(*keep, F.xxhash64(text).alias("text_key"), F.posexplode(_seeds(tokens(F.col(text)), masks)).alias("at", "seed"))
     hits = (
         seeds.join(small, "seed")
-        .select(*keep, "text_key", "item", (F.floor(F.col("at") / len(MASKS)) - F.col("item_at")).cast("int").alias("shift"))
+        .select(*keep, "text_key", "item", (F.floor(F.col("at") / len(masks)) - F.col("item_at")).cast("int").alias("shift"))
         .distinct()
     )
     hits = stored(hits, "hits")
@@ -96,7 +109,7 @@ def find_leaks(
     texts = texts.join(broadcast_if_small(keys, hits.count(), 16), "text_key", "left_semi").dropDuplicates(["text_key"])
     texts = texts.select("text_key", tokens(F.col("_text")).alias("doc_words"))
     agreed = lined.join(texts, "text_key").withColumn("agreement", _longest_agreement(F.col("doc_words"), F.col("item_words"), F.col("shift")))
-    enough = F.when(F.size("item_words") < STRETCH, F.ceil(F.size("item_words") * 0.8)).otherwise(AGREE)
+    enough = F.when(n_words < SPAN, n_words).when(n_words < STRETCH, F.ceil(n_words * 0.8)).otherwise(AGREE)
     leaks = (
         agreed.where(F.col("agreement") >= enough).groupBy("text_key")
         .agg(F.sort_array(F.collect_set("item")).alias("items"), F.max("agreement").alias("agreement"))

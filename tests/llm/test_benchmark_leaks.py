@@ -1,5 +1,6 @@
 """Leaks planted in made-up documents, with and without replaced words."""
 
+import itertools
 import random
 
 from pyspark.sql import functions as F
@@ -35,6 +36,26 @@ def test_planted_passages_are_found_and_clean_texts_are_not(spark):
     assert len(got) == len(want) + 2
 
 
+def test_every_accepted_pattern_of_replaced_words_is_found(spark):
+    rows, want = [], set()
+    for size, lacking in ((13, 3), (12, 2), (11, 2), (10, 2), (9, 1), (8, 1)):
+        for gone in itertools.combinations(range(size), lacking):
+            rows.append((len(rows), " ".join(f"other{k}" if k in gone else f"item{size}x{k}" for k in range(size))))
+            want.add((rows[-1][0], size))
+    rows.append((-1, " ".join(f"other{k}" if k in (0, 4, 8, 12) else f"item13x{k}" for k in range(13))))
+    rows.append((-2, " ".join(f"other{k}" if k % 4 == 2 else f"long{k}" for k in range(60))))
+    bench = [(n, " ".join(f"item{n}x{k}" for k in range(n))) for n in range(8, 14)] + [(60, " ".join(f"long{k}" for k in range(60)))]
+    leaks = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(bench, "item_id long, text string"), keep=("doc_id",))
+    assert {(r.doc_id, i) for r in leaks.collect() for i in r["items"]} == want | {(-2, 60)}
+
+
+def test_short_items_are_found_as_a_whole(spark):
+    bench = [(1, "Lisbon"), (4, "what is the answer"), (7, "a b c d e f g")]
+    rows = [(0, "to lisbon."), (1, "So what is the answer?"), (2, "what is an answer"), (3, "x a b c d e f g"), (4, "a b c d e f"), (5, "What is the answer: Lisbon")]
+    leaks = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(bench, "item_id long, text string"), keep=("doc_id",))
+    assert {r.doc_id: r["items"] for r in leaks.collect()} == {0: [1], 1: [4], 3: [7], 5: [1, 4]}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_leaks(docs, spark.createDataFrame([(1, "a " * 30)], "item_id long, text string")).count() == 0
