@@ -1,7 +1,8 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 Strict patterns find the usual forms. A semi-Markov conditional random field
-adds spans in other forms, such as phone numbers without a country code. It
+adds spans in other forms, such as phone numbers without a country code, IPv6
+addresses and card numbers of 13 to 15 digits. It
 scores whole candidate spans (their shape, digit groups and the word before),
 and dynamic programming over spans of at most ``MAX_WORDS`` words chooses
 boundaries and types together. It is trained on lines made up from known forms
@@ -13,6 +14,7 @@ from __future__ import annotations
 import bisect
 import functools
 import hashlib
+import ipaddress
 import random
 import re
 from collections.abc import Iterator
@@ -26,8 +28,17 @@ from skyvane.llm.tables import corpus_table
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_WORDS = 5
-
-_HINT = re.compile(r"[0-9@]|[(\[]at[)\]]")
+#: Words with more characters are scored by the parts that could be personal data.
+MAX_CHARS = 80
+
+_HINT = re.compile(r"[0-9@]|::|[(\[]at[)\]]")
+_PART = re.compile(r"[A-Za-z0-9@.()\[\]:%+_-]+")
+_FORM = re.compile(
+    r"[A-Za-z0-9._%+-]{1,40}[(\[]at[)\]][A-Za-z0-9-]{1,40}(?:\.[A-Za-z0-9-]{1,40})+"
+    r"|(?:[0-9A-Fa-f]{1,4}:|::)[0-9A-Fa-f:]{2,}|\(?[0-9](?:[0-9().-]|\[\.\])*[0-9]"
+)
+#: First digits of card numbers by their length.
+_ISSUER = {13: r"4", 14: r"3[0689]", 15: r"3[47]|2131|1800"}
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9][0-9.]*")
@@ -79,6 +90,15 @@ def pattern_spans(text: str) -> list[Span]:
     return out
 
 
+def is_ipv6(span: str) -> bool:
+    """Whether this is an IPv6 address, perhaps with brackets, port or prefix."""
+    m = re.fullmatch(r"\[?([0-9A-Fa-f:.]+)(?:%\w+)?(?:\](?::[0-9]+)?|/[0-9]+)?", span) if span.count(":") > 1 else None
+    try:
+        return bool(m and re.search("[0-9]|:.*:.*:", m[1]) and ipaddress.IPv6Address(m[1]))
+    except ValueError:
+        return False
+
+
 _CUES = {
     "mail": 0, "email": 0, "e-mail": 0, "ip": 1, "host": 1, "card": 2, "visa": 2, "karte": 2, "tarjeta": 2, "carte": 2,
     "phone": 3, "tel": 3, "tel.": 3, "call": 3, "fax": 3, "mobile": 3, "telefon": 3,
@@ -99,8 +119,14 @@ def span_features(span: str, before: str) -> list[str]:
         out.append("address")
     if re.fullmatch(r"\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}", span.strip(".,;:")):
         out.append("national")
-    if 13 <= n <= 19 and luhn("".join(_DIGITS.findall(span))):
+    if 13 <= n <= 19 and luhn(digits := "".join(_DIGITS.findall(span))):
         out.append("checksum")
+        if n in _ISSUER and re.match(_ISSUER[n], digits) and re.fullmatch(r"[0-9]+([ -][0-9]+)*", body):
+            out.append("card")
+    if is_ipv6(span.strip(".,;()")) or is_ipv6(body):
+        out.append("ipv6")
+    if re.fullmatch(r"[0-9]{1,3}((\[\.\]|\(\.\))[0-9]{1,3}){3}", body):
+        out.append("brackets")
     return out
 
 
@@ -117,7 +143,7 @@ class SemiMarkovField:
             before = text[slice(*words[i - 1])] if i else ""
             for j in range(i + 1, min(i + MAX_WORDS, len(words)) + 1):
                 span = text[words[i][0] : words[j - 1][1]]
-                if len(span) <= 80 and _HINT.search(text[slice(*words[i])]) and _HINT.search(text[slice(*words[j - 1])]):
+                if len(span) <= MAX_CHARS and _HINT.search(text[slice(*words[i])]) and _HINT.search(text[slice(*words[j - 1])]):
                     out.append((i, j, span_features(span, before)))
         return out
 
@@ -175,23 +201,37 @@ class SemiMarkovField:
         return self
 
 
-def training_lines(count: int = 700, seed: int = 5) -> list[tuple[str, list[Span]]]:
+def training_lines(count: int = 1_400, seed: int = 5) -> list[tuple[str, list[Span]]]:
     """Made-up lines with personal data in forms the strict patterns miss, and
     with numbers that are none: versions, dates, prices, codes and hashes."""
     rng = random.Random(seed)
     d = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     w = lambda: "".join(rng.choice("abcdefghilmnoprstu") for _ in range(rng.randint(2, 9)))
     area = lambda: str(rng.randint(200, 999))
+    h = lambda: f"{rng.randrange(1 << 16):x}"
+
+    def card(*groups: int) -> str:
+        n = sum(groups)
+        start = rng.choice({13: ["4"], 14: ["30", "36", "38"], 15: ["34", "37"]}[n])
+        digits = start + d(n - 1 - len(start))
+        digits += next(x for x in "0123456789" if luhn(digits + x))
+        ends = [sum(groups[: k + 1]) for k in range(len(groups))]
+        return rng.choice(" -").join(digits[b - g : b] for g, b in zip(groups, ends))
+
     personal = [
         (0, lambda: f"{w()}.{w()}(at){w()}.com"), (0, lambda: f"{w()}{d(2)}[at]{w()}.org"), (0, lambda: f"{w()}(at){w()}.{w()}.net"),
         (3, lambda: f"({area()}) {d(3)}-{d(4)}"), (3, lambda: f"{area()}-{d(3)}-{d(4)}"), (3, lambda: f"{area()}.{d(3)}.{d(4)}"),
         (3, lambda: f"{area()} {d(3)} {d(4)}"),
+        (1, lambda: ":".join(h() for _ in range(8))), (1, lambda: f"{h()}:{h()}::{h()}"), (1, lambda: f"{h()}::{h()}:{h()}:{h()}"),
+        (1, lambda: "[.]".join(str(rng.randrange(256)) for _ in range(4))),
+        (2, lambda: card(rng.choice((13, 14, 15)))), (2, lambda: card(4, 6, 5)), (2, lambda: card(4, 6, 4)), (2, lambda: card(4, 3, 3, 3)),
     ]
     other = [
         lambda: f"{d(1)}.{d(1)}", lambda: f"{d(1)}.{d(1)}.{d(2)}", lambda: d(4), lambda: d(rng.randint(1, 9)), lambda: f"{d(4)}-{d(2)}-{d(2)}",
         lambda: f"{d(2)}/{d(2)}/{d(4)}", lambda: f"${d(3)}.{d(2)}", lambda: "AKIA" + w().upper() + d(3), lambda: f"{d(2)}:{d(2)}",
         lambda: f"password={w()}{d(3)}{w()}", lambda: f"{d(5)}{w()}{d(6)}{w()}{d(4)}", lambda: d(16), lambda: f"{d(3)}.{d(3)}.{d(3)}.{d(3)}",
-        lambda: f"@{w()}", lambda: f"{d(3)} {d(3)}", lambda: f"{d(4)} {d(4)}", lambda: f"{d(3)}-{d(2)}-{d(4)}",
+        lambda: d(rng.randint(13, 15)), lambda: "1" + d(12), lambda: f"{d(2)}:{d(2)}:{d(2)}", lambda: f"{w()}::{w()}{d(1)}",
+        lambda: f"{d(4)} {d(6)} {d(5)}", lambda: f"@{w()}", lambda: f"{d(3)} {d(3)}", lambda: f"{d(4)} {d(4)}", lambda: f"{d(3)}-{d(2)}-{d(4)}",
     ]
     out = []
     for _ in range(count):
@@ -213,6 +253,16 @@ def trained_field() -> SemiMarkovField:
     return SemiMarkovField().fit(training_lines())
 
 
+def _parts(text: str, a: int, b: int) -> Iterator[tuple[int, int]]:
+    """Parts of a long word that could be personal data."""
+    for part in _PART.finditer(text, a, b):
+        if len(part[0]) <= MAX_CHARS:
+            if _HINT.search(part[0]):
+                yield part.span()
+        else:
+            yield from (m.span() for m in _FORM.finditer(text, *part.span()) if len(m[0]) <= MAX_CHARS)
+
+
 def added_spans(text: str, known: list[Span], field: SemiMarkovField) -> list[Span]:
     """Spans of the field that touch no known span."""
     out: list[Span] = []
@@ -243,9 +293,15 @@ def added_spans(text: str, known: list[Span], field: SemiMarkovField) -> list[Sp
             start = text.rfind(" ", max(0, a - 20), max(a - 1, 0)) + 1
             if last <= start < a - 1 and not text[start].isspace():
                 words.append((start, a - 1))
-        if any(x < b and a < y for x, y in taken) if len(taken) < 50 else _touches(taken, a, b):
+        if b - a > MAX_CHARS:
+            close()
+            for x, y in _parts(text, a, b):
+                if not _touches(taken, x, y):
+                    words.append((x, y))
+                    close()
+        elif any(x < b and a < y for x, y in taken) if len(taken) < 50 else _touches(taken, a, b):
             close()
-        elif b - a <= 80:
+        else:
             words.append((a, b))
         last = b
     close()
