@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skyvane.llm.tables import corpus_table, stored
 from skyvane.llm.words import LOWER, text_slices
 
-#: Labelled rows, at most about this many, from which the classifier learns.
+#: Labelled texts, at most this many, from which the classifier learns.
 SAMPLE_ROWS = 5_000
 ROUNDS, TOLERANCE = 40, 1e-6
 #: Target shares of tokens by language.
@@ -60,11 +60,24 @@ class DomainClassifier:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+def sampled_texts(labelled: DataFrame, text: str, label: str, rows: int) -> DataFrame:
+    """At most ``rows`` distinct texts that are not empty, with their labels."""
+    known = labelled.where(F.length(text) > 0).select(F.xxhash64(text).alias("key"), text, label)
+    distinct = known.agg(F.approx_count_distinct("key", 0.02)).first()[0]
+    share = min(1.0, 1.2 * rows / max(distinct, 1))  # some more, as the count is not exact
+    picked = known.where(F.pmod("key", F.lit(1 << 40)) < int(share * (1 << 40)))
+    keys = picked.groupBy("key").agg(F.mode(label, True).alias(label)).orderBy("key").limit(rows)
+    texts = picked.select("key", text).dropDuplicates(["key"])
+    return texts.join(F.broadcast(keys), "key").select(text, label)
+
+
 def fit_domains(labelled: DataFrame, domains: list[str], text: str, label: str, rows: int = SAMPLE_ROWS) -> DomainClassifier:
-    """Learn from about ``rows`` labelled rows, chosen by a hash of the text."""
-    known = labelled.where(F.col(label).isin(domains)).select(text, label)
-    share = min(1.0, rows / max(known.count(), 1))
-    picked = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(share * (1 << 20)))
+    """Learn from at most ``rows`` distinct texts, chosen by a hash of the text.
+
+    Null and empty texts teach nothing. A text with several labels counts for
+    its most frequent one.
+    """
+    picked = sampled_texts(labelled.where(F.col(label).isin(domains)), text, label, rows)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,6 +18,15 @@ def test_language_shares_reach_their_targets(spark, data_root):
     assert (guess == known.lang).mean() > 0.97
 
 
+def test_sample_has_distinct_texts_within_its_bound(spark):
+    rows = [(None, "x")] * 3_000 + [("", "x")] * 500 + [("copied text", "y")] * 2_000 + [("copied text", "x")] + [(f"text {i}", "x") for i in range(2_000)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    some = [r.text for r in dm.sampled_texts(docs, "text", "lang", 500).collect()]
+    assert len(some) == len(set(some)) == 500 and None not in some and "" not in some
+    everything = {r.text: r.lang for r in dm.sampled_texts(docs, "text", "lang", 5_000).collect()}
+    assert len(everything) == 2_001 and everything["copied text"] == "y"
+
+
 def test_rates_stop_at_zero(spark):
     rows = [(i, "aaa " * 50, "x") for i in range(20)] + [(20 + i, "bbb " * 50, "y") for i in range(20)]
     rows += [(50, None, "x"), (51, "", None), (None, "b" * 70_000, "y"), (1, rows[1][1], "x")]
