@@ -13,7 +13,9 @@ any order. Files are numbered in the order of the documents.
 
 from __future__ import annotations
 
+import itertools
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -35,9 +37,9 @@ END = 1
 PART_BYTES = 64 << 20
 FILE_BYTES = 256 << 20
 #: Bytes of records handled at once.
-BLOCK = 4 << 20
-#: Characters of words whose ids a Python worker remembers.
-REMEMBERED = 16 << 20
+BLOCK = 1 << 20
+#: Pieces of words whose ids a Python worker remembers.
+REMEMBERED = 400_000
 #: File numbers set aside for each writing task.
 FILES_A_PART = 1 << 20
 
@@ -48,6 +50,12 @@ FILES = "number long, path string, records long, ids long"
 RECORDS = "number long, ids_before long, doc_id long, ids binary"
 
 
+#: Texts whose letters have one lower-case form and no parts to compose.
+_LATIN = re.compile(r"[\x00-\x7FÀ-ÖØ-öø-ÿ]*")
+_PIECE = re.compile(r"[a-zß-öø-ÿ]+|[^\t-\r a-zß-öø-ÿ][^\t-\r ]*")
+_WORD = re.compile(r"[^\t-\r ]+")
+
+
 def _byte_checksums() -> np.ndarray:
     """CRC-32C of each single byte, without the inversions at both ends."""
     crc = np.arange(256, dtype=np.uint32)
@@ -110,10 +118,11 @@ def masked_checksums(messages: list[bytes]) -> np.ndarray:
 
 
 class WordEncoder:
-    """Token ids under a vocabulary file that drops white space.
+    """Token ids under a vocabulary file that drops white space and case.
 
-    No token of such a vocabulary reaches from one word into the next, so each
-    word is encoded once by the library and its ids are remembered.
+    No token of such a vocabulary reaches from one word into the next, or beyond
+    the letters that a word begins with, so the library encodes each of these
+    pieces once and its ids are remembered.
     """
 
     def __init__(self, path: str):
@@ -122,20 +131,27 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tool = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tool.get_vocab_size() <= 1 << 16 else "<u4")
+        self.specials = [t.content for t in self.tool.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        self.size = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``kind``."""
-        if self.size > REMEMBERED:
-            self.known, self.size = {}, 0
-        known = self.known
-        split = [x.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for x in texts]
-        new = list(set().union(*split) - known.keys())
-        for word, found in zip(new, self.tool.encode_batch(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype=self.kind).tobytes()
-            self.size += len(word)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        cut = [self._pieces(x) for x in texts]
+        found = set().union(*cut)
+        if len(self.known) > REMEMBERED:  # keep what is in use
+            self.known = {piece: self.known[piece] for piece in found & self.known.keys()}
+        new = list(found - self.known.keys())
+        ids = [x.ids for x in self.tool.encode_batch_fast(new, add_special_tokens=False)]
+        data = np.fromiter(itertools.chain.from_iterable(ids), self.kind).tobytes()
+        ends = list(itertools.accumulate((len(x) * self.kind.itemsize for x in ids), initial=0))
+        self.known.update((piece, data[a:b]) for piece, a, b in zip(new, ends, ends[1:]))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+
+    def _pieces(self, text: str) -> list[str]:
+        lower = text.lower()
+        if _LATIN.fullmatch(text) and not any(s in lower for s in self.specials):
+            return _PIECE.findall(lower)
+        return _WORD.findall(text)
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -190,7 +206,7 @@ def write_token_records(docs: DataFrame, folder: str, vocabulary: str, end: int
     """Write the token ids of ``doc_id, text`` in ascending order of ids.
 
     Returns the list of files: ``number, path, records, ids``. ``vocabulary`` is
-    a tokenizers file that drops white space and that every executor can read;
+    a tokenizers file that drops white space and case, which every executor can read;
     ``end`` is an id put after each document. Null counts as an empty text. Rows
     without an id come first; repeated rows are all written. Texts are sorted
     before they are encoded, over ranges of ids that split large groups of

@@ -20,7 +20,7 @@ def path():
 
 def odd_texts():
     rng = random.Random(5)
-    parts = ["The", "tion", "'LL", "'s", " ", "  ", "\n", "\r\n", "\t", "é", "́", "ΑΣ", "日本", "🙂", "12", "--", "<|endoftext|>", "<|startof", "\x1c", "\x85", " ", "\xa0", "İ", ".", "\x00"]
+    parts = ["The", "tion", "'LL", "'s", " ", "  ", "\n", "\r\n", "\t", "é", "́", "ΑΣ", "日本", "🙂", "12", "--", "<|endoftext|>", "<|startof", "Σ,", "J̌", "ÀÉ", "ß", "_", "'S!", "\x1c", "\x85", " ", "\xa0", "İ", ".", "\x00"]
     return ["".join(rng.choice(parts) for _ in range(rng.randint(1, 15))) for _ in range(400)] + ["", " ", "a " * 30_000]
 
 
