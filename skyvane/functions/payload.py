@@ -24,9 +24,9 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 #: Spark's reader takes these quoted words for numbers; in a payload they are text.
 _QUOTED_NUMBER = r'"(timestamp|temp|humd|pres)"\s*:\s*"[+-]?(?:NaN|INF|Infinity)"'
 
-#: A device given as a JSON number with a fraction or exponent, which the reader would print anew.
+#: A device given as a JSON number with a fraction or exponent, or as -0, which the reader would print anew.
 _NUMBER_AS_DEVICE = (
-    r'"device"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=\s*[,}])'
+    r'"device"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0)(?=\s*[,}])'
 )
 
 _SHAPE_SCHEMA = T.StructType(
@@ -52,9 +52,13 @@ def parse_json(text: Column | str, schema: T.StructType = PAYLOAD_SCHEMA) -> Col
     text must be the first of two elements of an array with an end mark.
     """
     marked = T.StructType([*schema.fields, T.StructField("_end", T.IntegerType())])
-    both = F.from_json(_closed(text), T.ArrayType(marked), JSON_OPTIONS)
-    alone = (F.size(both) == 2) & (F.get(both, F.lit(1))["_end"] == 1)
-    return F.when(alone, F.get(both, F.lit(0)).dropFields("_end"))
+    parsed = F.from_json(_closed(text), T.ArrayType(marked), JSON_OPTIONS)
+
+    def alone(both: Column) -> Column:
+        whole = (F.size(both) == 2) & (F.get(both, F.lit(1))["_end"] == 1)
+        return F.when(whole, F.get(both, F.lit(0)).dropFields("_end"))
+
+    return F.get(F.transform(F.array(parsed), alone), F.lit(0))  # parses once
 
 
 def payload_text(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from skyvane.functions.ids import stable_window_id
 from skyvane.operators.replay import Replay
 from skyvane.plans.common import READINGS_SQL, records, windows_sql
 from skyvane.session import new_work_dir
-from skyvane.sources.sinks import SummaryTable, upsert_windows, write_side_table
+from skyvane.sources.sinks import SummaryTable, write_side_table
 
 
 def replay(spark: SparkSession, data_dir: str, delay_seconds: int = 10) -> Replay:
@@ -41,14 +41,13 @@ def late_reading_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_mode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, each window that gained a counted reading, with its means so far.
 
-    Each batch's rows are upserted under their stable window id into a keyed
-    summary table (a fresh Parquet table here, with the batch id as a column;
-    ``keyed_view`` of it is the current row per window); the written rows are
-    read back.
+    All batches are appended at once to a keyed summary table (a fresh Parquet
+    table here, with the batch id as a column; ``keyed_view`` of it is the
+    current row per window); the written rows are read back.
     """
     changes = replay(spark, data_dir).update_changes().withColumn("uuid", stable_window_id())
     sink = SummaryTable.parquet(new_work_dir(spark, "update-mode"))
-    upsert_windows(sink, changes)
+    sink.append(changes)
     return sink.read(spark).select("device", "temp", "humd", "pres", "period_start", "period_end", "batch_id")
 
 
@@ -72,16 +71,6 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir).delay_sweep()
 
 
-def telemetry_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final sink content of the bounded (update-mode) run, under stable ids.
-
-    Equal to what the bounded stream writes when its micro-batches follow the
-    archive's 10 s append-time batches.
-    """
-    means = replay(spark, data_dir).bounded_means()
-    return means.withColumn("uuid", stable_window_id())
-
-
 _BATCHED_SQL = (
     READINGS_SQL
     + """, batched AS (

@@ -7,6 +7,8 @@ everything present and stops.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +16,34 @@ from pyspark.sql import functions as F
 
 from skyvane.operators.dedupe import dedupe_positions
 from skyvane.operators.readings import classify_records
+from skyvane.operators.replay import Replay
 from skyvane.plans.common import PROGRESS, RECORDS, records, table
 from skyvane.schemas import MEASURES, RECORD_SCHEMA, SUMMARY_COLUMNS
 from skyvane.session import new_work_dir
+from skyvane.sources.archive_stream import ScheduledArchive, schedule_by_time, schedule_of_restart
 from skyvane.sources.sinks import SummaryTable, keyed_view
-from skyvane.streaming.pipeline import BOUNDED, SNAPSHOT, ArchiveSource, StreamSettings, run_to_end
-from skyvane.streaming.recovery import COMMITTED, REMAINING, REPLAYED, restart_stages, stage_files
+from skyvane.streaming.pipeline import (
+    BOUNDED,
+    SNAPSHOT,
+    ArchiveSource,
+    StreamSettings,
+    late_windows,
+    run_through,
+    run_to_end,
+)
+from skyvane.streaming.progress import ProgressLog, logged_to, read_log
+from skyvane.streaming.relay import start_relay
 from skyvane.streaming.writers import BatchWrite, snapshot_writer
 
 
+log = logging.getLogger("skyvane.plans")
+
+#: Append time that one micro-batch of a replayed archive covers.
+STEP_SECONDS = 12 * 3600
+#: Micro-batches follow each other without a pause while an archive is replayed.
+NO_PAUSE = {"processingTime": "0 seconds"}
+
+
 def archive_path(data_dir: str) -> str:
     """Path of the topic archive in a data folder."""
     return f"{data_dir.rstrip('/')}/{RECORDS}.parquet"
@@ -54,15 +75,17 @@ def telemetry_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_snapshot(spark, settings.sink)
 
 
-def snapshot_stream_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_stream_file_sink(spark: SparkSession, data_dir: str, step_seconds: int = STEP_SECONDS) -> DataFrame:
     """The snapshot stream into a Parquet folder partitioned by batch id.
 
-    Snapshots are labelled with the 10 s trigger interval of the latest
-    record they include, so the last one carries the archive's last batch.
+    The archive is read in steps of append time. Each step's snapshot holds the
+    means of all records so far and is stored under the last 10 s trigger
+    interval that it includes, so the last one carries the archive's last batch.
     """
     settings = snapshot_settings(spark, archive_path(data_dir), "snapshot-file-sink")
-    settings.snapshot_ids = "trigger"
-    run_to_end(spark, settings)
+    settings.source = ScheduledArchive(archive_path(data_dir), schedule_by_time(records(spark, data_dir), step_seconds))
+    settings.trigger = NO_PAUSE
+    run_through(spark, settings)
     return last_snapshot(spark, settings.sink, with_batch_id=True)
 
 
@@ -106,23 +129,17 @@ def snapshots_past_failures(
 def restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the stopped run of the offset log and finish it.
 
-    The first run reads what the committed batches read and leaves its state
-    in the checkpoint; the restart re-runs the uncommitted batch's planned
-    range, then continues with the remaining records. The last snapshot
-    equals the batch means over all records.
+    The first run reads the archive up to the offsets that the log has committed
+    and leaves them, with its state, in the checkpoint. The restart goes on from
+    there: first the planned range of the uncommitted batch, then the remaining
+    records. The last snapshot equals the batch means over all records.
     """
-    work = new_work_dir(spark, "restart")
-    feed = f"{work}/feed"
-    stages = restart_stages(records(spark, data_dir), table(spark, data_dir, PROGRESS))
-    settings = StreamSettings(
-        source=ArchiveSource(feed),
-        sink=SummaryTable.parquet(f"{work}/sink", partition_by=("batch_id",)),
-        preset=SNAPSHOT,
-        checkpoint=f"{work}/checkpoint",
-    )
-    for stage in (COMMITTED, REPLAYED, REMAINING):
-        stage_files(stages, feed, stage)
-        run_to_end(spark, settings)
+    schedule = schedule_of_restart(records(spark, data_dir), table(spark, data_dir, PROGRESS))
+    settings = snapshot_settings(spark, archive_path(data_dir), "restart")
+    settings.trigger = NO_PAUSE
+    for positions in (schedule[:1], schedule):
+        settings.source = ScheduledArchive(archive_path(data_dir), positions)
+        run_through(spark, settings)
     return last_snapshot(spark, settings.sink).drop("uuid")
 
 
@@ -159,19 +176,83 @@ def topic_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/readings")
 
 
+def bounded_settings(spark: SparkSession, data_dir: str, name: str, step_seconds: int = STEP_SECONDS) -> StreamSettings:
+    """Bounded-preset settings that replay an archive step by step, with fresh
+    sink and checkpoint folders and the state in RocksDB."""
+    work = new_work_dir(spark, name)
+    return StreamSettings(
+        source=ScheduledArchive(archive_path(data_dir), schedule_by_time(records(spark, data_dir), step_seconds)),
+        sink=SummaryTable.parquet(f"{work}/sink", partition_by=("batch_id",)),
+        preset=BOUNDED,
+        checkpoint=f"{work}/checkpoint",
+        trigger=NO_PAUSE,
+        state_store="rocksdb",
+    )
+
+
+def telemetry_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bounded run over the archive: late readings dropped, one row a window.
+
+    Each 10 s interval of append time has its own watermark, 10 s behind the
+    greatest event time before it; readings behind it are counted and dropped.
+    Every micro-batch upserts its changed windows under their stable ids.
+    """
+    settings = bounded_settings(spark, data_dir, "bounded-stream")
+    settings.interval_marks = Replay(records(spark, data_dir)).marks_table
+    query = run_through(spark, settings)
+    log.info("dropped %s late pairs of a reading and a window", late_windows(query))
+    return keyed_view(settings.sink.read(spark)).select(*SUMMARY_COLUMNS, "uuid")
+
+
 def telemetry_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job with the bounded preset: archive in, keyed summary table out.
 
-    One available-now run upserts each micro-batch's changed windows under
-    their stable ids; the keyed view of the sink is returned.
+    The archive arrives as one backlog, so nothing is late for its windows. The
+    run upserts the windows under their stable ids; the keyed view of the sink is
+    returned.
     """
-    work = new_work_dir(spark, "pipeline")
-    sink = SummaryTable.parquet(f"{work}/sink", partition_by=("batch_id",))
-    settings = StreamSettings(
-        source=ArchiveSource(archive_path(data_dir)),
-        sink=sink,
-        preset=BOUNDED,
-        checkpoint=f"{work}/checkpoint",
-    )
-    run_to_end(spark, settings)
-    return keyed_view(sink.read(spark)).select(*SUMMARY_COLUMNS, "uuid")
+    settings = bounded_settings(spark, data_dir, "pipeline")
+    settings.source.schedule = settings.source.schedule[-1:]
+    run_through(spark, settings)
+    return keyed_view(settings.sink.read(spark)).select(*SUMMARY_COLUMNS, "uuid")
+
+
+def interval_stream_log(
+    spark: SparkSession, data_dir: str, interval: str = "10 seconds", step_seconds: int = 48 * 3600
+) -> DataFrame:
+    """The snapshot stream on its interval trigger, and the log of its micro-batches.
+
+    A micro-batch is due every ``interval`` and reads ``step_seconds`` of append
+    time. A failed write is logged and the stream goes on.
+    """
+    settings = snapshot_settings(spark, archive_path(data_dir), "interval-stream")
+    settings.source = ScheduledArchive(archive_path(data_dir), schedule_by_time(records(spark, data_dir), step_seconds))
+    settings.trigger = {"processingTime": interval}
+    path = new_work_dir(spark, "progress")
+    run_logged(spark, settings, path)
+    return read_log(spark, path)
+
+
+def run_logged(spark: SparkSession, settings: StreamSettings, path: str) -> None:
+    """Run a stream through all records present and log its micro-batches to a table."""
+    settings.query_name = settings.query_name or f"telemetry-{uuid.uuid4().hex}"
+    with logged_to(ProgressLog(spark, path, settings.query_name, settings.write_log)) as progress:
+        for report in run_through(spark, settings).recentProgress:  # those that the listener has not seen yet
+            progress.store(report)
+
+
+def live_topic_relay(spark: SparkSession, data_dir: str, step_seconds: int = STEP_SECONDS) -> DataFrame:
+    """The archive relayed as a stream, and all records that it publishes.
+
+    The job is stopped half-way and started again on its checkpoint.
+    """
+    work = new_work_dir(spark, "relay")
+    schedule = schedule_by_time(records(spark, data_dir), step_seconds)
+    for positions in (schedule[: len(schedule) // 2], schedule):
+        stream = ScheduledArchive(archive_path(data_dir), positions).read_stream(spark)
+        query = start_relay(stream, f"{work}/checkpoint", f"{work}/published", trigger=NO_PAUSE)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return spark.read.parquet(f"{work}/published").select("partition", "offset", "topic", "value", "reason")

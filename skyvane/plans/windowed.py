@@ -75,6 +75,10 @@ def stable_window_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry_batch_means(spark, data_dir).withColumn("uuid", stable_window_id())
 
 
+#: The cast to a double also reads forms that JSON doesn't know, such as 1d.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
 def events_readings(events: DataFrame) -> DataFrame:
     """Stand-in readings from the shared events table.
 
@@ -90,7 +94,8 @@ def events_readings(events: DataFrame) -> DataFrame:
         + F.minute(ts) * 60
         + F.second(ts)
     )
-    humd = F.get_json_object("props", "$.k").try_cast("double")
+    k = F.get_json_object("props", "$.k")
+    humd = F.when(k.rlike(JSON_NUMBER), k.try_cast("double"))
     return events.where(ts.isNotNull()).select(
         F.timestamp_seconds(seconds).alias("event_time"),
         F.col("event_type").alias("device"),

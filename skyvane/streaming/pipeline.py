@@ -26,16 +26,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pyspark.sql import functions as F
 
+from skyvane.operators.joins import SmallTable
 from skyvane.operators.offsets import trigger_batch_id
-from skyvane.operators.readings import timed_readings
-from skyvane.operators.windows import summary_columns, window_means
+from skyvane.operators.readings import drop_untimed, readings, timed_readings
+from skyvane.operators.windows import assign_windows, measure_aggs, summary_columns, window_means
+from skyvane.sources.archive_stream import ScheduledArchive
 from skyvane.sources.sinks import SummaryTable
 from skyvane.sources.topic import KafkaSource, stream_table_file
 from skyvane.streaming.writers import (
-    TRIGGER_COLUMN,
     BatchWrite,
     WriteLog,
     guarded,
+    position_label,
     snapshot_writer,
     upsert_writer,
 )
@@ -58,6 +60,10 @@ CLUSTER_TRIGGER = {"processingTime": "60 seconds"}
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Names of counts in a query's progress: records read and those with a time,
+#: windows of the result, and (reading, window) pairs dropped as late.
+READ, SUMMARIES, LATE_WINDOWS = "read", "summaries", "late_windows"
+
 SNAPSHOT = Preset("snapshot", "complete", "time", "log", False)
 BOUNDED = Preset("bounded", "update", "stable", "raise", True)
 PRESETS = {p.name: p for p in (SNAPSHOT, BOUNDED)}
@@ -84,7 +90,7 @@ class StreamSettings:
     finite catch-up run.
     """
 
-    source: KafkaSource | ArchiveSource
+    source: KafkaSource | ArchiveSource | ScheduledArchive
     sink: SummaryTable
     preset: Preset = BOUNDED
     checkpoint: str | None = None
@@ -96,10 +102,9 @@ class StreamSettings:
     write_log: WriteLog = field(default_factory=WriteLog)
     #: A batch write to use instead of the preset's writer for ``sink``.
     write: BatchWrite | None = None
-    #: Label snapshots by Spark's micro-batch id ('epoch') or, when replaying an
-    #: archive, by the trigger interval of the latest record seen ('trigger').
-    snapshot_ids: str = "epoch"
-    trigger_interval_seconds: int = 10
+    #: Watermarks of an archive's own trigger intervals (``batch_id``,
+    #: ``watermark``), by which a replay decides what came too late.
+    interval_marks: SmallTable | None = None
     #: Shuffle partitions of the stateful aggregation. A checkpoint fixes the
     #: number at the first start, so size it for the largest expected state.
     shuffle_partitions: int | None = None
@@ -108,19 +113,34 @@ class StreamSettings:
 
 
 def summary_stream(records: DataFrame, settings: StreamSettings) -> DataFrame:
-    """Records to per-device window means, with the event-time watermark.
-
-    With trigger-labelled snapshots each window also carries ``_trigger``, the
-    latest trigger interval among its records.
+    """Records to per-device window means, with the event-time watermark."""
+    if settings.interval_marks is not None:
+        return replayed_summaries(records, settings)
+    read = readings(records).observe(READ, F.count("*").alias("records"), F.count("event_time").alias("timed"))
+    timed = drop_untimed(read).withWatermark("event_time", settings.watermark)
+    means = summary_columns(window_means(timed, settings.size, settings.slide))
+    return means.observe(SUMMARIES, F.count("*").alias("windows"))
+
+
+def replayed_summaries(records: DataFrame, settings: StreamSettings) -> DataFrame:
+    """Window means of a replayed archive that drop what the live run dropped.
+
+    A micro-batch of a replay holds many trigger intervals. Whether a reading
+    came too late for a window is therefore decided by the watermark of its own
+    interval, and the dropped pairs are counted (``late_windows`` in the query's
+    progress). The stream's watermark stands on the window end, so it only
+    removes finished windows from the state: it stays behind every interval's
+    watermark by being delayed by the window's length on top.
     """
-    if settings.snapshot_ids == "trigger":
-        readings = timed_readings(records, keep=("partition", "offset", "append_time"))
-        extra = [F.max(trigger_batch_id("append_time", settings.trigger_interval_seconds)).alias(TRIGGER_COLUMN)]
-        watermarked = readings.withWatermark("event_time", settings.watermark)
-        means = window_means(watermarked, settings.size, settings.slide, extra_aggs=extra)
-        return summary_columns(means, TRIGGER_COLUMN)
-    readings = timed_readings(records).withWatermark("event_time", settings.watermark)
-    return summary_columns(window_means(readings, settings.size, settings.slide))
+    timed = timed_readings(records, keep=("append_time",)).withColumn("batch_id", trigger_batch_id("append_time"))
+    pairs = settings.interval_marks.join_to(
+        assign_windows(timed, settings.size, settings.slide), "batch_id", "left", columns=["batch_id", "watermark"]
+    )
+    late = F.coalesce(F.col("period_end") <= F.col("watermark"), F.lit(False))
+    counted = pairs.withColumn("late", late).observe(LATE_WINDOWS, F.count_if("late").alias("dropped")).where("not late")
+    behind = f"{settings.watermark} {settings.size}"  # interval texts add up
+    means = counted.withWatermark("period_end", behind).groupBy("device", "period_start", "period_end")
+    return summary_columns(means.agg(*measure_aggs()))
 
 
 @contextmanager
@@ -151,7 +171,8 @@ def start_telemetry_stream(spark: SparkSession, settings: StreamSettings) -> Str
     if settings.write is not None:
         base = settings.write
     elif preset.ids == "time":
-        base = snapshot_writer(settings.sink)
+        replayed = isinstance(settings.source, ScheduledArchive) and settings.checkpoint
+        base = snapshot_writer(settings.sink, position_label(settings.checkpoint) if replayed else None)
     else:
         base = upsert_writer(settings.sink)
     write = guarded(base, preset.on_write_error, settings.write_log)
@@ -178,6 +199,26 @@ def run_to_end(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
     return q
 
 
+def run_through(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
+    """Run micro-batches at the set interval until all records present are read.
+
+    An available-now run takes a scheduled archive's next position for its end;
+    this run takes one position after the other.
+    """
+    q = start_telemetry_stream(spark, settings)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    return q
+
+
+def late_windows(query: StreamingQuery) -> int:
+    """The (reading, window) pairs that a replay dropped, over its recent batches."""
+    metrics = [p.observedMetrics.get(LATE_WINDOWS) for p in query.recentProgress]
+    return sum(m["dropped"] for m in metrics if m)
+
+
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Window rows the query's aggregation dropped as late, over its recent batches."""
     total = 0

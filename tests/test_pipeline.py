@@ -23,7 +23,6 @@ from skyvane.streaming.pipeline import (
     run_to_end,
     start_telemetry_stream,
 )
-from skyvane.streaming.recovery import restart_stages
 from skyvane.streaming.writers import snapshot_writer
 from streamfeed import write_batches
 
@@ -147,17 +146,6 @@ def test_bounded_stream_sink_equals_replay_model(spark, scratch):
     assert_same_rows(stored.collect(), model.collect())
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_restart_stages_cover_every_record_once(spark, data_root, scale):
-    from skyvane.plans.common import records, table
-
-    recs = records(spark, f"{data_root}/{scale}")
-    stages = restart_stages(recs, table(spark, f"{data_root}/{scale}", "stream_progress"))
-    assert stages.count() == recs.count()
-    counts = {r.stage: r["count"] for r in stages.groupBy("stage").count().collect()}
-    assert counts.get(0, 0) > 0 and counts.get(2, 0) > 0
-
-
 def test_file_sink_snapshot_is_labelled_with_the_last_trigger_batch(spark, data_root):
     from skyvane.plans.streams import snapshot_stream_file_sink
     from skyvane.plans.topic import trigger_batches
