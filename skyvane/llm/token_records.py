@@ -26,10 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyvane.llm.files import make_folder, open_store
 from skyvane.llm.tables import broadcast_if_small, corpus_table, stored, text_bytes
 from skyvane.operators.scan import running
 from skyvane.session import new_work_dir
+from skyvane.sources.files import make_folder, open_store
 
 VOCABULARY = "word_bpe_49k.json"
 END = 1

@@ -5,8 +5,7 @@ read from its start. The normaliser inflates such a file once, as a stream,
 writes every record as a gzip member of its own and adds an index with the
 offset and length of each member. Readers can then fetch single records.
 
-Files are reached through ``pyarrow.fs``, so the folder can be any address that
-it knows and all machines share. A lost task leaves a file that no later step
+The folder can be any that all machines share (see ``sources.files``). A lost task leaves a file that no later step
 reads; each step works from the list of finished files of the step before.
 """
 
@@ -20,12 +19,12 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvane.llm.tables import broadcast_if_small, corpus_table, stored
 from skyvane.session import new_work_dir
+from skyvane.sources.files import make_folder, open_store
 
 #: Payload bytes after which a new archive begins.
 ARCHIVE_BYTES = 64 << 20
@@ -37,10 +36,6 @@ FILES = "path string, records long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if ":/" in path else f"file://{path}")
-
-
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None = None, revisit: bool = False) -> bytes:
     """One WARC record; a revisit keeps the HTTP headers and leaves out the payload."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -133,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
             for page_id, url, html, target in zip(*(c.to_pylist() for c in batch.columns)):
                 if out is None:
                     path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-                    system, place = _open(path)
+                    system, place = open_store(path)
                     out, tool, size, count = system.open_output_stream(place, compression=None), zlib.compressobj(LEVEL, wbits=GZIP), 0, 0
                 payload = html.encode("utf-8")
                 out.write(tool.compress(record(page_id, url, payload, target, target is not None and page_id != target)))
@@ -148,15 +143,10 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
             out.close()
             yield _listed([(path, count)])
 
-    _make_folder(folder)
+    make_folder(folder)
     return stored(typed.select("page_id", "url", "html", "target").mapInArrow(write, FILES), "archives")
 
 
-def _make_folder(folder: str) -> None:
-    system, place = _open(folder)
-    system.create_dir(place, recursive=True)
-
-
 def _each_file(files: DataFrame) -> DataFrame:
     """The list with one file for each task."""
     return files.repartition(max(1, files.count()))
@@ -172,8 +162,8 @@ def normalise_archives(files: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for source in batch.column(0).to_pylist():
                 path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-                system, place = _open(path)
-                origin, start = _open(source)
+                system, place = open_store(path)
+                origin, start = open_store(source)
                 at = count = 0
                 with (
                     origin.open_input_stream(start, compression=None) as old,
@@ -188,7 +178,7 @@ def normalise_archives(files: DataFrame, folder: str) -> DataFrame:
                         at, count = at + len(member), count + 1
                 yield _listed([(path, count)])
 
-    _make_folder(folder)
+    make_folder(folder)
     return stored(_each_file(files).mapInArrow(rewrite, FILES), "normalised")
 
 
@@ -198,7 +188,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                system, place = _open(path)
+                system, place = open_store(path)
                 with system.open_input_stream(place + ".idx", compression=None) as f:
                     entries = [json.loads(x) for x in f.read().splitlines()]
                 with system.open_input_file(place) as f:
