@@ -80,6 +80,7 @@ def settings_from(args: argparse.Namespace) -> StreamSettings:
         slide=args.slide,
         shuffle_partitions=args.shuffle_partitions,
         state_store=None if args.state_store == "default" else args.state_store,
+        idle_batches=not args.late_path,
     )
 
 

@@ -75,6 +75,32 @@ def window_means(
     return window_bounds(agg)
 
 
+def pane_means(
+    df: DataFrame, size_seconds: int, slide_seconds: int, measures: Sequence[str] = MEASURES, time_col: str = "event_time"
+) -> DataFrame:
+    """The means of ``window_means`` for windows much longer than their slide.
+
+    Readings are first summed per device and pane of one slide. Only these sums
+    are copied into the windows that hold the pane, so a reading moves once,
+    however many windows it counts for. The size must be a multiple of the slide.
+    """
+    if size_seconds % slide_seconds:
+        raise ValueError("the window size must be a multiple of the slide")
+    parts = [agg(m).alias(f"{name}_{m}") for m in measures for name, agg in (("sum", F.sum), ("n", F.count))]
+    pane = F.window(time_col, f"{slide_seconds} seconds")
+    panes = df.where(F.col(time_col).isNotNull()).groupBy("device", pane.alias("pane")).agg(*parts)
+    start = F.unix_seconds("pane.start")
+    first = start - (size_seconds - slide_seconds)
+    copies = panes.withColumn("start", F.explode(F.sequence(first, start, F.lit(slide_seconds))))
+    means = [(F.sum(f"sum_{m}") / F.nullif(F.sum(f"n_{m}"), F.lit(0))).alias(m) for m in measures]
+    return copies.groupBy("device", "start").agg(*means).select(
+        "device",
+        *measures,
+        F.timestamp_seconds("start").alias("period_start"),
+        F.timestamp_seconds(F.col("start") + size_seconds).alias("period_end"),
+    )
+
+
 def summary_columns(df: DataFrame, *extra: str) -> DataFrame:
     """Fix the summary column order: device, means, window bounds, extras."""
     return df.select("device", *MEASURES, "period_start", "period_end", *extra)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from skyvane.streaming.pipeline import (
 )
 from skyvane.streaming.progress import ProgressLog, logged_to, read_log
 from skyvane.streaming.relay import start_relay
+from skyvane.streaming.state import state_snapshot
 from skyvane.streaming.writers import BatchWrite, snapshot_writer
 
 
@@ -71,7 +73,9 @@ def snapshot_settings(spark: SparkSession, source_path: str, name: str) -> Strea
 def telemetry_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot stream over the archive; returns its last complete snapshot."""
     settings = snapshot_settings(spark, archive_path(data_dir), "snapshot-stream")
-    run_to_end(spark, settings)
+    settings.source = ScheduledArchive(archive_path(data_dir), schedule_by_time(records(spark, data_dir), 2 * STEP_SECONDS))
+    settings.trigger = NO_PAUSE
+    run_through(spark, settings)
     return last_snapshot(spark, settings.sink)
 
 
@@ -217,6 +221,22 @@ def telemetry_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_view(settings.sink.read(spark)).select(*SUMMARY_COLUMNS, "uuid")
 
 
+def snapshots_from_state(spark: SparkSession, data_dir: str, step_seconds: int = STEP_SECONDS) -> DataFrame:
+    """All means as they stood after each step of the archive, read from the state.
+
+    The stream writes changed windows only. ``batch_id`` is the last 10 s trigger
+    interval of the step.
+    """
+    settings = bounded_settings(spark, data_dir, "state-snapshots", step_seconds)
+    settings.watermark = None
+    run_through(spark, settings)
+    steps = [
+        state_snapshot(spark, settings.checkpoint, n).withColumn("batch_id", F.lit(position["label"]).cast("long"))
+        for n, position in enumerate(settings.source.schedule)
+    ]
+    return reduce(DataFrame.unionByName, steps)
+
+
 def interval_stream_log(
     spark: SparkSession, data_dir: str, interval: str = "10 seconds", step_seconds: int = 48 * 3600
 ) -> DataFrame:

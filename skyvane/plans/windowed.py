@@ -14,6 +14,7 @@ from skyvane.functions.ids import stable_window_id, time_uuid
 
 from skyvane.operators.dedupe import drop_resent
 from skyvane.operators.windows import (
+    pane_means,
     assign_windows,
     device_means,
     summary_columns,
@@ -58,6 +59,11 @@ def device_measure_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_means(timed(spark, data_dir)).select("device", "readings", "temp", "humd", "pres")
 
 
+def rolling_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means of the last hour for each device, renewed every minute."""
+    return pane_means(timed(spark, data_dir), 3600, 60)
+
+
 def deduped_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-window means counting each distinct payload once."""
     distinct = drop_resent(records(spark, data_dir))
@@ -112,6 +118,12 @@ def events_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _MEANS = 'avg("temp") AS "temp", avg(humd) AS humd, avg(pres) AS pres'
 
+#: Reference SQL (DuckDB): one-hour means that start every minute.
+ROLLING_HOUR_MEANS_SQL = (
+    READINGS_SQL + windows_sql(3600, 60) + f"""
+SELECT device, {_MEANS}, period_start, period_end FROM windowed GROUP BY device, period_start, period_end"""
+)
+
 #: Reference SQL (DuckDB): per-device means over 10 s windows sliding 5 s.
 TELEMETRY_BATCH_MEANS_SQL = (
     READINGS_SQL

@@ -33,3 +33,10 @@ def make_folder(path: str) -> None:
     """Create a folder and the folders above it."""
     system, place = open_store(path)
     system.create_dir(place, recursive=True)
+
+
+def remove_folder(path: str) -> None:
+    """Remove a folder that the caller made in this run, if it is there."""
+    system, place = open_store(path)
+    if system.get_file_info(place).type == fs.FileType.Directory:
+        system.delete_dir(place)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyvane.operators.readings import timed_readings
 from skyvane.operators.windows import assign_windows
+from skyvane.session import session_settings
 from skyvane.sources.sinks import SummaryTable
 
 
@@ -77,10 +78,16 @@ class LateDataTables:
 def start_late_data_stream(
     records: DataFrame, tables: LateDataTables, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Run the late-data side output over a stream of topic records."""
+    """Run the late-data side output over a stream of topic records.
+
+    Spark judges late rows by the previous micro-batch, with or without records.
+    So that both queries count the same batches, neither may run idle ones: start
+    the telemetry stream with ``idle_batches`` off.
+    """
     writer = (
         records.writeStream.foreachBatch(tables.write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
     )
-    return writer.start()
+    with session_settings(records.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return writer.start()

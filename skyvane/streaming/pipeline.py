@@ -17,8 +17,6 @@ The caller owns the session and waits on (or stops) the returned query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +28,7 @@ from skyvane.operators.joins import SmallTable
 from skyvane.operators.offsets import trigger_batch_id
 from skyvane.operators.readings import drop_untimed, readings, timed_readings
 from skyvane.operators.windows import assign_windows, measure_aggs, summary_columns, window_means
+from skyvane.session import session_settings
 from skyvane.sources.archive_stream import ScheduledArchive
 from skyvane.sources.sinks import SummaryTable
 from skyvane.sources.topic import KafkaSource, stream_table_file
@@ -58,6 +57,7 @@ class Preset:
 LOCAL_TRIGGER = {"processingTime": "10 seconds"}
 CLUSTER_TRIGGER = {"processingTime": "60 seconds"}
 
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 #: Names of counts in a query's progress: records read and those with a time,
@@ -95,13 +95,16 @@ class StreamSettings:
     preset: Preset = BOUNDED
     checkpoint: str | None = None
     trigger: dict = field(default_factory=lambda: dict(LOCAL_TRIGGER))
-    watermark: str = "10 seconds"
+    #: None keeps every window in the state and drops nothing.
+    watermark: str | None = "10 seconds"
     size: str = "10 seconds"
     slide: str = "5 seconds"
     query_name: str | None = None
     write_log: WriteLog = field(default_factory=WriteLog)
     #: A batch write to use instead of the preset's writer for ``sink``.
     write: BatchWrite | None = None
+    #: Batches of a keyed Parquet sink that are merged into one folder.
+    merge_every: int = 10
     #: Watermarks of an archive's own trigger intervals (``batch_id``,
     #: ``watermark``), by which a replay decides what came too late.
     interval_marks: SmallTable | None = None
@@ -110,6 +113,9 @@ class StreamSettings:
     shuffle_partitions: int | None = None
     #: 'rocksdb' keeps aggregation state off the JVM heap (large state).
     state_store: str | None = None
+    #: Whether Spark also runs micro-batches without records to move the
+    #: watermark. A late-data stream beside this one counts on having none.
+    idle_batches: bool = True
 
 
 def summary_stream(records: DataFrame, settings: StreamSettings) -> DataFrame:
@@ -117,7 +123,9 @@ def summary_stream(records: DataFrame, settings: StreamSettings) -> DataFrame:
     if settings.interval_marks is not None:
         return replayed_summaries(records, settings)
     read = readings(records).observe(READ, F.count("*").alias("records"), F.count("event_time").alias("timed"))
-    timed = drop_untimed(read).withWatermark("event_time", settings.watermark)
+    timed = drop_untimed(read)
+    if settings.watermark:
+        timed = timed.withWatermark("event_time", settings.watermark)
     means = summary_columns(window_means(timed, settings.size, settings.slide))
     return means.observe(SUMMARIES, F.count("*").alias("windows"))
 
@@ -143,19 +151,6 @@ def replayed_summaries(records: DataFrame, settings: StreamSettings) -> DataFram
     return summary_columns(means.agg(*measure_aggs()))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Session settings for one step; a started query keeps them, the session does not."""
-    before = {k: spark.conf.get(k, None) for k in values}
-    for k, v in values.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-
-
 def start_telemetry_stream(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
     """Start the configured telemetry stream and return the running query.
 
@@ -174,7 +169,7 @@ def start_telemetry_stream(spark: SparkSession, settings: StreamSettings) -> Str
         replayed = isinstance(settings.source, ScheduledArchive) and settings.checkpoint
         base = snapshot_writer(settings.sink, position_label(settings.checkpoint) if replayed else None)
     else:
-        base = upsert_writer(settings.sink)
+        base = upsert_writer(settings.sink, settings.merge_every)
     write = guarded(base, preset.on_write_error, settings.write_log)
     writer = summary.writeStream.outputMode(preset.output_mode).foreachBatch(write).trigger(**settings.trigger)
     if settings.checkpoint:
@@ -183,6 +178,7 @@ def start_telemetry_stream(spark: SparkSession, settings: StreamSettings) -> Str
         writer = writer.queryName(settings.query_name)
     wanted = {
         "spark.sql.shuffle.partitions": str(settings.shuffle_partitions) if settings.shuffle_partitions else None,
+        IDLE_BATCHES: None if settings.idle_batches else "false",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER if settings.state_store == "rocksdb" else None,
     }
     with session_settings(spark, {k: v for k, v in wanted.items() if v}):

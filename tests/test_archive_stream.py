@@ -22,6 +22,7 @@ from skyvane.sources.files import open_store
 from skyvane.sources.sinks import SummaryTable, keyed_view
 from skyvane.streaming.pipeline import SNAPSHOT, StreamSettings, late_windows, run_through
 from skyvane.streaming.progress import read_log
+from skyvane.streaming.writers import upsert_writer
 from streamfeed import write_batches
 
 
@@ -87,6 +88,34 @@ def test_each_snapshot_holds_the_means_up_to_its_batch(spark, data_root, scratch
         assert_same_rows(stored.collect(), summary_columns(window_means(timed_readings(so_far))).collect())
 
 
+def test_state_holds_the_snapshot_of_each_batch(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    out = streams.snapshots_from_state(spark, folder, 12 * 3600).collect()
+    labels = sorted({r.batch_id for r in out})
+    assert len(labels) > 3
+    for label in labels:
+        so_far = records(spark, folder).where(trigger_batch_id("timestamp") <= label)
+        stored = [tuple(r)[:-1] for r in out if r.batch_id == label]
+        assert_same_rows(stored, summary_columns(window_means(timed_readings(so_far))).collect())
+
+
+def test_keyed_sink_merges_its_batches(spark, scratch):
+    write_batches(f"{scratch}/in", [[(1, 10), (6, 20)], [(60, 30)]])
+    means = summary_columns(window_means(timed_readings(spark.read.parquet(f"{scratch}/in")))).cache()
+    sink = SummaryTable.parquet(f"{scratch}/sink", partition_by=("batch_id",))
+    write, last = upsert_writer(sink, 3), {}
+    for batch_id in range(28):
+        if batch_id == 20:
+            write = upsert_writer(sink, 3)  # a restarted job
+        rows = means.where(F.pmod(F.hash("period_start"), F.lit(5)) == batch_id % 5).withColumn("temp", F.lit(float(batch_id)))
+        for _ in range(1 + (batch_id % 9 == 8)):  # some batches run twice
+            write(rows, batch_id)
+        last |= {r.period_start: batch_id for r in rows.collect()}
+    assert {r.period_start: r.temp for r in keyed_view(sink.read(spark)).collect()} == last
+    folders = {int(f.split("=")[1]) for f in os.listdir(f"{scratch}/sink") if "=" in f}
+    assert folders <= {8, 17, 18, 19, 26, 27}
+
+
 def test_an_archive_that_ends_in_a_broken_record_keeps_its_last_batch(spark, scratch):
     write_batches(f"{scratch}/in", [[(1, 10)], [(60, 30)]])
     archive = spark.read.parquet(f"{scratch}/in")

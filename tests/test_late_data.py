@@ -115,6 +115,22 @@ def test_live_late_data_side_output_matches_the_model(spark, scratch):
     assert got == model and len(got) == 2
 
 
+def test_live_late_data_agrees_with_the_stream_beside_it(spark, scratch):
+    """In a session with default settings, where Spark runs idle batches."""
+    from skyvane.sources.sinks import SummaryTable
+    from skyvane.streaming.late import LateDataTables, start_late_data_stream
+    from skyvane.streaming.pipeline import ArchiveSource, StreamSettings, dropped_by_watermark, run_to_end
+
+    folder = os.path.join(scratch, "feed")
+    write_batches(folder, [*BATCHES, [(3, 1), (200, 5)], [(130, 2), (50, 7)]])
+    source = ArchiveSource(folder, max_files_per_trigger=1)
+    sink = SummaryTable.parquet(f"{scratch}/sink", partition_by=("batch_id",))
+    query = run_to_end(spark, StreamSettings(source, sink, checkpoint=f"{scratch}/cp", idle_batches=False))
+    tables = LateDataTables(f"{scratch}/late", f"{scratch}/marks")
+    start_late_data_stream(source.read_stream(spark), tables, f"{scratch}/cp2", {"availableNow": True}).awaitTermination()
+    assert tables.read_late(spark).count() == dropped_by_watermark(query) > 2
+
+
 def test_delay_sweep_follows_the_late_rule(spark, scratch):
     folder = os.path.join(scratch, "feed")
     write_batches(folder, BATCHES)
