@@ -98,7 +98,8 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", limit: floa
     A document fails by itself with fewer than 10 words, or with more than a
     fifth of its words in repeated windows. Null and empty texts fail so. Rows
     without a host are judged as one host of their own. Every row stays, in
-    repeated rows too. The text column is dropped unless ``keep_text``.
+    repeated rows too. The text column is dropped unless ``keep_text``; then the
+    texts are measured twice, which costs less than to write them in between.
     """
     m = F.col("rules")
     measured = docs.withColumn("rules", measures(F.col(text)))
@@ -108,9 +109,8 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", limit: floa
         (10 * m["n_symbols"] > m["n_words"]) | (m["word_chars"] > 12 * m["n_words"]) | (m["word_chars"] < 3 * m["n_words"])
         | (m["n_dup_lines"] >= 3)
     )
-    measured = stored(
-        measured.withColumn("rules", m.withField("base_failed", failed).withField("signs", signs)), "measured"
-    )
+    measured = measured.withColumn("rules", m.withField("base_failed", failed).withField("signs", signs))
+    measured = measured if keep_text else stored(measured, "measured")
     flat = measured.select(F.col(host).alias("host"), (m["base_failed"] | m["signs"]).alias("failed"))
     rates = host_rates(flat, "host", "failed")
     rates = broadcast_if_small(rates.select(F.struct("host", "host_rate").alias("_host")), rates.count(), 64)

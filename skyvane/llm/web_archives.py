@@ -5,8 +5,9 @@ read from its start. The normaliser inflates such a file once, as a stream,
 writes every record as a gzip member of its own and adds an index with the
 offset and length of each member. Readers can then fetch single records.
 
-The folder can be any that all machines share (see ``sources.files``). A lost task leaves a file that no later step
-reads; each step works from the list of finished files of the step before.
+The folder can be any that all machines share (see ``sources.files``). A lost
+task leaves a file that no later step reads; each step works from the list of
+finished files of the step before.
 """
 
 from __future__ import annotations
