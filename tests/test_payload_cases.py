@@ -154,3 +154,19 @@ def test_example_reading_and_its_windows(spark):
         (dt.datetime(2024, 10, 8, 5, 45, 40), dt.datetime(2024, 10, 8, 5, 45, 50)),
     ]
     assert (row[0].device, row[0].temp, row[0].humd, row[0].pres) == ("boston", 49.17, 50.74, 1021.39)
+
+
+def test_numbers_as_json_has_them(spark):
+    """A device of -0 keeps its sign; text that only Java reads as a number is none."""
+    from pyspark.sql import functions as F
+
+    from skyvane.functions.payload import parse_json, payload_text
+    from skyvane.plans.windowed import events_readings
+
+    texts = spark.createDataFrame([('{"device": -0, "temp": 1}',), ('{"device": -0.0}',)], "v string")
+    assert [r[0] for r in texts.select(parse_json(payload_text("v"))["device"]).collect()] == ["-0", "-0.0"]
+    props = [('{"k": %s}' % k,) for k in ('"1d"', '"2f"', '"-1.5e2"', "3", '"NaN"', '"x"')]
+    events = spark.createDataFrame(props, "props string").select(
+        "props", F.timestamp_seconds(F.lit(0)).alias("ts"), F.lit("a").alias("event_type"), F.lit(1.0).alias("value"), F.lit(1).alias("user_id")
+    )
+    assert [r.humd for r in events_readings(events).collect()] == [None, None, -150.0, 3.0, None, None]
