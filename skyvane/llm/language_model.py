@@ -8,8 +8,9 @@ are dealt into groups by frequency, about as many as the square root of their
 number. Normalising over the groups, then within one group, gives exact
 probabilities without a sum over the whole vocabulary.
 
-The model is trained in numpy by noise-contrastive estimation: every task runs
-over its own texts from common starting values, and the results are averaged.
+The model is trained in numpy by noise-contrastive estimation: learners, each with
+a fixed amount of text at least, start from common values, and their results are
+averaged, a bounded number at a time.
 Words that share vectors have their smoothed share of the training counts, so the
 probabilities of all words, known or not, sum to one.
 
@@ -21,18 +22,18 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from itertools import repeat
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyvane.llm.quality_classifier import held_out_fold
 from skyvane.llm.tables import corpus_table, stored
-from skyvane.llm.words import LOWER
+from skyvane.llm.words import LOWER, text_slices
 
 #: Words sent to every task; words with own vectors at least; entries of other words.
 LISTED, SINGLE, SHARED = 200_000, 64, 64
@@ -40,8 +41,12 @@ LISTED, SINGLE, SHARED = 200_000, 64, 64
 OFTEN = 100
 CONTEXT, DIMENSIONS = 5, 16
 #: Noise words for a batch, and words of a batch.
-NOISE, BATCH = 32, 2048
+NOISE, BATCH = 32, 4096
 RATE = 0.05
+#: Training words of one learner at least, learners averaged at once, and vectors sent in a row.
+LEARNER_WORDS, MERGED, BLOCK = 8_000_000, 64, 1_000
+#: Text bytes looked up at once, and words scored at once.
+LOOK_UP_BYTES, SCORED = 8 << 20, 1 << 16
 #: No word holds white space, so this stands for the end of a text.
 END = b"\n"
 
@@ -58,9 +63,25 @@ def _texts(batch: pa.RecordBatch, column: int) -> Iterator[str | None]:
         yield x.as_py()
 
 
-def beginning(word: bytes) -> int:
-    """Which of the shared entries a rare word has, from its first letters."""
-    return (31 * word[0] + word[1 if len(word) > 1 else 0]) % SHARED
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The same words for many texts at once, and how many each text has."""
+    texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words = lists.flatten().cast(pa.large_binary())
+    full = pc.binary_length(words).to_numpy() > 0
+    ends = np.append(0, np.cumsum(full))[lists.offsets.to_numpy()]
+    order = np.insert(np.flatnonzero(full), ends[1:], len(words))
+    return pa.concat_arrays([words, pa.array([END], pa.large_binary())]).take(pa.array(order)), np.diff(ends) + 1
+
+
+def beginnings(words: pa.Array) -> np.ndarray:
+    """Which of the shared entries each rare word has, from its first letters."""
+    if not len(words):
+        return np.zeros(0, np.int64)
+    _, offsets, data = words.cast(pa.large_binary()).buffers()
+    starts = np.frombuffer(offsets, np.int64)[words.offset :][: len(words) + 1]
+    letters = np.frombuffer(data, np.uint8)
+    return (31 * letters[starts[:-1]].astype(np.int64) + letters[np.minimum(starts[:-1] + 1, starts[1:] - 1)]) % SHARED
 
 
 def group_of(entries: np.ndarray) -> np.ndarray:
@@ -68,15 +89,25 @@ def group_of(entries: np.ndarray) -> np.ndarray:
     return np.sqrt(entries).astype(np.int32)
 
 
-def _add_rows(ids: np.ndarray, rows: np.ndarray, into: np.ndarray) -> None:
-    """Add each row to the one with its id."""
-    width = into.shape[1]
-    np.add.at(into.reshape(-1), (ids[:, None] * np.int64(width) + np.arange(width)).ravel(), rows.ravel())
+def sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids, and the sum of the rows of each."""
+    order = np.argsort(ids)
+    ids = ids.take(order)
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return ids.take(starts), np.add.reduceat(rows.take(order, axis=0), starts, axis=0)
 
 
-def line_of(texts: list[np.ndarray], start: int) -> np.ndarray:
+def line_of(entries: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
     """The entries of all texts in one line, with ``start`` before each text."""
-    return np.concatenate([x for text in texts for x in (np.full(CONTEXT, start, np.int32), text)])
+    line = np.full(len(entries) + CONTEXT * len(sizes), start, np.int32)
+    line[np.arange(len(entries)) + CONTEXT * np.repeat(np.arange(1, len(sizes) + 1), sizes)] = entries
+    return line
+
+
+def stretches(line: np.ndarray, words: int) -> Iterator[np.ndarray]:
+    """Parts of a line with so many words to predict, each with the words before."""
+    for a in range(0, len(line) - CONTEXT, words):
+        yield line[a : a + words + CONTEXT]
 
 
 class LogBilinear:
@@ -93,7 +124,6 @@ class LogBilinear:
         self.heads = [(first, np.cumsum(x), np.log(NOISE * x).astype(np.float32)) for first, x in ((0, shares), (self.size, groups))]
         #: Sums of squared slopes, by which later steps shrink.
         self.past = [np.full_like(x, 1e-6) for x in self.parts()]
-        self.slopes = [np.zeros_like(x) for x in self.parts()]
 
     @classmethod
     def start(cls, shares: np.ndarray) -> LogBilinear:
@@ -116,12 +146,13 @@ class LogBilinear:
         """Normalised natural log probability of each predicted word of a line."""
 
         def chosen(q: np.ndarray, among: np.ndarray, at: np.ndarray) -> np.ndarray:
-            out = np.empty(len(q), np.float32)
+            out, ones = np.empty(len(q), np.float32), np.ones(len(among), np.float32)
             for a in range(0, len(q), 1024):
                 logits = q[a : a + 1024] @ among.T
-                logits -= logits.max(axis=1, keepdims=True)
+                if max(logits.max(), -logits.min()) > 80:  # beyond this, sums of 32-bit powers fail
+                    logits -= logits.max(axis=1, keepdims=True)
                 own = logits[np.arange(len(logits)), at[a : a + 1024]]
-                out[a : a + 1024] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+                out[a : a + 1024] = own - np.log(np.exp(logits, out=logits) @ ones)
             return out
 
         _, real, q = self.queries(line)
@@ -141,33 +172,34 @@ class LogBilinear:
         if not len(real):
             return
         entries = line[CONTEXT:][real]
-        back, touched = np.zeros_like(q), []
+        back, ids, slopes = np.zeros_like(q), [], []
         for (first, sums, offset), at in zip(self.heads, (entries, group_of(entries))):
             noise = np.searchsorted(sums, rng.random(NOISE)).clip(max=len(sums) - 1)
             own, false = self.target.take(first + at, axis=0), self.target[first + noise]
             up = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", q, own) - offset[at], -30, 30)))
-            down = offset[noise] - q @ false.T
+            down = q @ -false.T
+            down += offset[noise]
             np.exp(np.minimum(down, 30, out=down), out=down)
             down += 1
             np.divide(-1, down, out=down)
-            back += up[:, None] * own + down @ false
-            touched += [first + at, first + noise]
-            _add_rows(first + at, up[:, None] * q, self.slopes[1])
-            _add_rows(first + noise, down.T @ q, self.slopes[1])
+            own *= up[:, None]
+            back += own
+            back += down @ false
+            ids += [first + at, first + noise]
+            slopes += [up[:, None] * q, down.T @ q]
         n = len(line) - CONTEXT
-        dq, dv = np.zeros((n, DIMENSIONS), np.float32), np.zeros_like(vectors)
+        dq, dv, dp = np.zeros((n, DIMENSIONS), np.float32), np.zeros_like(vectors), np.zeros_like(self.position)
         dq[real] = back[:, :-1]
         for m in range(CONTEXT):
             behind = slice(CONTEXT - 1 - m, CONTEXT - 1 - m + n)
             dv[behind] += dq * self.position[m]
-            self.slopes[2][m] = np.einsum("ij,ij->j", dq, vectors[behind])
-        _add_rows(line, dv, self.slopes[0])
-        places = [np.unique(line), np.unique(np.concatenate(touched)), np.arange(CONTEXT)]
-        for value, at, slopes, past in zip(self.parts(), places, self.slopes, self.past):
-            slope = slopes[at] / len(real)
-            slopes[at] = 0
-            past[at] += slope * slope
-            value[at] += rate * slope / np.sqrt(past[at])
+            dp[m] = np.einsum("ij,ij->j", dq, vectors[behind])
+        steps = sums_by_id(line, dv), sums_by_id(np.concatenate(ids), np.concatenate(slopes)), (np.arange(CONTEXT), dp)
+        for value, past, (at, slope) in zip(self.parts(), self.past, steps):
+            slope /= len(real)
+            squares = past.take(at, axis=0) + slope * slope
+            past[at] = squares
+            value[at] += rate * slope / np.sqrt(squares)
 
     def parts(self) -> tuple[np.ndarray, ...]:
         return self.context, self.target, self.position
@@ -187,7 +219,6 @@ class Vocabulary:
     distinct: int
     own: int
     rare_mass: np.ndarray
-    index: dict[bytes, int] = field(default_factory=dict)
 
     def __post_init__(self):
         mass = np.append(self.counts[: self.own], self.rare_mass)
@@ -195,19 +226,14 @@ class Vocabulary:
         self.shares = mass[order] / mass.sum()
         #: The entry of each own word, then of each beginning.
         self.entries = np.argsort(order).astype(np.int32)
+        self.index = pa.array(self.words, pa.large_binary())
+        self.listed = self.entries[np.append(np.arange(self.own), self.own + beginnings(self.index[self.own :]))]
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"index": {}}
-
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index (-1 if not listed) and entry of each word."""
-        if not self.index:
-            self.index = {w: i for i, w in enumerate(self.words)}
-            self.listed = self.entries[[i if i < self.own else self.own + beginning(w) for i, w in enumerate(self.words)] + [0]]
-        at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
-        entries = self.listed[at]
-        rare = np.flatnonzero(at < 0)
-        entries[rare] = self.entries[[self.own + beginning(words[i]) for i in rare.tolist()]] if len(rare) else 0
+        at = pc.index_in(words, value_set=self.index).fill_null(-1).to_numpy()
+        entries = np.append(self.listed, np.int32(0))[at]
+        entries[at < 0] = self.entries[self.own + beginnings(words.filter(pa.array(at < 0)))]
         return at, entries
 
 
@@ -236,15 +262,13 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     top = counts.orderBy(F.desc("times"), "word").limit(LISTED).toArrow()
     words, times = top["word"].to_pylist(), top["times"].to_numpy()
     own = max(min(SINGLE, len(words)), int((times >= OFTEN).sum()))
-    alone = set(words[:own])
+    alone = pa.array(words[:own], pa.binary())
 
     def mass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.zeros(SHARED)
         for batch in batches:
-            rare = [(beginning(w), n + 1) for w, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if w not in alone]
-            if rare:
-                kinds, n = np.array(rare).T
-                out += np.bincount(kinds, n, len(out))
+            rare = batch.filter(pc.invert(pc.is_in(batch.column(0), value_set=alone)))
+            out += np.bincount(beginnings(rare.column(0)), rare.column(1).to_numpy() + 1, len(out))
         yield pa.record_batch([pa.array(np.arange(len(out))), pa.array(out)], ["beginning", "mass"])
 
     sums = counts.mapInArrow(mass, "beginning long, mass double").groupBy("beginning").agg(F.sum("mass").alias("mass")).collect()
@@ -254,57 +278,66 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(words, times, total or 0, distinct, own, masses)
 
 
-def learn_texts(model: LogBilinear, texts: Iterable[str | None], known: Vocabulary, rng: np.random.Generator) -> np.ndarray:
-    """Learn every word of the texts from the words before it; how often each
-    entry occurred."""
-    held: list[np.ndarray] = []
-    waiting, seen = 0, np.zeros(model.size, np.int64)
-
-    def learn() -> None:
-        line = line_of(held, model.size)
-        for a in range(0, len(line) - CONTEXT, BATCH):
-            model.learn(line[a : a + BATCH + CONTEXT], rng, RATE)
-        for entries in held:
-            np.add.at(seen, entries, 1)
-        held.clear()
-
-    for text in texts:
-        held.append(known.look_up(text_words(text))[1])
-        waiting += len(held[-1])
-        if waiting >= 8 * BATCH:
-            learn()
-            waiting = 0
-    if held:
-        learn()
+def learn_texts(model: LogBilinear, columns: Iterable[pa.Array], known: Vocabulary, rng: np.random.Generator) -> np.ndarray:
+    """Learn every word of columns of texts from the words before it; how often
+    each entry occurred."""
+    seen = np.zeros(model.size, np.int64)
+    for column in columns:
+        for *_, data, offsets in text_slices(column, LOOK_UP_BYTES):
+            words, sizes = split_words(data, offsets)
+            _, entries = known.look_up(words)
+            seen += np.bincount(entries, minlength=model.size)
+            for line in stretches(line_of(entries, sizes, model.size), BATCH):
+                model.learn(line, rng, RATE)
     return seen
 
 
+def average(key: tuple, table: pa.Table) -> pa.Table:
+    """One row for a block of vectors: their means, weighted by the last column."""
+    total = 0
+    for row in table["vectors"]:
+        vectors = np.frombuffer(row.as_buffer(), np.float32).reshape(-1, DIMENSIONS + 2).astype(float)
+        vectors[:, :-1] *= vectors[:, -1:]
+        total += vectors
+    total[:, :-1] /= np.maximum(total[:, -1:], 1)
+    learner, part, block = (x.as_py() for x in key)
+    return pa.table({"learner": [learner], "part": [part], "block": [block], "vectors": [total.astype(np.float32).tobytes()]})
+
+
 def train(texts: DataFrame, known: Vocabulary) -> LogBilinear:
-    """Average of the models that the tasks train on their texts.
+    """Average of the models that the learners train on their texts.
 
-    Each task counts for a word as much as the word occurs in its texts.
+    Each learner counts for a word as much as the word occurs in its texts. Vectors
+    travel in blocks of 32-bit numbers, so their volume follows that of the texts.
     """
+    learners = max(1, known.total // LEARNER_WORDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = TaskContext.get().partitionId()
         model = LogBilinear.start(known.shares)
-        seen = learn_texts(model, (x for batch in batches for x in _texts(batch, 0)), known, np.random.default_rng(TaskContext.get().partitionId()))
+        seen = learn_texts(model, (x.column(0) for x in batches), known, np.random.default_rng(learner))
         for part, values in enumerate(model.parts()):
-            times = np.full(len(values), seen.sum())
-            times[: model.size if part < 2 else 0] = seen[: model.size if part < 2 else 0]
-            for at in np.array_split(np.flatnonzero(times), len(values) // 10_000 + 1):
-                rows = np.zeros((len(at), DIMENSIONS + 1))
-                rows[:, : values.shape[1]] = values[at] * times[at, None]
-                columns = [pa.array(np.full(len(at), part)), pa.array(at), pa.array(times[at]), *map(pa.array, rows.T.copy())]
-                yield pa.record_batch(columns, ["part", "at", "times", *names])
-
-    names = [f"v{i}" for i in range(DIMENSIONS + 1)]
-    rows = texts.mapInArrow(run, "part long, at long, times long, " + ", ".join(f"{n} double" for n in names))
-    table = rows.groupBy("part", "at").agg(*[F.sum(n).alias(n) for n in ("times", *names)]).toArrow()
-    part, at, times, *values = (table[n].to_numpy() for n in ("part", "at", "times", *names))
+            rows = np.zeros((len(values), DIMENSIONS + 2), np.float32)
+            rows[:, : values.shape[1]], rows[:, -1] = values, seen.sum()
+            if part < 2:
+                rows[: model.size, -1] = seen
+            for block, a in enumerate(range(0, len(rows), BLOCK)):
+                if rows[a : a + BLOCK, -1].any():
+                    yield pa.RecordBatch.from_pydict({"learner": [learner], "part": [part], "block": [block], "vectors": [rows[a : a + BLOCK].tobytes()]})
+
+    schema = "learner long, part long, block long, vectors binary"
+    blocks = texts.coalesce(learners).mapInArrow(run, schema)
+    while True:
+        learners = -(-learners // MERGED)
+        blocks = blocks.withColumn("learner", F.floor(F.col("learner") / MERGED)).groupBy("learner", "part", "block").applyInArrow(average, schema)
+        if learners == 1:
+            break
     model = LogBilinear.start(known.shares)
-    for k, x in enumerate(model.parts()):
-        own = part == k
-        x[at[own]] = np.stack([v[own] / times[own] for v in values[: x.shape[1]]], axis=1)
+    for r in blocks.collect():
+        vectors = np.frombuffer(r.vectors, np.float32).reshape(-1, DIMENSIONS + 2)
+        values = model.parts()[r.part][r.block * BLOCK :][: len(vectors)]
+        learnt = vectors[:, -1] > 0
+        values[learnt] = vectors[learnt, : values.shape[1]]
     return model
 
 
@@ -329,25 +362,20 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for a in range(0, batch.num_rows, 64):
-                part = batch.slice(a, 64)
-                split = [text_words(x) for x in _texts(part, 1)]
-                sizes = np.array([len(x) for x in split])
-                words = [w for x in split for w in x]
-                cuts = np.cumsum(sizes) - sizes
+            for a, b, data, offsets in text_slices(batch.column(1), LOOK_UP_BYTES):
+                words, sizes = split_words(data, offsets)
                 at, entries = known.look_up(words)
-                logs = model.log_probabilities(line_of(np.split(entries, cuts[1:]), model.size)) / np.log(10)
-                alone = (at >= 0) & (at < known.own)
+                logs = np.concatenate([model.log_probabilities(x) for x in stretches(line_of(entries, sizes, model.size), SCORED)]) / np.log(10)
                 times = listed[at]
-                inner = np.where(alone, 0.0, times + within[entries])
-                rare = at < 0
-                ends = np.concatenate(([0], np.cumsum(np.add.reduceat(rare.astype(np.int64), cuts)))).astype(np.int32)
+                inner = np.where((at >= 0) & (at < known.own), 0.0, times + within[entries])
+                cuts, rare = np.cumsum(sizes) - sizes, at < 0
+                ends = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), cuts))).astype(np.int32)
                 yield pa.record_batch(
                     [
-                        pa.array(np.arange(row, row + len(sizes))), part.column(0), pa.array(sizes),
+                        pa.array(np.arange(row, row + len(sizes))), batch.column(0)[a:b], pa.array(sizes),
                         pa.array(sizes - np.diff(ends)), pa.array(np.add.reduceat(times, cuts)),
                         pa.array(np.add.reduceat(logs + inner, cuts)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array([words[i] for i in np.flatnonzero(rare)], pa.binary())),
+                        pa.ListArray.from_arrays(pa.array(ends), words.filter(pa.array(rare)).cast(pa.binary())),
                     ],
                     ["row", "id", "n_tokens", "n_listed", "times", "score", "rare"],
                 )

@@ -6,9 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from skyvane.llm import language_model as lm
 from skyvane.llm.quality_classifier import held_out_fold
+from skyvane.llm.words import text_slices
 
 
 def words(text):
@@ -35,6 +37,16 @@ def test_counts_and_base_scores(spark, monkeypatch):
     assert lm.score_texts(docs.limit(0), held_out_fold(7, 2)).count() == 0
 
 
+def test_words_of_many_texts_are_those_of_each():
+    texts = [" The\x0bthe ", None, "", "É\x1ca\x85b\u2003c", "\t\r\n", "x" * 500, "A b\n\nC"] * 30
+    for limit in (1, 100, 1 << 20):
+        got = []
+        for *_, data, offsets in text_slices(pa.array(texts)[3:], limit):
+            found, sizes = lm.split_words(data, offsets)
+            got += [x.tolist() for x in np.split(np.array(found.to_pylist(), object), np.cumsum(sizes)[:-1])]
+        assert got == [lm.text_words(x) for x in texts[3:]]
+
+
 def test_probabilities_sum_to_one():
     for k in (lm.SINGLE + lm.SHARED, 1_000):
         model = lm.LogBilinear.start(np.full(k, 1 / k))
@@ -47,7 +59,7 @@ def test_every_word_is_learnt(monkeypatch):
     monkeypatch.setattr(lm.LogBilinear, "learn", lambda self, line, *_: learnt.extend(x for x in line[lm.CONTEXT :].tolist() if x < self.size))
     known = lm.Vocabulary([b"a", b"b", b"\n"], np.array([9, 8, 7]), 24, 3, 3, np.ones(lm.SHARED))
     texts = ["a b " * n for n in (0, 1, 700, 3, 20_000)] + [None]
-    seen = lm.learn_texts(lm.LogBilinear.start(known.shares), texts, known, np.random.default_rng(1))
+    seen = lm.learn_texts(lm.LogBilinear.start(known.shares), [pa.array(texts)], known, np.random.default_rng(1))
     assert seen.sum() == len(learnt) == sum(len(words(t)) for t in texts)
     assert Counter(learnt) == {0: 20_704, 1: 20_704, 2: 6}
 
