@@ -46,7 +46,7 @@ RATE = 0.05
 #: Training words of one learner at least, learners averaged at once, and vectors sent in a row.
 LEARNER_WORDS, MERGED, BLOCK = 8_000_000, 64, 1_000
 #: Text bytes looked up at once, and words scored at once.
-LOOK_UP_BYTES, SCORED = 8 << 20, 1 << 16
+LOOK_UP_BYTES, SCORED = 2 << 20, 1 << 15
 #: No word holds white space, so this stands for the end of a text.
 END = b"\n"
 
