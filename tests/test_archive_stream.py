@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from compare import assert_same_rows
 from skyvane.functions.ids import stable_window_id
@@ -17,7 +19,8 @@ from skyvane.operators.replay import Replay
 from skyvane.operators.windows import summary_columns, window_means
 from skyvane.plans import streams
 from skyvane.plans.common import records, table
-from skyvane.sources.archive_stream import ScheduledArchive, schedule_by_time, schedule_of_restart
+from skyvane.schemas import RECORD_SCHEMA
+from skyvane.sources.archive_stream import START, ArchiveReader, ScheduledArchive, schedule_by_time, schedule_of_restart
 from skyvane.sources.files import open_store
 from skyvane.sources.sinks import SummaryTable, keyed_view
 from skyvane.streaming.pipeline import SNAPSHOT, StreamSettings, late_windows, run_through
@@ -40,6 +43,22 @@ def collected(spark, source, checkpoint):
     return batches
 
 
+def test_a_large_row_group_is_read_piece_by_piece(scratch):
+    n, path = 200_000, os.path.join(scratch, "archive.parquet")
+    rows = {"value": [os.urandom(200) for _ in range(n)], "partition": [0] * n, "offset": range(n)}
+    columns = {f.name: pa.nulls(n, t.type) for f, t in zip(RECORD_SCHEMA, to_arrow_schema(RECORD_SCHEMA))}
+    columns |= {name: pa.array(list(values), columns[name].type) for name, values in rows.items()}
+    pq.write_table(pa.table(columns), path, row_group_size=n)
+    del columns
+    reader, before, most, seen = ArchiveReader(path, [], RECORD_SCHEMA), pa.total_allocated_bytes(), 0, 0
+    for piece in reader.partitions(START, {"label": 0, "ends": {"0": n}}):
+        for batch in reader.read(piece):
+            seen += len(batch)
+            most = max(most, pa.total_allocated_bytes() - before)
+    assert seen == n
+    assert most < 16 << 20  # the row group has 40 MB
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_restart_reads_the_logged_ranges_once(spark, data_root, scratch, scale):
     folder = f"{data_root}/{scale}"
