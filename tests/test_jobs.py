@@ -6,6 +6,7 @@ import json
 import math
 import unicodedata
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -131,6 +132,18 @@ def test_simulated_topic_feed_records(spark, data_root):
     assert all(math.isclose(r.span, 0.5 * 49) for r in steps)
 
 
+def test_published_archive_packs_digits(spark, data_root, scratch):
+    from skyvane.operators.synthetic import producer_json, synthetic_readings
+    from skyvane.sources.sinks import publish, topic_records
+
+    profiles = spark.read.parquet(f"{data_root}/sf0.001/device_profiles.parquet").limit(1)
+    feed = topic_records(producer_json(synthetic_readings(profiles, n=20_000, partitions=1)))
+    publish(feed, path=f"{scratch}/feed")
+    stored = sum(f.stat().st_size for f in Path(scratch, "feed").glob("*.parquet"))
+    text = spark.read.parquet(f"{scratch}/feed").agg(F.sum(F.octet_length("value"))).first()[0]
+    assert stored < 0.3 * text
+
+
 def test_publish_to_archive_round_trip(spark, data_root):
     folder = f"{data_root}/sf0.01"
     stored = topic.publish_to_archive(spark, folder)
