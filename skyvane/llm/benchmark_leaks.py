@@ -29,23 +29,28 @@ def tokens(text: Column) -> Column:
     return words(F.lower(text), SEPARATOR)
 
 
-def _seeds(text_words: Column, masks: list[str]) -> Column:
-    """One hash for each mask and window, in the order of the windows; null
-    where a window would reach beyond the text."""
-    kept = [[k for k, x in enumerate(mask) if x == "1"] for mask in masks]
-
-    def hashed(w: Column) -> Column:
-        windows = F.sequence(F.lit(0), F.size(w) - 1)
-        seeds = F.transform(
-            windows,
-            lambda i: F.array(*[
-                F.when(i + len(mask) <= F.size(w), F.xxhash64(F.lit(n), *[F.get(w, i + k) for k in at]))
-                for n, (mask, at) in enumerate(zip(masks, kept))
-            ]),
-        )
-        return F.when(F.size(w) > 0, F.flatten(seeds))
+def _seeds(texts: DataFrame, text_words: str, masks: list[str]) -> DataFrame:
+    """A row for each window of each text and mask, with the column of words
+    replaced by the window's first word ``at``, the number ``mask`` and ``seed``.
 
-    return let(text_words, hashed)
+    Each word is hashed once; a seed then combines a few numbers. The windows are
+    rows, not an array, so that Spark compiles the loop over them with the join
+    that follows.
+    """
+    others = [c for c in texts.columns if c != text_words]
+    hashed = texts.select(*others, F.transform(text_words, lambda w: F.xxhash64(w)).alias("_words"))
+    n_words = F.size("_words")
+    starts = F.when(n_words > 0, F.sequence(F.lit(0), n_words - 1))
+    at = F.col("at")
+    seeds = [
+        F.when(
+            at + len(mask) <= n_words,
+            F.xxhash64(F.lit(n), *[F.get("_words", at + k) for k, x in enumerate(mask) if x == "1"]),
+        )
+        for n, mask in enumerate(masks)
+    ]
+    windows = hashed.select(*others, "_words", F.explode(starts).alias("at"))
+    return windows.select(*others, "at", F.posexplode(F.array(*seeds)).alias("mask", "seed")).where(F.col("seed").isNotNull())
 
 
 def _longest_agreement(doc: Column, item: Column, shift: Column) -> Column:
@@ -87,19 +92,18 @@ def find_leaks(
     n_words = F.size("item_words")
     short = sorted(r.n for r in items.where(n_words < SPAN).select(n_words.alias("n")).distinct().collect())
     masks = [*MASKS, *("1" * n for n in short)]
-    which = F.col("at") % len(masks)
-    whole = F.array_position(F.array(*map(F.lit, [0, *short])), n_words) + len(MASKS) - 2
+    whole = F.array_position(F.array(*map(F.lit, [0, *short])), F.col("n")) + len(MASKS) - 2
     wanted = stored(
-        items.select("item", "item_words", F.posexplode(_seeds(F.col("item_words"), masks)).alias("at", "seed"))
-        .where(F.col("seed").isNotNull() & F.when(n_words < SPAN, which == whole).otherwise(which < len(MASKS)))
-        .select("item", "seed", F.floor(F.col("at") / len(masks)).cast("int").alias("item_at")),
+        _seeds(items.select("item", n_words.alias("n"), "item_words"), "item_words", masks)
+        .where(F.when(F.col("n") < SPAN, F.col("mask") == whole).otherwise(F.col("mask") < len(MASKS)))
+        .select("item", "seed", F.col("at").alias("item_at")),
         "seeds",
     )
     small = broadcast_if_small(wanted, wanted.count(), 32)
-    seeds = docs.select(*keep, F.xxhash64(text).alias("text_key"), F.posexplode(_seeds(tokens(F.col(text)), masks)).alias("at", "seed"))
+    keyed = docs.select(*keep, F.xxhash64(text).alias("text_key"), tokens(F.col(text)).alias("_text_words"))
     hits = (
-        seeds.join(small, "seed")
-        .select(*keep, "text_key", "item", (F.floor(F.col("at") / len(masks)) - F.col("item_at")).cast("int").alias("shift"))
+        _seeds(keyed, "_text_words", masks).join(small, "seed")
+        .select(*keep, "text_key", "item", (F.col("at") - F.col("item_at")).alias("shift"))
         .distinct()
     )
     hits = stored(hits, "hits")

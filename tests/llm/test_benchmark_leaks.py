@@ -2,10 +2,13 @@
 
 import itertools
 import random
+import re
 
 from pyspark.sql import functions as F
 
+from skyvane.llm import benchmark_leaks
 from skyvane.llm.benchmark_leaks import find_leaks
+from skyvane.session import session_settings
 
 
 def test_planted_passages_are_found_and_clean_texts_are_not(spark):
@@ -67,3 +70,19 @@ def test_kept_columns_name_the_documents(spark):
     docs = spark.createDataFrame([(1, text), (2, text), (2, text), (None, text), (3, "other words")], "doc_id long, text string")
     out = find_leaks(docs, spark.createDataFrame([(7, text)], "item_id long, text string"), keep=("doc_id",))
     assert sorted((r.doc_id or 0, r["items"]) for r in out.collect()) == [(0, [7]), (1, [7]), (2, [7])]
+
+
+def test_seeds_are_compiled_with_the_join(spark, monkeypatch):
+    """No step between the words and the join runs by interpreting expressions for each window."""
+    plans, stored = [], benchmark_leaks.stored
+
+    def seen(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(benchmark_leaks, "stored", seen)
+    texts = spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "item_id long, text string")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert find_leaks(texts.select("text"), texts).count() == 1
+    steps = [line for plan in plans for line in plan.splitlines() if "Generate " in line]
+    assert steps and all(re.search(r"\*\(\d+\) Generate ", line) for line in steps)
