@@ -1,9 +1,9 @@
 """Summaries read from a stream's state instead of its output.
 
 The state of the windowed means holds a sum and a count of each measure for
-every open window. Spark keeps the state of the last hundred micro-batches, so the
-summary table can be read as it stood after any of them, while the stream itself
-writes changed windows only.
+every open window. Spark keeps the state of the last micro-batches, a hundred unless
+``spark.sql.streaming.minBatchesToRetain`` says otherwise, so the summary table can
+be read as it stood after any of them, while the stream writes changed windows only.
 """
 
 from __future__ import annotations

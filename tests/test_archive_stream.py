@@ -20,6 +20,7 @@ from skyvane.operators.windows import summary_columns, window_means
 from skyvane.plans import streams
 from skyvane.plans.common import records, table
 from skyvane.schemas import RECORD_SCHEMA
+from skyvane.session import session_settings
 from skyvane.sources.archive_stream import START, ArchiveReader, ScheduledArchive, schedule_by_time, schedule_of_restart
 from skyvane.sources.files import open_store
 from skyvane.sources.sinks import SummaryTable, keyed_view
@@ -118,6 +119,12 @@ def test_state_holds_the_snapshot_of_each_batch(spark, data_root):
         assert_same_rows(stored, summary_columns(window_means(timed_readings(so_far))).collect())
 
 
+def test_state_of_every_step_is_kept(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    with session_settings(spark, {"spark.sql.streaming.minBatchesToRetain": "1"}):
+        assert streams.snapshots_from_state(spark, folder, 12 * 3600).select("batch_id").distinct().count() > 3
+
+
 def test_keyed_sink_merges_its_batches(spark, scratch):
     write_batches(f"{scratch}/in", [[(1, 10), (6, 20)], [(60, 30)]])
     means = summary_columns(window_means(timed_readings(spark.read.parquet(f"{scratch}/in")))).cache()
