@@ -40,6 +40,8 @@ FILE_BYTES = 256 << 20
 BLOCK = 1 << 20
 #: Pieces of words whose ids a Python worker remembers.
 REMEMBERED = 400_000
+#: New pieces that the library encodes as one text.
+JOINED = 1000
 #: File numbers set aside for each writing task.
 FILES_A_PART = 1 << 20
 
@@ -53,6 +55,7 @@ RECORDS = "number long, ids_before long, doc_id long, ids binary"
 #: Texts whose letters have one lower-case form and no parts to compose.
 _LATIN = re.compile(r"[\x00-\x7FÀ-ÖØ-öø-ÿ]*")
 _PIECE = re.compile(r"[a-zß-öø-ÿ]+|[^\t-\r a-zß-öø-ÿ][^\t-\r ]*")
+_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 _WORD = re.compile(r"[^\t-\r ]+")
 
 
@@ -133,19 +136,38 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if self.tool.get_vocab_size() <= 1 << 16 else "<u4")
         self.specials = [t.content for t in self.tool.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        suffix, vocabulary = getattr(self.tool.model, "end_of_word_suffix", None), self.tool.get_vocab()
+        #: Whether a token ends a word, where the vocabulary marks such tokens.
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool) if suffix else None
+        if suffix:
+            self.last[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``kind``."""
         cut = [self._pieces(x) for x in texts]
-        found = set().union(*cut)
         if len(self.known) > REMEMBERED:  # keep what is in use
-            self.known = {piece: self.known[piece] for piece in found & self.known.keys()}
-        new = list(found - self.known.keys())
-        ids = [x.ids for x in self.tool.encode_batch_fast(new, add_special_tokens=False)]
-        data = np.fromiter(itertools.chain.from_iterable(ids), self.kind).tobytes()
-        ends = list(itertools.accumulate((len(x) * self.kind.itemsize for x in ids), initial=0))
-        self.known.update((piece, data[a:b]) for piece, a, b in zip(new, ends, ends[1:]))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+            self.known = {piece: self.known[piece] for piece in set().union(*cut) & self.known.keys()}
+        out = [list(map(self.known.get, pieces)) for pieces in cut]
+        gaps = [[i for i, ids in enumerate(found) if ids is None] if None in found else [] for found in out]
+        self._learn(list({pieces[i] for pieces, at in zip(cut, gaps) for i in at}))
+        for found, pieces, at in zip(out, cut, gaps):
+            for i in at:
+                found[i] = self.known[pieces[i]]
+        return [b"".join(found) for found in out]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces and remember their ids."""
+        plain = [x for x in pieces if _LETTERS.fullmatch(x)] if self.last is not None else []
+        for first in range(0, len(plain), JOINED):
+            some = plain[first : first + JOINED]
+            ids = np.array(self.tool.encode(" ".join(some), add_special_tokens=False).ids, dtype=self.kind)
+            ends = (np.flatnonzero(self.last[ids]) + 1) * self.kind.itemsize
+            if len(ends) == len(some):  # one word for each piece
+                data, ends = ids.tobytes(), ends.tolist()
+                self.known.update((piece, data[a:b]) for piece, a, b in zip(some, [0, *ends], ends))
+        rest = [x for x in pieces if x not in self.known]
+        for piece, encoded in zip(rest, self.tool.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[piece] = np.array(encoded.ids, dtype=self.kind).tobytes()
 
     def _pieces(self, text: str) -> list[str]:
         lower = text.lower()

@@ -1,5 +1,6 @@
 """Token id files: the library's ids, their order, the frames and the index."""
 
+import itertools
 import os
 import random
 import struct
@@ -84,3 +85,26 @@ def test_a_changed_byte_is_found(spark, scratch, path):
 def test_empty_table(spark, scratch, path):
     files = tr.write_token_records(spark.createDataFrame([], "doc_id long, text string"), scratch, path)
     assert tr.with_starts(tr.read_token_records(files), files).count() == 0
+
+
+def test_new_words_reach_the_library_together(path):
+    encoder, handed = tr.WordEncoder(path), []
+
+    class Counted:
+        def __init__(self, tool):
+            self.tool = tool
+
+        def encode(self, text, **options):
+            handed.append(text)
+            return self.tool.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            handed.extend(texts)
+            return self.tool.encode_batch_fast(texts, **options)
+
+    encoder.tool = Counted(encoder.tool)
+    words = ["".join(letters) for letters in itertools.product("aeioußé", "bdkst", "aeiouü")]
+    got = encoder.encode([" ".join(words), "Abe's 42 " + words[7].upper()])
+    assert len(handed) < 10 < len(words)
+    for ids, text in zip(got, [" ".join(words), "Abe's 42 " + words[7].upper()]):
+        assert np.frombuffer(ids, encoder.kind).tolist() == encoder.tool.tool.encode(text, add_special_tokens=False).ids
