@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,6 @@ FILE_BYTES = 256 << 20
 BLOCK = 1 << 20
 #: Pieces of words whose ids a Python worker remembers.
 REMEMBERED = 400_000
-#: New pieces that the library encodes as one text.
-JOINED = 1000
 #: File numbers set aside for each writing task.
 FILES_A_PART = 1 << 20
 
@@ -54,9 +53,10 @@ RECORDS = "number long, ids_before long, doc_id long, ids binary"
 
 #: Texts whose letters have one lower-case form and no parts to compose.
 _LATIN = re.compile(r"[\x00-\x7FÀ-ÖØ-öø-ÿ]*")
-_PIECE = re.compile(r"[a-zß-öø-ÿ]+|[^\t-\r a-zß-öø-ÿ][^\t-\r ]*")
 _LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
-_WORD = re.compile(r"[^\t-\r ]+")
+#: What each byte of such a text in lower case belongs to.
+SPACE, LETTER, OTHER = range(3)
+_KINDS = np.array([SPACE if b in b"\t\n\v\f\r " else LETTER if b >= 128 or chr(b).islower() else OTHER for b in range(256)], dtype=np.uint8)
 
 
 def _byte_checksums() -> np.ndarray:
@@ -123,9 +123,10 @@ def masked_checksums(messages: list[bytes]) -> np.ndarray:
 class WordEncoder:
     """Token ids under a vocabulary file that drops white space and case.
 
-    No token of such a vocabulary reaches from one word into the next, or beyond
-    the letters that a word begins with, so the library encodes each of these
-    pieces once and its ids are remembered.
+    No token of such a vocabulary reaches from one word into the next, or from
+    letters on to other characters, so the library encodes each of these pieces
+    once and its ids are remembered. The pieces of many texts are looked up
+    together, each different one once.
     """
 
     def __init__(self, path: str):
@@ -136,45 +137,67 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if self.tool.get_vocab_size() <= 1 << 16 else "<u4")
         self.specials = [t.content for t in self.tool.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        suffix, vocabulary = getattr(self.tool.model, "end_of_word_suffix", None), self.tool.get_vocab()
-        #: Whether a token ends a word, where the vocabulary marks such tokens.
-        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool) if suffix else None
-        if suffix:
-            self.last[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self.older: dict[str, bytes] = {}
+        self.model = self.tool.model
+        #: How the vocabulary spells the letters of plain words.
+        self.spelling = {ord(x): "".join(y for y, _ in self._split(x)) for x in map(chr, range(256)) if _LETTERS.fullmatch(x)}
+
+    def _split(self, text: str) -> list[tuple]:
+        return self.tool.pre_tokenizer.pre_tokenize_str(text) if self.tool.pre_tokenizer else [(text, None)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``kind``."""
-        cut = [self._pieces(x) for x in texts]
-        if len(self.known) > REMEMBERED:  # keep what is in use
-            self.known = {piece: self.known[piece] for piece in set().union(*cut) & self.known.keys()}
-        out = [list(map(self.known.get, pieces)) for pieces in cut]
-        gaps = [[i for i, ids in enumerate(found) if ids is None] if None in found else [] for found in out]
-        self._learn(list({pieces[i] for pieces, at in zip(cut, gaps) for i in at}))
-        for found, pieces, at in zip(out, cut, gaps):
-            for i in at:
-                found[i] = self.known[pieces[i]]
-        return [b"".join(found) for found in out]
+        pieces = pc.ascii_split_whitespace(self._spaced(texts))
+        coded = pieces.values.dictionary_encode()
+        ids = pa.array(self._ids(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[pieces.offsets]
+        return pa.Array.from_buffers(ids.type, len(texts), [None, pa.py_buffer(ends), data]).to_pylist()
+
+    def _spaced(self, texts: list[str]) -> pa.Array:
+        """Texts with white space between all pieces."""
+        lower = [x.lower() for x in texts]
+        latin = np.array([bool(_LATIN.fullmatch(x)) and not any(s in y for s in self.specials) for x, y in zip(texts, lower)], dtype=bool)
+        joined = pa.array([y if plain else x for x, y, plain in zip(texts, lower, latin)], pa.large_string())
+        _, ends, data = joined.buffers()
+        ends, data = np.frombuffer(ends, np.int64), np.frombuffer(data or b"", np.uint8)
+        kinds = _KINDS[data]
+        cuts = np.flatnonzero((kinds[:-1] == LETTER) & (kinds[1:] == OTHER)) + 1
+        cuts = cuts[latin[np.searchsorted(ends, cuts, "right") - 1]]
+        ends = ends + np.searchsorted(cuts, ends)
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.insert(data, cuts, ord(" ")))]
+        return pa.Array.from_buffers(joined.type, len(texts), buffers)
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of different pieces."""
+        if len(self.known) > REMEMBERED // 2:  # forget what was not in use since the last time
+            self.known, self.older = {}, self.known
+        found = list(map(self.known.get, pieces))
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        kept = {pieces[i]: self.older[pieces[i]] for i in gaps if pieces[i] in self.older}
+        self.known.update(kept)
+        self._learn([pieces[i] for i in gaps if pieces[i] not in kept])
+        for i in gaps:
+            found[i] = self.known[pieces[i]]
+        return found
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces and remember their ids."""
-        plain = [x for x in pieces if _LETTERS.fullmatch(x)] if self.last is not None else []
-        for first in range(0, len(plain), JOINED):
-            some = plain[first : first + JOINED]
-            ids = np.array(self.tool.encode(" ".join(some), add_special_tokens=False).ids, dtype=self.kind)
-            ends = (np.flatnonzero(self.last[ids]) + 1) * self.kind.itemsize
-            if len(ends) == len(some):  # one word for each piece
-                data, ends = ids.tobytes(), ends.tolist()
-                self.known.update((piece, data[a:b]) for piece, a, b in zip(some, [0, *ends], ends))
+        """Encode pieces and remember their ids.
+
+        Plain words go straight to the library's model: its steps for whole texts
+        leave them as they are, and cost more than the encoding.
+        """
+        plain = [x for x in pieces if _LETTERS.fullmatch(x)]
+        ids, ends = [], [0]
+        for piece in plain:
+            ids += [token.id for token in self.model.tokenize(piece.translate(self.spelling))]
+            ends.append(len(ids) * self.kind.itemsize)
+        data = np.array(ids, self.kind).tobytes()
+        self.known.update((piece, data[a:b]) for piece, a, b in zip(plain, ends, ends[1:]))
         rest = [x for x in pieces if x not in self.known]
         for piece, encoded in zip(rest, self.tool.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[piece] = np.array(encoded.ids, dtype=self.kind).tobytes()
 
-    def _pieces(self, text: str) -> list[str]:
-        lower = text.lower()
-        if _LATIN.fullmatch(text) and not any(s in lower for s in self.specials):
-            return _PIECE.findall(lower)
-        return _WORD.findall(text)
-
 
 _encoders: dict[str, WordEncoder] = {}
 

@@ -108,3 +108,29 @@ def test_new_words_reach_the_library_together(path):
     assert len(handed) < 10 < len(words)
     for ids, text in zip(got, [" ".join(words), "Abe's 42 " + words[7].upper()]):
         assert np.frombuffer(ids, encoder.kind).tolist() == encoder.tool.tool.encode(text, add_special_tokens=False).ids
+
+
+def test_each_piece_is_looked_up_once(path):
+    encoder, asked = tr.WordEncoder(path), []
+
+    class Counted(dict):
+        def get(self, piece, default=None):
+            asked.append(piece)
+            return super().get(piece, default)
+
+    encoder.known = Counted()
+    texts = ["The straße, the end. " * 500, "", "THE END's Straße\xa0the ΑΣ, end." * 3, "don't've 4x4=16 the-end"]
+    got = encoder.encode(texts)
+    assert len(asked) == len(set(asked)) < 40
+    for ids, text in zip(got, texts):
+        assert np.frombuffer(ids, encoder.kind).tolist() == encoder.tool.encode(text, add_special_tokens=False).ids
+
+
+def test_forgotten_words_are_encoded_again(path, monkeypatch):
+    monkeypatch.setattr(tr, "REMEMBERED", 20)
+    encoder, rng = tr.WordEncoder(path), random.Random(2)
+    words = ["".join(rng.choices("aeiostéß", k=5)) for _ in range(60)]
+    for _ in range(30):
+        text = " ".join(rng.choices(words, k=8))
+        assert np.frombuffer(encoder.encode([text])[0], encoder.kind).tolist() == encoder.tool.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) + len(encoder.older) < 50
