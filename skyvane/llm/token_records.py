@@ -82,12 +82,16 @@ def _shifted(crc: np.ndarray, level: int) -> np.ndarray:
             first = [_CRC, *(byte << np.uint32(8 * i) for i in range(3))]
             _SHIFTS.append(np.stack(first))
     table = _SHIFTS[level]
-    out = table[0][crc & np.uint32(255)]
+    out = table[0].take(crc & np.uint32(255))
     for i in range(1, 4):
-        out = out ^ table[i][(crc >> np.uint32(8 * i)) & np.uint32(255)]
+        out = out ^ table[i].take((crc >> np.uint32(8 * i)) & np.uint32(255))
     return out
 
 
+#: Checksums of two bytes, by their value as a little-endian number.
+_PAIRS = (_shifted(_CRC, 0)[None, :] ^ _CRC[:, None]).ravel()
+
+
 def _folded(crc: np.ndarray, level: int) -> np.ndarray:
     """Join neighbouring checksums of 2^level bytes until each row has one."""
     while crc.shape[1] > 1:
@@ -112,9 +116,9 @@ def masked_checksums(messages: list[bytes]) -> np.ndarray:
             line[width - sizes[r] :] = np.frombuffer(messages[r], np.uint8)
             line[width - sizes[r] :][:4] ^= 255
         piece = min(width, BLOCK)
-        pieces = grid.reshape(-1, piece)
+        pairs = grid.reshape(-1, piece).view("<u2")
         step = max(1, BLOCK // piece)
-        done = [_folded(_CRC[pieces[i : i + step]], 0) for i in range(0, len(pieces), step)]
+        done = [_folded(_PAIRS.take(pairs[i : i + step]), 1) for i in range(0, len(pairs), step)]
         out[rows] = _folded(np.concatenate(done).reshape(len(rows), -1), piece.bit_length() - 1)[:, 0]
     out = ~out
     return ((out >> np.uint32(15)) | (out << np.uint32(17))) + np.uint32(0xA282EAD8)
