update_mode_changes: parse the archive once instead of three times

Symptom: CPU time rose from 5 to 46 s (scaled to machine speed) for ten times the records, nearly all of it JSON parsing.
Evidence: Three stages each read and parsed all 1.1 million records: two for the watermarks, one for the means. Sums went through two more shuffles by window.
Fix: Records are summed once per batch, device and 5 s pane and stored; watermarks and windows come from these sums. One window step after one shuffle gives the means so far.
Effect: at 1 GB of input CPU 704 -> 393 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.56 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 85 -> 84 MB; at 6 GB of input CPU 2855 -> 1256 s, shuffle 2.33 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 3.30 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 135 -> 168 MB; with hot keys, at 1 GB of input CPU 692 -> 360 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.56 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 85 -> 84 MB.

@@ -8,8 +8,10 @@ hot device is combined before the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,17 @@ def assign_windows(
     return window_bounds(windowed)
 
 
+def pane_start(size: str, slide: str | None, time_col: str = "event_time") -> Column:
+    """Epoch microseconds at which the pane of a time starts; null without a time.
+
+    Panes are the longest equal stretches that no window start or end cuts, so
+    all times of a pane lie in the same windows.
+    """
+    micros = [pd.Timedelta(text) // pd.Timedelta(microseconds=1) for text in (size, slide or size)]
+    time = F.unix_micros(time_col)
+    return time - F.pmod(time, F.lit(math.gcd(*micros)))
+
+
 def measure_aggs(measures: Sequence[str] = MEASURES) -> list[Column]:
     """Unweighted means that keep each measure's name; nulls skipped, NaN kept."""
     return [F.avg(m).alias(m) for m in measures]

@@ -98,6 +98,52 @@ def test_replay_model_matches_update_mode(spark, scratch):
     assert len(late) == 2 and {r["offset"] for r in late} == {4}
 
 
+def records_of(spark, batches):
+    """Topic records with the given values; each list arrives in a 10 s interval of its own."""
+    rows = [(v, 0, n, BASE_EPOCH + 1000 + 10 * b) for b, values in enumerate(batches) for n, v in enumerate(values)]
+    table = spark.createDataFrame(rows, "value binary, partition int, offset long, seconds long")
+    return table.select("value", "partition", "offset", F.timestamp_seconds("seconds").alias("timestamp"))
+
+
+def test_update_mode_parses_the_records_once(spark, data_root):
+    changes = Replay(read_archive(spark, f"{data_root}/sf0.001/weather_records.parquet")).update_changes()
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" not in plan and "FileScan" not in plan  # both in the stored sums
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_update_mode_with_odd_records(spark):
+    def value(second, device, temp):
+        return f'{{"timestamp": {BASE_EPOCH + second}, "device": {device}, "temp": {temp}}}'.encode()
+
+    # Made up for the test: no value, text that is no JSON, a resent reading, a null device, NaN.
+    repeated = value(1, "null", 10)
+    model = Replay(records_of(spark, [
+        [repeated, repeated, value(6, "null", 40), value(6, '""', "null")],
+        [None, b"no JSON"],
+        [value(7, "null", "null"), value(8, '""', "NaN")],
+    ]))
+    changes = model.update_changes().withColumn("s", F.unix_seconds("period_start") - F.lit(BASE_EPOCH)).collect()
+    first = min(r.batch_id for r in changes)
+    got = sorted((r.batch_id - first, str(r.device), r.s, str(r.temp)) for r in changes)
+    assert got == [
+        (0, "", 0, "None"), (0, "", 5, "None"),
+        (0, "None", -5, "10.0"), (0, "None", 0, "20.0"), (0, "None", 5, "40.0"),
+        (2, "", 0, "nan"), (2, "", 5, "nan"),
+        (2, "None", 0, "20.0"), (2, "None", 5, "40.0"),
+    ]
+    assert Replay(records_of(spark, [[None]])).update_changes().count() == 0
+
+
+def test_update_mode_with_a_size_that_is_no_multiple_of_the_slide(spark, scratch):
+    folder = os.path.join(scratch, "feed")
+    write_batches(folder, BATCHES)
+    model = Replay(read_archive(spark, folder), size="15 seconds", slide="10 seconds")
+    last = model.update_changes().groupBy("device", "period_start", "period_end").agg(F.max_by("temp", "batch_id").alias("temp"))
+    columns = ("device", "period_start", "period_end", "temp")
+    assert sorted(last.select(*columns).collect()) == sorted(model.bounded_means().select(*columns).collect())
+
+
 def test_live_late_data_side_output_matches_the_model(spark, scratch):
     from skyvane.streaming.late import LateDataTables, start_late_data_stream
 
