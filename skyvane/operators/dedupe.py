@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyvane.operators.readings import parse_records
+from skyvane.schemas import MEASURES
 
 POSITION = ("topic", "partition", "offset")
 
@@ -27,14 +28,16 @@ def drop_resent(records: DataFrame) -> DataFrame:
     then offset, is kept. Values differing in any byte are different readings.
     Output: partition, offset, append_time, event_time, device and measures.
 
-    Rows are grouped by the SHA-256 digest and length of the value bytes, so
-    the shuffle carries a fixed 36-byte key instead of payloads that may run
-    to kilobytes; equal bytes always share a key.
+    Rows are grouped by half the SHA-256 digest of the value bytes (128 bits), so
+    the shuffle carries a fixed 16-byte key instead of payloads that may run to
+    kilobytes. Equal bytes also give equal readings: time and device join the key,
+    and each measure and the position are aggregates of their own, which the
+    optimizer leaves out of the shuffle where a job has no use for them.
     """
     parsed = parse_records(records, keep=("partition", "offset", "append_time", "value"))
     timed = parsed.where(F.col("event_time").isNotNull())
-    first = F.min(
-        F.struct("partition", "offset", "append_time", "event_time", "device", "temp", "humd", "pres")
-    ).alias("r")
-    key = [F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"), F.length("value").alias("_bytes")]
-    return timed.groupBy(*key).agg(first).select("r.*")
+    digest = F.unhex(F.substring(F.sha2(F.col("value"), 256), 1, 32)).alias("_digest")
+    kept = timed.groupBy("event_time", "device", digest).agg(
+        F.min(F.struct("partition", "offset", "append_time")).alias("first"), *[F.min(m).alias(m) for m in MEASURES]
+    )
+    return kept.select("first.*", "event_time", "device", *MEASURES)

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyvane.functions.payload import clamp_measure, decode_value, encode_reading_json, parse_json
+from skyvane.operators.dedupe import drop_resent
 from skyvane.operators.readings import parse_records, quarantine
 from skyvane.operators.windows import assign_windows
 from skyvane.schemas import RECORD_SCHEMA
@@ -170,3 +171,22 @@ def test_numbers_as_json_has_them(spark):
         "props", F.timestamp_seconds(F.lit(0)).alias("ts"), F.lit("a").alias("event_type"), F.lit(1.0).alias("value"), F.lit(1).alias("user_id")
     )
     assert [r.humd for r in events_readings(events).collect()] == [None, None, -150.0, 3.0, None, None]
+
+
+def test_drop_resent_keeps_the_first_position_of_odd_readings(spark):
+    # Made up for the test: resent readings without device or measures, with NaN and -0.0.
+    bare, odd = b'{"timestamp": 5}', b'{"timestamp": 5, "device": "a", "temp": -0.0, "humd": NaN}'
+    spaced = b'{"timestamp": 5 }'
+    values = [(2, 1, bare), (1, 9, bare), (1, 3, bare), (1, 4, spaced), (0, 2, odd), (0, 1, odd), (0, 3, b"{}"), (0, 4, None)]
+    records = spark.createDataFrame(values, "partition int, offset long, value binary").selectExpr(
+        "*", "timestamp_seconds(100 + offset) AS timestamp"
+    )
+    rows = drop_resent(records).selectExpr(
+        "partition", "offset", "unix_seconds(append_time)", "unix_seconds(event_time)", "device", "string(temp)", "string(humd)", "pres"
+    )
+    assert sorted(map(tuple, rows.collect())) == [
+        (0, 1, 101, 5, "a", "-0.0", "NaN", None),
+        (1, 3, 103, 5, None, None, None, None),
+        (1, 4, 104, 5, None, None, None, None),
+    ]
+    assert drop_resent(records.where("value IS NULL")).count() == 0
